@@ -1,0 +1,49 @@
+"""The whole chain from a raw feed to the stored reports, stage by stage.
+
+Stages run in a fixed order and each reads what the stage before it stored,
+so any subset can run alone: ``ingest`` (feed to flat store and rejects),
+``repair`` (corrupt documents recovered or quarantined, city scope applied),
+``curate`` (full and query tables) and ``reports`` (the cube and the 22
+report tables).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from brokerscope.operators.curate import TARGET_CITY_ID
+from brokerscope.plans.curation import QUERY_TABLE, publish_curated
+from brokerscope.plans.ingestion import LISTINGS_TABLE, ingest_to_store, read_feed
+from brokerscope.plans.publish import CUBE_TABLE, publish_report_cube
+from brokerscope.plans.repairing import REPAIRED_TABLE, repair_store
+from brokerscope.sources.storage import TableStore
+
+STAGES = ("ingest", "repair", "curate", "reports")
+
+
+def run_pipeline(
+    spark: SparkSession,
+    feed_path: str,
+    store: TableStore,
+    stages: Iterable[str] = STAGES,
+    city_id: int | None = TARGET_CITY_ID,
+    ingest_mode: str = "append",
+) -> DataFrame | None:
+    """Run the chosen stages in order; return the report cube when it was built."""
+    chosen = set(stages)
+    unknown = chosen - set(STAGES)
+    if unknown:
+        raise ValueError(f"unknown stages {sorted(unknown)}; choose from {STAGES}")
+    if "ingest" in chosen:
+        ingest_to_store(read_feed(spark, feed_path), store, mode=ingest_mode)
+    if "repair" in chosen:
+        repair_store(store.read(spark, LISTINGS_TABLE), store, city_id)
+    if "curate" in chosen:
+        publish_curated(spark, store.read(spark, REPAIRED_TABLE), store, city_id)
+    if "reports" in chosen:
+        return publish_report_cube(spark, store.read(spark, QUERY_TABLE), store)
+    if store.exists(spark, CUBE_TABLE):
+        return store.read(spark, CUBE_TABLE)
+    return None

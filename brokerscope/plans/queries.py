@@ -10,11 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import uuid
+
 from brokerscope.operators import reports
 from brokerscope.operators.curate import curate, curated_query
+from brokerscope.operators.ingest import classify_lines, reject_counts
 from brokerscope.plans.curation import publish_curated
+from brokerscope.plans.ingestion import field_inventory, ingest, ingest_to_store, read_feed
+from brokerscope.plans.pipeline import run_pipeline
 from brokerscope.plans.publish import publish_report, publish_report_cube
-from brokerscope.plans.tables import output_store, read_table
+from brokerscope.plans.repairing import repair_store
+from brokerscope.plans.tables import output_store, read_table, table_path
+from brokerscope.schemas import LISTING_COLUMNS
+from brokerscope.sources.storage import TableStore
 
 
 def _query_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,3 +173,39 @@ def top_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 def brokers_city_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct brokers per district for every city."""
     return reports.brokers_city_district(read_table(spark, data_dir, "flat_listings"))
+
+
+def _run_store(spark: SparkSession, data_dir: str, job: str) -> TableStore:
+    """A store of its own for one run of an appending job."""
+    return output_store(spark, data_dir, f"{job}/run-{uuid.uuid4().hex[:12]}")
+
+
+def ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines to flat listing rows (appended to a store) and rejects."""
+    store = _run_store(spark, data_dir, "ingest")
+    result = ingest_to_store(read_feed(spark, table_path(data_dir, "listing_feed")), store)
+    flat = store.read(spark, "flatten_data")
+    return flat.select(*[c for c in result.listings.columns if c not in ("_id", "source_file", "line_no")])
+
+
+def feed_reject_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed file: lines, listings, and rejected lines by reason."""
+    return reject_counts(classify_lines(read_feed(spark, table_path(data_dir, "listing_feed"))))
+
+
+def feed_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flattened listing column of the feed and how often it holds a value."""
+    return field_inventory(ingest(read_feed(spark, table_path(data_dir, "listing_feed"))).listings)
+
+
+def repair_corrupt_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean plus recovered documents of the target city; the rest quarantined."""
+    store = output_store(spark, data_dir, "repair")
+    rows = repair_store(read_table(spark, data_dir, "flat_listings"), store)
+    return rows.select("_id", *LISTING_COLUMNS)
+
+
+def end_to_end_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw feed to the 22 stored reports through every stage."""
+    store = _run_store(spark, data_dir, "pipeline")
+    return run_pipeline(spark, table_path(data_dir, "listing_feed"), store)
