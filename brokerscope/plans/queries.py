@@ -15,7 +15,12 @@ import uuid
 from brokerscope.operators import reports
 from brokerscope.operators.curate import curate, curated_query
 from brokerscope.operators.ingest import classify_lines, reject_counts
+from brokerscope.operators.audit import check_district_names as district_name_check
+from brokerscope.operators.components import phone_components
+from brokerscope.operators.curate import filter_equals
 from brokerscope.plans.curation import publish_curated
+from brokerscope.plans.incremental import ingest_incrementally
+from brokerscope.plans.upserting import upsert_listings
 from brokerscope.plans.ingestion import field_inventory, ingest, ingest_to_store, read_feed
 from brokerscope.plans.pipeline import run_pipeline
 from brokerscope.plans.publish import publish_report, publish_report_cube
@@ -209,3 +214,52 @@ def end_to_end_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw feed to the 22 stored reports through every stage."""
     store = _run_store(spark, data_dir, "pipeline")
     return run_pipeline(spark, table_path(data_dir, "listing_feed"), store)
+
+
+def check_district_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored listings whose district name differs from the gazetteer's."""
+    return district_name_check(read_table(spark, data_dir, "flat_listings"), read_table(spark, data_dir, "address_units"))
+
+
+def most_listed_phone(listings: DataFrame) -> str | None:
+    """The phone with the most rows (ties: smallest phone), or None."""
+    from pyspark.sql import functions as F
+
+    top = (
+        listings.where(F.col("contact_mobile_phone").isNotNull())
+        .groupBy("contact_mobile_phone")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .orderBy(F.col("n").desc(), F.col("contact_mobile_phone"))
+        .first()
+    )
+    return None if top is None else top[0]
+
+
+def lookup_listings_by_value(
+    spark: SparkSession, data_dir: str, column: str = "contact_mobile_phone", value=None
+) -> DataFrame:
+    """Every stored listing whose ``column`` equals ``value`` (default: the busiest phone)."""
+    listings = read_table(spark, data_dir, "flat_listings")
+    if value is None and column == "contact_mobile_phone":
+        value = most_listed_phone(listings)
+    return filter_equals(listings, column, value)
+
+
+def upsert_listings_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge stored and newly ingested listings into a store keyed by id_mongo."""
+    store = output_store(spark, data_dir, "upsert")
+    stored = read_table(spark, data_dir, "flat_listings").where("_corrupt_record is null")
+    fresh = ingest(read_feed(spark, table_path(data_dir, "listing_feed"))).listings
+    return upsert_listings(spark, store, [stored, fresh]).select(*LISTING_COLUMNS)
+
+
+def incremental_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest feed files batch by batch, resuming after the last finished file."""
+    store = output_store(spark, data_dir, "incremental")
+    return ingest_incrementally(spark, read_feed(spark, table_path(data_dir, "listing_feed")), store)
+
+
+def broker_phone_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phones grouped into broker accounts through shared contacts."""
+    listings = read_table(spark, data_dir, "flat_listings").where("_corrupt_record is null")
+    return phone_components(listings)
