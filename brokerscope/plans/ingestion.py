@@ -41,6 +41,20 @@ def document_id(source_file: str = "source_file", line_no: str = "line_no") -> F
     return F.substring(F.sha2(F.concat_ws("#", F.col(source_file), F.col(line_no).cast("string")), 256), 1, 24)
 
 
+def spread_for_parsing(feed: DataFrame) -> DataFrame:
+    """Give parsing all cores when the scan yields fewer splits than cores.
+
+    A feed of a few large files (or a single row group) scans as a few
+    tasks, and JSON parsing is CPU-bound; a round-robin repartition then
+    spreads the lines evenly.  A feed that already scans as many splits is
+    left untouched, so at scale this adds no shuffle.
+    """
+    cores = feed.sparkSession.sparkContext.defaultParallelism
+    if feed.rdd.getNumPartitions() < cores:
+        return feed.repartition(cores)
+    return feed
+
+
 def ingest(feed: DataFrame) -> IngestResult:
     """Classify, parse and flatten feed lines.
 
@@ -49,7 +63,7 @@ def ingest(feed: DataFrame) -> IngestResult:
     each read it; the checkpoint also cuts the lineage back to the raw feed,
     so a lost executor recomputes from the checkpoint, not from the text.
     """
-    classified = classify_lines(feed).checkpoint(eager=True)
+    classified = classify_lines(spread_for_parsing(feed)).checkpoint(eager=True)
     nested = listing_rows(classified, extra=LINE_COLUMNS)
     flat = flatten_listings(nested, extra=LINE_COLUMNS)
     flat = flat.select(document_id().alias("_id"), "source_file", "line_no", *scalar_listing_columns(flat))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -168,3 +169,28 @@ def sink_append(df: DataFrame, path: str, fmt: str = "parquet", options: Mapping
 def sink_overwrite(df: DataFrame, path: str, fmt: str = "parquet", options: Mapping[str, str] | None = None) -> None:
     """Replace a collection with the rows of ``df``."""
     df.write.format(fmt).options(**dict(options or {})).mode("overwrite").save(path)
+
+
+def overwrite_all(
+    items: Iterable[tuple[DataFrame, str]],
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
+    max_parallel: int = 8,
+) -> list[str]:
+    """Overwrite several small tables at once, one Spark job per table.
+
+    Spark runs jobs submitted from different threads side by side, so many
+    small writes (each a task or two) share the cluster instead of queueing
+    one after another.
+    """
+    items = list(items)
+
+    def write(item: tuple[DataFrame, str]) -> str:
+        df, path = item
+        sink_overwrite(df, path, fmt, options)
+        return path
+
+    if len(items) <= 1:
+        return [write(i) for i in items]
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(items)))) as pool:
+        return list(pool.map(write, items))

@@ -33,7 +33,7 @@ from brokerscope.operators.ingest import LINE_COLUMNS, MALFORMED, NOT_LISTING, c
 from brokerscope.operators.reports import DIMENSIONS, PHONE, REPORTS, report_spec, with_day
 from brokerscope.plans.ingestion import ingest
 from brokerscope.schemas import FEED, LISTING_COLUMNS, QUERY_COLUMNS
-from brokerscope.sources.storage import TableStore
+from brokerscope.sources.storage import TableStore, overwrite_all
 
 LISTINGS = "listings"
 REJECTS = "rejects"
@@ -158,13 +158,12 @@ def stream_reports(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         current = batch.persist()
-        if cube_table is not None:
-            current.write.mode("overwrite").parquet(store.path(cube_table))
+        tables = [(current, store.path(cube_table))] if cube_table is not None else []
         for name in names:
             spec = report_spec(name)
-            current.where(F.col("report") == F.lit(name)).select(*spec.keys, "sl").write.mode("overwrite").parquet(
-                store.path(spec.table)
-            )
+            rows = current.where(F.col("report") == F.lit(name)).select(*spec.keys, "sl")
+            tables.append((rows, store.path(spec.table)))
+        overwrite_all(tables)
         current.unpersist()
 
     query = _writer(counts, checkpoint, once).outputMode("complete").foreachBatch(write_batch)
