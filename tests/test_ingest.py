@@ -23,6 +23,7 @@ def _feed(spark, lines):
 
 
 def test_line_selection_and_reasons(spark):
+    # Feed lines made up for the test, many of them deliberately broken.
     lines = [
         '{"city":{"id":1}}',
         '{"city":null}',
@@ -151,6 +152,7 @@ def test_ingest_rows_and_inventory(feed):
 
 
 def test_decoded_text_kept_as_is(spark):
+    # A made-up listing line with escaped non-ASCII text and a made-up phone.
     lines = ['{"city":{"id":1,"ten":"M\\u1ef9 C\\u00e1t "},"district":{"ten":"Qu\\u1eadn 1"},"contact_mobile_phone":"0123 "}']
     row = ingest(_feed(spark, lines)).listings.first()
     assert (row.city_ten, row.district_ten, row.contact_mobile_phone) == ("Mỹ Cát ", "Quận 1", "0123 ")

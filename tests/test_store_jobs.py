@@ -25,6 +25,7 @@ def test_check_district_names_matches_sql(spark, sf_mid, duck):
 def test_check_district_names_edge_rows(spark):
     from brokerscope.operators.audit import check_district_names
 
+    # Listings and a gazetteer entry made up for the test.
     listings = spark.createDataFrame(
         [("a", 1, "Ba Đình"), ("b", 1, "Ba Đình "), ("c", 1, None), ("d", 9, "X"), ("e", None, "Y"), ("f", 1, "BA ĐÌNH")],
         "_id string, district_id long, district_ten string",
@@ -116,6 +117,7 @@ def _union_find(pairs):
 
 
 def test_components_small_graph(spark):
+    # Phones and contact accounts made up for the test.
     pairs = [
         ("09", "u1"), ("01", "u1"), ("05", "u2"), ("09", "u2"),  # chain 01-u1-09-u2-05
         ("07", None), ("", "u3"), ("08", "u3"), (None, "u1"),
