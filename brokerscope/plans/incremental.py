@@ -89,7 +89,9 @@ def ingest_incrementally(
     manifest = _manifest(spark, store)
     if manifest is not None:
         files = files.join(manifest.select("source_file"), "source_file", "left_anti")
-    files = files.withColumn("window", F.date_trunc(window, "file_received_at"))
+    # One row per pending file: small, and read twice below, so it is
+    # checkpointed rather than recomputed from the whole feed.
+    files = files.withColumn("window", F.date_trunc(window, "file_received_at")).checkpoint(eager=True)
     windows = [r.window for r in files.select("window").distinct().orderBy("window").collect()]
     if max_batches is not None:
         windows = windows[:max_batches]
