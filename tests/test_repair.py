@@ -83,3 +83,57 @@ def test_pipeline_equals_cube_on_ingested_rows(spark, sf_small):
     assert bag(again.collect()) == bag(want.collect())
     with pytest.raises(ValueError):
         run_pipeline(spark, feed_path, store, stages=["bogus"])
+
+
+def _brute_recover(text, types):
+    """Recover one printed document with Python: blank the text fields, reject
+    constants and escapes JSON lacks, then read it as a literal."""
+    import ast
+    import re
+
+    pattern = re.compile(
+        r"((?:^\{|,)\s*'(?:content|title|contact_address)'\s*:\s*)"
+        r"(?:'(?:[^'\\]++|\\.)*+'|\"(?:[^\"\\]++|\\.)*+\"|None|True|False|-?nan|-?inf|-?[0-9][0-9.eE+-]*+)"
+    )
+    strings = re.compile(r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"")
+    blanked = pattern.sub(lambda m: m.group(1) + "''", text)
+    if re.search(r"\b(None|True|False|nan|inf)\b", strings.sub("S", blanked)):
+        return None
+    if any(re.search(r"\\[^\"\\/bfnrtu']", s) for s in strings.findall(blanked)):
+        return None
+    try:
+        doc = ast.literal_eval(blanked)
+    except (ValueError, SyntaxError):
+        return None
+    if not isinstance(doc, dict):
+        return None
+    for k, v in doc.items():
+        t = types.get(k)
+        if t is None or v is None:
+            continue
+        ok = {
+            "long": isinstance(v, int) and not isinstance(v, bool),
+            "double": isinstance(v, (int, float)) and not isinstance(v, bool),
+            "string": isinstance(v, str),
+        }[t]
+        if not ok:
+            return None
+    doc.update({"content": "", "title": "", "contact_address": ""})
+    return doc
+
+
+def test_recovery_matches_brute_force(spark, data_root):
+    import os
+
+    from brokerscope.schemas import LISTING
+
+    store_rows = read_table(spark, os.path.join(data_root, "odd"), "flat_listings")
+    types = {f.name: f.dataType.typeName() for f in LISTING.fields}
+    corrupt = store_rows.where("_corrupt_record is not null").select("_id", "_corrupt_record").collect()
+    want = {r._id: d for r in corrupt if (d := _brute_recover(r._corrupt_record, types)) is not None}
+    got = {r._id: r for r in repair.recover_corrupt(repair.select_corrupt(store_rows)).where("_recovered").collect()}
+    assert set(got) == set(want)
+    for key, doc in want.items():
+        for f in LISTING.fields:
+            a, b = doc.get(f.name), got[key][f.name]
+            assert a == b or (isinstance(a, float) and abs(a - b) < 1e-9), (key, f.name)
