@@ -135,3 +135,25 @@ def test_components_on_store(spark, data_root):
     got = {r.phone: (r.component, r.phones) for r in phone_components(listings).collect()}
     pairs = [(r[0], r[1]) for r in listings.select("contact_mobile_phone", "contact").collect()]
     assert got == _union_find(pairs)
+
+
+def test_upsert_keeps_latest_version(spark, sf_mid):
+    import re
+
+    store = TableStore(scratch_path(spark, "upsert-latest"))
+    stored = read_table(spark, sf_mid, "flat_listings").where("_corrupt_record is null")
+    fresh = ingest(read_feed(spark, table_path(sf_mid, "listing_feed"))).listings
+    kept = {r.id_mongo: r.timestamp for r in upsert_listings(spark, store, [stored, fresh]).collect()}
+    full = re.compile(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
+    best = {}
+    for r in stored.select("id_mongo", "timestamp").unionByName(fresh.select("id_mongo", "timestamp")).collect():
+        if r.id_mongo is None:
+            continue
+        rank = (1, r.timestamp) if r.timestamp is not None and full.match(r.timestamp) else (0, "")
+        best[r.id_mongo] = max(best.get(r.id_mongo, (0, "")), rank)
+    assert set(kept) == set(best)
+    for key, (valid, ts) in best.items():
+        if valid:
+            assert kept[key] == ts
+        else:
+            assert kept[key] is None or not full.match(kept[key])
