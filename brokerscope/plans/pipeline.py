@@ -18,6 +18,7 @@ from brokerscope.plans.curation import QUERY_TABLE, publish_curated
 from brokerscope.plans.ingestion import LISTINGS_TABLE, ingest_to_store, read_feed
 from brokerscope.plans.publish import CUBE_TABLE, publish_report_cube
 from brokerscope.plans.repairing import REPAIRED_TABLE, repair_store
+from brokerscope.sources.feed import scan_json_lines
 from brokerscope.sources.storage import TableStore
 
 STAGES = ("ingest", "repair", "curate", "reports")
@@ -30,14 +31,20 @@ def run_pipeline(
     stages: Iterable[str] = STAGES,
     city_id: int | None = TARGET_CITY_ID,
     ingest_mode: str = "append",
+    feed_format: str = "table",
 ) -> DataFrame | None:
-    """Run the chosen stages in order; return the report cube when it was built."""
+    """Run the chosen stages in order; return the report cube when it was built.
+
+    ``feed_format`` is ``table`` for a stored feed table (Parquet) or
+    ``jsonl`` for raw JSON-lines files as a crawler delivers them.
+    """
     chosen = set(stages)
     unknown = chosen - set(STAGES)
     if unknown:
         raise ValueError(f"unknown stages {sorted(unknown)}; choose from {STAGES}")
     if "ingest" in chosen:
-        ingest_to_store(read_feed(spark, feed_path), store, mode=ingest_mode)
+        feed = scan_json_lines(spark, feed_path) if feed_format == "jsonl" else read_feed(spark, feed_path)
+        ingest_to_store(feed, store, mode=ingest_mode)
     if "repair" in chosen:
         repair_store(store.read(spark, LISTINGS_TABLE), store, city_id)
     if "curate" in chosen:

@@ -156,3 +156,25 @@ def test_decoded_text_kept_as_is(spark):
     lines = ['{"city":{"id":1,"ten":"M\\u1ef9 C\\u00e1t "},"district":{"ten":"Qu\\u1eadn 1"},"contact_mobile_phone":"0123 "}']
     row = ingest(_feed(spark, lines)).listings.first()
     assert (row.city_ten, row.district_ten, row.contact_mobile_phone) == ("Mỹ Cát ", "Quận 1", "0123 ")
+
+
+def test_json_lines_files_are_numbered(spark, tmp_path):
+    from brokerscope.sources.feed import scan_json_lines
+
+    # Two small feed files made up for the test; the second has a blank line.
+    (tmp_path / "a.jsonl").write_text('{"city":{"id":1}}\n{"city":null}\n["city"]\n', encoding="utf-8")
+    (tmp_path / "b.jsonl").write_text('{"type":"x"}\n\n{"city":{"id":2},"tags":["t"]}\n', encoding="utf-8")
+    lines = scan_json_lines(spark, str(tmp_path))
+    got = sorted((r.source_file.rsplit("/", 1)[-1], r.line_no, r.value) for r in lines.collect())
+    assert got == [
+        ("a.jsonl", 1, '{"city":{"id":1}}'),
+        ("a.jsonl", 2, '{"city":null}'),
+        ("a.jsonl", 3, '["city"]'),
+        ("b.jsonl", 1, '{"type":"x"}'),
+        ("b.jsonl", 2, ""),
+        ("b.jsonl", 3, '{"city":{"id":2},"tags":["t"]}'),
+    ]
+    reasons = {(r.source_file.rsplit("/", 1)[-1], r.line_no): r.reason for r in classify_lines(lines).collect()}
+    assert reasons[("a.jsonl", 3)] == MALFORMED and reasons[("b.jsonl", 2)] == NOT_LISTING
+    flat = ingest(lines).listings
+    assert flat.count() == 3 and "tags_0" in flat.columns
