@@ -45,11 +45,24 @@ def select_listing_lines(value: Column | str = "value", key: str = LISTING_KEY)
     return F.coalesce(F.substring(v, 2, len(key)) == F.lit(key), F.lit(False))
 
 
-def parse_listing(value: Column | str = "value", schema: T.StructType = RAW_LISTING) -> Column:
-    """The line parsed as a listing struct with a ``_corrupt_record`` field."""
+def parse_json_permissive(
+    value: Column | str, schema: T.StructType, options: dict[str, str] | None = None
+) -> Column:
+    """Parse JSON text into ``schema`` plus a ``_corrupt_record`` field.
+
+    Text that is not JSON, or whose fields do not fit the schema, keeps its
+    raw form in ``_corrupt_record`` instead of failing the job.  PERMISSIVE
+    is passed explicitly: it keeps the corrupt-record split right even when
+    the optimizer prunes the parsed fields.
+    """
     v = F.col(value) if isinstance(value, str) else value
     full = T.StructType(schema.fields + [T.StructField(_CORRUPT, T.StringType())])
-    return F.from_json(v, full, JSON_OPTIONS)
+    return F.from_json(v, full, dict(options or JSON_OPTIONS))
+
+
+def parse_listing(value: Column | str = "value", schema: T.StructType = RAW_LISTING) -> Column:
+    """The line parsed as a listing struct with a ``_corrupt_record`` field."""
+    return parse_json_permissive(value, schema, JSON_OPTIONS)
 
 
 def classify_lines(feed: DataFrame, schema: T.StructType = RAW_LISTING, key: str = LISTING_KEY) -> DataFrame:

@@ -92,8 +92,11 @@ def scan_collection(
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of the text files at ``path``, in column ``value``."""
-    return spark.read.text(path)
+    """One row per line of the text files at ``path``, in column ``value``.
+
+    Folder names of the form ``key=value`` are not turned into columns.
+    """
+    return spark.read.text(path).select("value")
 
 
 def scan_csv_raw(spark: SparkSession, path: str) -> DataFrame:
@@ -194,3 +197,9 @@ def overwrite_all(
         return [write(i) for i in items]
     with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(items)))) as pool:
         return list(pool.map(write, items))
+
+
+def sql_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose a stage to SQL under ``name``; returns the view as a table."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
