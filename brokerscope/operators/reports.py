@@ -221,3 +221,34 @@ def brokers_city_district(listings: DataFrame) -> DataFrame:
     """Distinct brokers per (city_id, district_ten) across every city."""
     src = listings.where(F.col(PHONE).isNotNull()).select("city_id", "district_ten", PHONE)
     return count_brokers(src, ["city_id", "district_ten"])
+
+
+def brokers_by_gazetteer_district(query_rows: DataFrame, units: DataFrame) -> DataFrame:
+    """Distinct brokers per district id, named by the gazetteer.
+
+    Free-text district names vary (case, trailing spaces, Unicode form), so
+    counting by the district id merges the variants of one district.  The
+    gazetteer is broadcast after a size check; the listing side only
+    aggregates.  Listings without a district id form the null group; an id
+    missing from the gazetteer keeps a null name.
+    """
+    from brokerscope.operators.joins import bounded_broadcast
+
+    counts = count_brokers(query_rows.select("district_id", PHONE), ["district_id"])
+    names = bounded_broadcast(units.select(F.col("id").alias("district_id"), F.col("ten").alias("district_name")))
+    return counts.join(names, "district_id", "left").select("district_id", "district_name", "sl")
+
+
+def broker_activity(query_rows: DataFrame) -> DataFrame:
+    """Per broker phone: listings, distinct districts, and first and last day seen.
+
+    One aggregation keyed by phone; partial aggregation keeps a phone that
+    posts a large share of all listings from loading one task.
+    """
+    src = with_day(query_rows)
+    return src.groupBy(PHONE).agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_distinct("district_ten").alias("districts"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+    )

@@ -263,3 +263,16 @@ def broker_phone_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phones grouped into broker accounts through shared contacts."""
     listings = read_table(spark, data_dir, "flat_listings").where("_corrupt_record is null")
     return phone_components(listings)
+
+
+def brokers_gazetteer_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct brokers per district id of the target city, with the gazetteer's name."""
+    from brokerscope.operators.curate import filter_city_brokers
+
+    rows = filter_city_brokers(read_table(spark, data_dir, "flat_listings"))
+    return reports.brokers_by_gazetteer_district(rows, read_table(spark, data_dir, "address_units"))
+
+
+def broker_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per broker phone of the target city: listings, districts, first and last day."""
+    return reports.broker_activity(_query_table(spark, data_dir))

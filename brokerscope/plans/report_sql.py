@@ -140,3 +140,22 @@ FROM flat_listings
 WHERE contact_mobile_phone IS NOT NULL
 GROUP BY city_id, district_ten
 """
+
+BROKERS_GAZETTEER_DISTRICT_SQL = """
+SELECT c.district_id, u.ten AS district_name, c.sl
+FROM (
+  SELECT district_id, count(DISTINCT contact_mobile_phone) AS sl
+  FROM flat_listings
+  WHERE city_id = 1 AND contact_mobile_phone IS NOT NULL
+  GROUP BY district_id
+) AS c
+LEFT JOIN address_units AS u ON u.id = c.district_id
+"""
+
+BROKER_ACTIVITY_SQL = f"""
+{_CURATED_WITH_DAY}
+SELECT contact_mobile_phone, count(*) AS listings, count(DISTINCT district_ten) AS districts,
+       min(day) AS first_day, max(day) AS last_day
+FROM curated
+GROUP BY contact_mobile_phone
+"""
