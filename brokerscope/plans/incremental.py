@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerscope.operators.ingest import LINE_COLUMNS
+from brokerscope.operators.joins import bounded_broadcast
 from brokerscope.plans.ingestion import ingest
 from brokerscope.schemas import LISTING_COLUMNS, RAW_LISTING
 from brokerscope.sources.storage import TableStore
@@ -98,7 +99,8 @@ def ingest_incrementally(
     if windows:
         run = uuid.uuid4().hex[:12]
         staging = store.path(f"{STAGING}/run={run}")
-        pending = feed.join(files.where(F.col("window").isin(windows)).select("source_file", "window"), "source_file")
+        chosen = bounded_broadcast(files.where(F.col("window").isin(windows)).select("source_file", "window"))
+        pending = feed.join(chosen, "source_file")
         pending.write.partitionBy("window").parquet(staging)
         staged = spark.read.parquet(staging)
         for w in windows:
