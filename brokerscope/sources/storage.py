@@ -8,6 +8,7 @@ passing its format name and options; nothing here is specific to one.
 from __future__ import annotations
 
 import posixpath
+import tempfile
 import uuid
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -20,12 +21,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs cut lineage and keep intermediate tables there, never on a
-    machine-local temporary folder.  The setting is read from the session;
-    it must be set by whoever builds the session.
+    machine-local temporary folder.  The setting is read from the session.
+    Only a local-mode session without one (a laptop, a test) gets a fresh
+    temporary folder; on a cluster the setting is required.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="brokerscope-checkpoints-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; give the session a shared folder "
