@@ -76,15 +76,19 @@ def ingest_to_store(
     mode: str = "append",
     listings_table: str = LISTINGS_TABLE,
     rejects_table: str = REJECTS_TABLE,
+    partition_by: list[str] | None = None,
 ) -> IngestResult:
     """Ingest and write: listing rows to the flat store, other lines to rejects.
 
     ``mode`` is the write mode of both tables; ``append`` (the default) adds
     the run's rows with no deduplication, as a feed loader does.
+    ``partition_by`` (for example ``["city_id"]``) lays the flat store out
+    so that the city scope of curation skips every other city's folders.
     """
     result = ingest(feed)
-    getattr(store, "append" if mode == "append" else "overwrite")(result.rejects, rejects_table)
-    getattr(store, "append" if mode == "append" else "overwrite")(result.listings, listings_table)
+    write = store.append if mode == "append" else store.overwrite
+    write(result.rejects, rejects_table)
+    write(result.listings, listings_table, partition_by)
     return result
 
 

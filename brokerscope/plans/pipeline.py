@@ -32,11 +32,14 @@ def run_pipeline(
     city_id: int | None = TARGET_CITY_ID,
     ingest_mode: str = "append",
     feed_format: str = "table",
+    store_partition_by: list[str] | None = ("city_id",),
 ) -> DataFrame | None:
     """Run the chosen stages in order; return the report cube when it was built.
 
     ``feed_format`` is ``table`` for a stored feed table (Parquet) or
-    ``jsonl`` for raw JSON-lines files as a crawler delivers them.
+    ``jsonl`` for raw JSON-lines files as a crawler delivers them.  The flat
+    store is laid out by ``store_partition_by`` (city by default), so the
+    repair and curation scans read only the target city's folders.
     """
     chosen = set(stages)
     unknown = chosen - set(STAGES)
@@ -44,7 +47,8 @@ def run_pipeline(
         raise ValueError(f"unknown stages {sorted(unknown)}; choose from {STAGES}")
     if "ingest" in chosen:
         feed = scan_json_lines(spark, feed_path) if feed_format == "jsonl" else read_feed(spark, feed_path)
-        ingest_to_store(feed, store, mode=ingest_mode)
+        partition_by = list(store_partition_by) if store_partition_by else None
+        ingest_to_store(feed, store, mode=ingest_mode, partition_by=partition_by)
     if "repair" in chosen:
         repair_store(store.read(spark, LISTINGS_TABLE), store, city_id)
     if "curate" in chosen:

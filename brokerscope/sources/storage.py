@@ -65,12 +65,12 @@ class TableStore:
     def exists(self, spark: SparkSession, name: str) -> bool:
         return path_exists(spark, self.path(name))
 
-    def overwrite(self, df: DataFrame, name: str) -> str:
-        sink_overwrite(df, self.path(name), self.fmt, self.options)
+    def overwrite(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
+        sink_overwrite(df, self.path(name), self.fmt, self.options, partition_by)
         return self.path(name)
 
-    def append(self, df: DataFrame, name: str) -> str:
-        sink_append(df, self.path(name), self.fmt, self.options)
+    def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
+        sink_append(df, self.path(name), self.fmt, self.options, partition_by)
         return self.path(name)
 
 
@@ -169,14 +169,35 @@ def inline_table(spark: SparkSession, rows: Iterable[tuple], schema: T.StructTyp
     return spark.createDataFrame(list(rows), schema)
 
 
-def sink_append(df: DataFrame, path: str, fmt: str = "parquet", options: Mapping[str, str] | None = None) -> None:
-    """Append rows to a collection with no key and no deduplication."""
-    df.write.format(fmt).options(**dict(options or {})).mode("append").save(path)
+def _writer(df: DataFrame, fmt: str, options: Mapping[str, str] | None, partition_by: list[str] | None):
+    w = df.write.format(fmt).options(**dict(options or {}))
+    return w.partitionBy(*partition_by) if partition_by else w
 
 
-def sink_overwrite(df: DataFrame, path: str, fmt: str = "parquet", options: Mapping[str, str] | None = None) -> None:
+def sink_append(
+    df: DataFrame,
+    path: str,
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
+    partition_by: list[str] | None = None,
+) -> None:
+    """Append rows to a collection with no key and no deduplication.
+
+    ``partition_by`` lays the files out in one folder per value, so later
+    filters on those columns skip whole folders.
+    """
+    _writer(df, fmt, options, partition_by).mode("append").save(path)
+
+
+def sink_overwrite(
+    df: DataFrame,
+    path: str,
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
+    partition_by: list[str] | None = None,
+) -> None:
     """Replace a collection with the rows of ``df``."""
-    df.write.format(fmt).options(**dict(options or {})).mode("overwrite").save(path)
+    _writer(df, fmt, options, partition_by).mode("overwrite").save(path)
 
 
 def overwrite_all(
