@@ -2,8 +2,6 @@
 
 import os
 
-import pytest
-from pyspark.sql import functions as F
 
 from brokerscope.operators.components import phone_components
 from brokerscope.operators.upsert import latest_by_key
