@@ -2,7 +2,6 @@
 
 import os
 
-
 from brokerscope.operators.components import phone_components
 from brokerscope.operators.upsert import latest_by_key
 from brokerscope.plans import audit_sql
