@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from brokerscope.operators.flatten import FlattenCollision, flatten_columns
+from brokerscope.operators.flatten import FlattenCollision, FlattenTooWide, flatten_columns
 from brokerscope.operators.ingest import MALFORMED, NOT_LISTING, classify_lines, reject_counts
 from brokerscope.plans.ingestion import field_inventory, ingest, read_feed
 from brokerscope.plans.tables import table_path
@@ -178,3 +178,10 @@ def test_json_lines_files_are_numbered(spark, tmp_path):
     assert reasons[("a.jsonl", 3)] == MALFORMED and reasons[("b.jsonl", 2)] == NOT_LISTING
     flat = ingest(lines).listings
     assert flat.count() == 3 and "tags_0" in flat.columns
+
+
+def test_flatten_raises_instead_of_cutting(spark):
+    df = spark.createDataFrame([([1, 2, 3, 4],)], "a array<long>")
+    assert flatten_columns(df, max_columns=4).columns == ["a_0", "a_1", "a_2", "a_3"]
+    with pytest.raises(FlattenTooWide):
+        flatten_columns(df, max_columns=3)
