@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brokerscope.operators.flatten import array_widths, flatten_columns
-from brokerscope.schemas import LISTING_COLUMNS, RAW_LISTING
+from brokerscope.schemas import RAW_LISTING
 
 # Text that characters 2-7 of a listing line must equal.
 LISTING_KEY = '"city"'
@@ -110,12 +110,6 @@ def flatten_listings(nested: DataFrame, extra: list[str] | None = None, widths:
     return flatten_columns(nested, widths=widths, keep=extra)
 
 
-def scalar_listing_columns(df: DataFrame) -> list[str]:
-    """The 56 listing columns followed by any array position columns of ``df``."""
-    extra = [c for c in df.columns if c not in LISTING_COLUMNS]
-    return LISTING_COLUMNS + [c for c in extra if c.startswith(("images_", "tags_"))]
-
-
 def reject_counts(classified: DataFrame) -> DataFrame:
     """Lines per file: total, listings, and rejects by reason."""
     reason = F.col("reason")

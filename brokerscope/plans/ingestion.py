@@ -7,15 +7,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
 from brokerscope.operators.ingest import (
     LINE_COLUMNS,
     classify_lines,
     flatten_listings,
     listing_rows,
     route_rejects,
-    scalar_listing_columns,
+    select_listing_lines,
 )
-from brokerscope.sources.storage import TableStore
+from brokerscope.schemas import RAW_LISTING
+from brokerscope.sources.storage import TableStore, scratch_path
 
 LISTINGS_TABLE = "flatten_data"
 REJECTS_TABLE = "not_use_data"
@@ -55,21 +58,50 @@ def spread_for_parsing(feed: DataFrame) -> DataFrame:
     return feed
 
 
-def ingest(feed: DataFrame) -> IngestResult:
+def ingest(feed: DataFrame, schema: T.StructType = RAW_LISTING) -> IngestResult:
     """Classify, parse and flatten feed lines.
 
     The classified lines are checkpointed to the shared folder, so the JSON is
     parsed once even though the array widths, the listings and the rejects
     each read it; the checkpoint also cuts the lineage back to the raw feed,
     so a lost executor recomputes from the checkpoint, not from the text.
+    Flat columns follow the schema's order: the 56 listing fields, the array
+    positions, then any fields the schema adds.
     """
-    classified = classify_lines(spread_for_parsing(feed)).checkpoint(eager=True)
+    classified = classify_lines(spread_for_parsing(feed), schema).checkpoint(eager=True)
     nested = listing_rows(classified, extra=LINE_COLUMNS)
     flat = flatten_listings(nested, extra=LINE_COLUMNS)
-    flat = flat.select(document_id().alias("_id"), "source_file", "line_no", *scalar_listing_columns(flat))
+    fields = [c for c in flat.columns if c not in LINE_COLUMNS]
+    flat = flat.select(document_id().alias("_id"), "source_file", "line_no", *fields)
     return IngestResult(listings=flat, rejects=route_rejects(classified))
 
 
+def listing_schema_with_extras(
+    spark: SparkSession, feed: DataFrame, base: T.StructType = RAW_LISTING, sampling_ratio: float = 1.0
+) -> T.StructType:
+    """The listing schema plus any other top-level fields the feed's listings carry.
+
+    Known fields keep their declared types, so the listing test stays as
+    strict as before; fields the schema does not know are typed by Spark's
+    JSON inference (a distributed job over the listing lines, sampled by
+    ``sampling_ratio``) and flatten like the rest.  The lines are staged as
+    text in the shared folder first, because inference reads files.
+    """
+    lines = feed.where(select_listing_lines("value")).select("value")
+    staged = scratch_path(spark, "listing-lines")
+    lines.write.text(staged)
+    inferred = (
+        spark.read.option("samplingRatio", sampling_ratio)
+        .option("allowNonNumericNumbers", "true")
+        .option("allowSingleQuotes", "false")
+        .json(staged)
+        .schema
+    )
+    known = {f.name for f in base.fields}
+    extra = [f for f in inferred.fields if f.name not in known and f.name != "_corrupt_record"]
+    return T.StructType(base.fields + extra)
+
+
 def ingest_to_store(
     feed: DataFrame,
     store: TableStore,
@@ -77,6 +109,7 @@ def ingest_to_store(
     listings_table: str = LISTINGS_TABLE,
     rejects_table: str = REJECTS_TABLE,
     partition_by: list[str] | None = None,
+    schema: T.StructType = RAW_LISTING,
 ) -> IngestResult:
     """Ingest and write: listing rows to the flat store, other lines to rejects.
 
@@ -85,7 +118,7 @@ def ingest_to_store(
     ``partition_by`` (for example ``["city_id"]``) lays the flat store out
     so that the city scope of curation skips every other city's folders.
     """
-    result = ingest(feed)
+    result = ingest(feed, schema)
     write = store.append if mode == "append" else store.overwrite
     write(result.rejects, rejects_table)
     write(result.listings, listings_table, partition_by)
@@ -98,7 +131,8 @@ def field_inventory(listings: DataFrame, columns: list[str] | None = None) -> Da
     One aggregation computes all counts in a single pass; the one-row result
     is then unpivoted into (column_name, non_null).
     """
-    cols = columns if columns is not None else scalar_listing_columns(listings)
+    provenance = {"_id", "source_file", "line_no", *LINE_COLUMNS}
+    cols = columns if columns is not None else [c for c in listings.columns if c not in provenance]
     counts = listings.agg(*[F.count(F.col(f"`{c}`")).alias(f"n{i}") for i, c in enumerate(cols)])
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("non_null")) for i, c in enumerate(cols)])
     return counts.select(F.inline(pairs))

@@ -185,3 +185,20 @@ def test_flatten_raises_instead_of_cutting(spark):
     assert flatten_columns(df, max_columns=4).columns == ["a_0", "a_1", "a_2", "a_3"]
     with pytest.raises(FlattenTooWide):
         flatten_columns(df, max_columns=3)
+
+
+def test_unknown_fields_kept_with_inferred_schema(spark):
+    from brokerscope.plans.ingestion import listing_schema_with_extras
+
+    # Made-up listing lines; the second carries a field the listing schema does not declare.
+    lines = [
+        '{"city":{"id":1},"price":2.5}',
+        '{"city":{"id":1},"agent":{"name":"A","score":3},"price":1.0}',
+        '{"city":{"id":1},"price":"2,5"}',
+    ]
+    feed = _feed(spark, lines)
+    assert "agent_name" not in ingest(feed).listings.columns
+    schema = listing_schema_with_extras(spark, feed)
+    flat = ingest(feed, schema).listings
+    assert flat.columns[-2:] == ["agent_name", "agent_score"]
+    assert sorted((r.price, r.agent_name) for r in flat.collect()) == [(1.0, "A"), (2.5, None)]
