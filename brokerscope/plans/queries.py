@@ -8,24 +8,24 @@ publishes, and returns its result as a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import uuid
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from brokerscope.operators import reports
-from brokerscope.operators.curate import curate, curated_query
-from brokerscope.operators.ingest import classify_lines, reject_counts
 from brokerscope.operators.audit import check_district_names as district_name_check
 from brokerscope.operators.components import phone_components
-from brokerscope.operators.curate import filter_equals
+from brokerscope.operators.curate import curate, curated_query, filter_city_brokers, filter_equals
+from brokerscope.operators.ingest import classify_lines, reject_counts
 from brokerscope.plans.curation import publish_curated
 from brokerscope.plans.incremental import ingest_incrementally
-from brokerscope.plans.upserting import upsert_listings
 from brokerscope.plans.ingestion import field_inventory, ingest, ingest_to_store, read_feed
 from brokerscope.plans.pipeline import run_pipeline
 from brokerscope.plans.publish import publish_report, publish_report_cube
 from brokerscope.plans.repairing import repair_store
 from brokerscope.plans.tables import output_store, read_table, table_path
+from brokerscope.plans.upserting import upsert_listings
 from brokerscope.schemas import LISTING_COLUMNS
 from brokerscope.sources.storage import TableStore
 
@@ -223,8 +223,6 @@ def check_district_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_listed_phone(listings: DataFrame) -> str | None:
     """The phone with the most rows (ties: smallest phone), or None."""
-    from pyspark.sql import functions as F
-
     top = (
         listings.where(F.col("contact_mobile_phone").isNotNull())
         .groupBy("contact_mobile_phone")
@@ -267,8 +265,6 @@ def broker_phone_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brokers_gazetteer_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct brokers per district id of the target city, with the gazetteer's name."""
-    from brokerscope.operators.curate import filter_city_brokers
-
     rows = filter_city_brokers(read_table(spark, data_dir, "flat_listings"))
     return reports.brokers_by_gazetteer_district(rows, read_table(spark, data_dir, "address_units"))
 
