@@ -45,33 +45,54 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 class TableStore:
-    """A folder of named tables in one format.
-
-    ``root`` is any Hadoop-compatible path.  Each table is a sub-folder named
-    after it, so report tables keep the names that downstream users query.
+    """A set of named tables in one format.
+
+    For file formats ``root`` is any Hadoop-compatible folder and each table
+    is a sub-folder named after it, so report tables keep the names that
+    downstream users query.  For sources that address tables by an option
+    instead of a path (a document store's collection, for example), give
+    ``name_option``: the table name then goes into that option and no path
+    is used, e.g. ``TableStore("", "mongodb", {"connection.uri": uri,
+    "database": "listings"}, name_option="collection")``.
     """
 
-    def __init__(self, root: str, fmt: str = "parquet", options: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        root: str,
+        fmt: str = "parquet",
+        options: Mapping[str, str] | None = None,
+        name_option: str | None = None,
+    ):
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.options = dict(options or {})
+        self.name_option = name_option
+
+    def path(self, name: str) -> str | None:
+        return None if self.name_option else f"{self.root}/{name}"
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def _options(self, name: str) -> dict[str, str]:
+        return {**self.options, self.name_option: name} if self.name_option else self.options
 
     def read(self, spark: SparkSession, name: str, schema: T.StructType | None = None) -> DataFrame:
-        return scan_collection(spark, self.path(name), self.fmt, self.options, schema)
+        return scan_collection(spark, self.path(name), self.fmt, self._options(name), schema)
 
     def exists(self, spark: SparkSession, name: str) -> bool:
+        if self.name_option:
+            try:
+                self.read(spark, name).schema
+                return True
+            except Exception:
+                return False
         return path_exists(spark, self.path(name))
 
     def overwrite(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
-        sink_overwrite(df, self.path(name), self.fmt, self.options, partition_by)
-        return self.path(name)
+        sink_overwrite(df, self.path(name), self.fmt, self._options(name), partition_by)
+        return self.path(name) or name
 
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
-        sink_append(df, self.path(name), self.fmt, self.options, partition_by)
-        return self.path(name)
+        sink_append(df, self.path(name), self.fmt, self._options(name), partition_by)
+        return self.path(name) or name
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -176,7 +197,7 @@ def _writer(df: DataFrame, fmt: str, options: Mapping[str, str] | None, partitio
 
 def sink_append(
     df: DataFrame,
-    path: str,
+    path: str | None,
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
     partition_by: list[str] | None = None,
@@ -186,18 +207,26 @@ def sink_append(
     ``partition_by`` lays the files out in one folder per value, so later
     filters on those columns skip whole folders.
     """
-    _writer(df, fmt, options, partition_by).mode("append").save(path)
+    w = _writer(df, fmt, options, partition_by).mode("append")
+    if path is None:
+        w.save()
+    else:
+        w.save(path)
 
 
 def sink_overwrite(
     df: DataFrame,
-    path: str,
+    path: str | None,
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
     partition_by: list[str] | None = None,
 ) -> None:
     """Replace a collection with the rows of ``df``."""
-    _writer(df, fmt, options, partition_by).mode("overwrite").save(path)
+    w = _writer(df, fmt, options, partition_by).mode("overwrite")
+    if path is None:
+        w.save()
+    else:
+        w.save(path)
 
 
 def overwrite_all(

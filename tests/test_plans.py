@@ -64,3 +64,15 @@ def test_city_partitioned_store_prunes_folders(spark, sf_small):
     good, _ = repair_listings(store.read(spark, "flatten_data"))
     plan = _plan(good)
     assert "PartitionFilters: [isnotnull(city_id" in plan and "(city_id#" in plan
+
+
+def test_store_by_name_option(spark):
+    from brokerscope.sources.storage import TableStore
+
+    # A file source addressed through an option stands in for a document store here.
+    root = scratch_path(spark, "by-option")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    store = TableStore("", "parquet", {"path": root + "/t"}, name_option="ignored_name")
+    store.overwrite(rows, "t")
+    assert sorted(tuple(r) for r in store.read(spark, "t").collect()) == [(1, "a"), (2, "b")]
+    assert store.exists(spark, "t")
