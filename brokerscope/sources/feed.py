@@ -37,7 +37,9 @@ def scan_json_lines(spark: SparkSession, path: str) -> DataFrame:
         F.count(F.lit(1)).alias("lines"), F.min("row_id").alias("first_row_id")
     )
     by_file = Window.partitionBy("source_file").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("offset", F.coalesce(F.sum("lines").over(by_file), F.lit(0)))
+    # One row per split: checkpointed so the size check and the join below
+    # share one pass over the text instead of each recounting it.
+    splits = splits.withColumn("offset", F.coalesce(F.sum("lines").over(by_file), F.lit(0))).checkpoint(eager=True)
     joined = raw.join(bounded_broadcast(splits.drop("lines")), ["source_file", "block_start"])
     line_no = F.col("offset") + (F.col("row_id") - F.col("first_row_id")) + F.lit(1)
     return joined.select(
