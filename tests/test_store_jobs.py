@@ -11,7 +11,7 @@ from brokerscope.plans.ingestion import ingest, read_feed
 from brokerscope.plans.tables import read_table, table_path
 from brokerscope.plans.upserting import upsert_listings
 from brokerscope.sources.storage import TableStore, scratch_path
-from tests.helpers import bag
+from tests.helpers import bag, union_find_components
 
 
 def test_check_district_names_matches_sql(spark, sf_mid, duck):
@@ -84,35 +84,6 @@ def test_incremental_resume_equals_one_go(spark, sf_mid):
     assert len(keys) == len(set(keys))
 
 
-def _union_find(pairs):
-    parent = {}
-
-    def find(x):
-        while parent.setdefault(x, x) != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    for p, c in pairs:
-        if p is None or p == "":
-            continue
-        find(("0", p))
-        if c is not None:
-            a, b = find(("0", p)), find(("1", c))
-            if a != b:
-                parent[max(a, b)] = min(a, b)
-    groups = {}
-    for node in list(parent):
-        if node[0] == "0":
-            groups.setdefault(find(node), []).append(node[1])
-    out = {}
-    for members in groups.values():
-        smallest = min(members, key=lambda s: s.encode("utf-8"))
-        for m in members:
-            out[m] = (smallest, len(members))
-    return out
-
-
 def test_components_small_graph(spark):
     # Phones and contact accounts made up for the test.
     pairs = [
@@ -123,7 +94,7 @@ def test_components_small_graph(spark):
     ]
     df = spark.createDataFrame(pairs, "contact_mobile_phone string, contact string")
     got = {r.phone: (r.component, r.phones) for r in phone_components(df).collect()}
-    assert got == _union_find(pairs)
+    assert got == union_find_components(pairs)
     assert got["05"] == ("01", 3) and got["Ă1"] == ("Z1", 2) and got["d"] == ("a", 4)
 
 
@@ -131,7 +102,7 @@ def test_components_on_store(spark, data_root):
     listings = read_table(spark, os.path.join(data_root, "odd"), "flat_listings").where("_corrupt_record is null")
     got = {r.phone: (r.component, r.phones) for r in phone_components(listings).collect()}
     pairs = [(r[0], r[1]) for r in listings.select("contact_mobile_phone", "contact").collect()]
-    assert got == _union_find(pairs)
+    assert got == union_find_components(pairs)
 
 
 def test_upsert_keeps_latest_version(spark, sf_mid):
