@@ -131,11 +131,18 @@ def test_classification_matches_brute_force(feed):
     assert got == want
 
 
-def test_reject_audit_law(feed):
+def test_reject_audit_matches_brute_force(feed):
     audit = reject_counts(classify_lines(feed)).collect()
     assert sum(r.lines for r in audit) == feed.count()
     for r in audit:
         assert r.listings + r.not_listing + r.malformed == r.lines
+    want = {}
+    for r in feed.select("source_file", "value").collect():
+        counts = want.setdefault(r.source_file, [0, 0, 0, 0])
+        counts[0] += 1
+        counts[{None: 1, NOT_LISTING: 2, MALFORMED: 3}[_brute_reason(r.value)]] += 1
+    got = {r.source_file: [r.lines, r.listings, r.not_listing, r.malformed] for r in audit}
+    assert got == want
 
 
 def test_ingest_rows_and_inventory(feed):
