@@ -209,3 +209,26 @@ def test_unknown_fields_kept_with_inferred_schema(spark):
     flat = ingest(feed, schema).listings
     assert flat.columns[-2:] == ["agent_name", "agent_score"]
     assert sorted((r.price, r.agent_name) for r in flat.collect()) == [(1.0, "A"), (2.5, None)]
+
+
+def _flatten_dict(value, name, out):
+    """Flatten parsed JSON the way the store names columns: parent_child, list positions."""
+    if isinstance(value, dict):
+        for k, v in value.items():
+            _flatten_dict(v, f"{name}_{k}" if name else k, out)
+    elif isinstance(value, list):
+        for i, v in enumerate(value):
+            _flatten_dict(v, f"{name}_{i}", out)
+    elif value is not None:
+        out[name] = out.get(name, 0) + 1
+
+
+def test_field_inventory_matches_brute_force(feed):
+    inventory = {r.column_name: r.non_null for r in field_inventory(ingest(feed).listings).collect()}
+    want = {}
+    for r in feed.select("value").collect():
+        if _brute_reason(r.value) is None:
+            _flatten_dict(json.loads(r.value), "", want)
+    for column, count in inventory.items():
+        assert count == want.get(column, 0), column
+    assert set(want) <= set(inventory)
