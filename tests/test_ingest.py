@@ -232,3 +232,37 @@ def test_field_inventory_matches_brute_force(feed):
     for column, count in inventory.items():
         assert count == want.get(column, 0), column
     assert set(want) <= set(inventory)
+
+
+def test_ingested_rows_match_brute_force(feed):
+    import math
+
+    rows = ingest(feed).listings.collect()
+    by_line = {(r.source_file, r.line_no): r.asDict() for r in rows}
+    checked = 0
+    for r in feed.select("source_file", "line_no", "value").collect():
+        if _brute_reason(r.value) is not None:
+            assert (r.source_file, r.line_no) not in by_line
+            continue
+        want = {}
+        _values(json.loads(r.value), "", want)
+        got = {k: v for k, v in by_line[(r.source_file, r.line_no)].items()
+               if v is not None and k not in ("_id", "source_file", "line_no")}
+        assert set(got) == set(want)
+        for k, v in want.items():
+            g = got[k]
+            assert g == v or (isinstance(v, float) and math.isnan(v) and math.isnan(g)), k
+        checked += 1
+    assert checked == len(rows)
+
+
+def _values(value, name, out):
+    """Non-null leaves of parsed JSON under their flattened names."""
+    if isinstance(value, dict):
+        for k, v in value.items():
+            _values(v, f"{name}_{k}" if name else k, out)
+    elif isinstance(value, list):
+        for i, v in enumerate(value):
+            _values(v, f"{name}_{i}", out)
+    elif value is not None:
+        out[name] = value
