@@ -266,3 +266,23 @@ def _values(value, name, out):
             _values(v, f"{name}_{i}", out)
     elif value is not None:
         out[name] = value
+
+
+def test_line_numbers_across_many_splits(spark, feed, tmp_path):
+    from brokerscope.sources.feed import scan_json_lines
+
+    rows = feed.select("source_file", "line_no", "value").collect()
+    files = {}
+    for r in sorted(rows, key=lambda r: (r.source_file, r.line_no)):
+        files.setdefault(r.source_file, []).append(r.value)
+    for name, values in files.items():
+        (tmp_path / name.replace("/", "__")).write_text("".join(v + "\n" for v in values), encoding="utf-8")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        lines = scan_json_lines(spark, str(tmp_path))
+        assert lines.rdd.getNumPartitions() > len(files)
+        got = {(r.source_file.rsplit("/", 1)[-1].replace("__", "/"), r.line_no): r.value for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == {(r.source_file, r.line_no): r.value for r in rows}
