@@ -20,19 +20,29 @@ from pyspark.sql import functions as F
 from brokerscope.operators.joins import bounded_broadcast
 
 
-def scan_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Feed lines of the text files at ``path``.
+def raw_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the text files at ``path`` with their file, split start and file time."""
+    return spark.read.text(path).select(*_line_metadata())
 
-    Columns: line_id, source_file, line_no, received_at, value; the same
-    layout as a stored feed table.
-    """
-    raw = spark.read.text(path).select(
+
+def _line_metadata() -> list:
+    return [
         F.col("value"),
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("_metadata.file_modification_time").alias("modified"),
-        F.monotonically_increasing_id().alias("row_id"),
-    )
+    ]
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Give each raw line (value, source_file, block_start, modified) its 1-based line number.
+
+    ``raw`` must come straight from a text scan, with no shuffle in between,
+    so that lines keep their order inside each split.  Returns line_id,
+    source_file, line_no, received_at (the file's modification time) and
+    value: the layout of a stored feed table.
+    """
+    raw = raw.withColumn("row_id", F.monotonically_increasing_id())
     splits = raw.groupBy("source_file", "block_start").agg(
         F.count(F.lit(1)).alias("lines"), F.min("row_id").alias("first_row_id")
     )
@@ -49,3 +59,26 @@ def scan_json_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("modified").cast("timestamp_ntz").alias("received_at"),
         "value",
     )
+
+
+def scan_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Feed lines of the text files at ``path``.
+
+    Columns: line_id, source_file, line_no, received_at, value; the same
+    layout as a stored feed table.
+    """
+    return number_lines(raw_lines(spark, path))
+
+
+def read_json_lines_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Raw lines of JSON-lines files landing in ``landing``, oldest files first.
+
+    Each micro-batch holds whole files; ``number_lines`` numbers a batch's
+    lines exactly as the batch reader does.
+    """
+    return (
+        spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("latestFirst", "false")
+        .text(landing)
+        .select(*_line_metadata())
+    )

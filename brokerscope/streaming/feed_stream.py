@@ -33,6 +33,7 @@ from brokerscope.operators.ingest import LINE_COLUMNS, MALFORMED, NOT_LISTING, c
 from brokerscope.operators.reports import DIMENSIONS, PHONE, REPORTS, report_spec, with_day
 from brokerscope.plans.ingestion import ingest
 from brokerscope.schemas import FEED, LISTING_COLUMNS, QUERY_COLUMNS
+from brokerscope.sources.feed import number_lines
 from brokerscope.sources.storage import TableStore, overwrite_all
 
 LISTINGS = "listings"
@@ -65,17 +66,25 @@ def _writer(df: DataFrame, checkpoint: str, once: bool):
 
 
 def stream_ingest(
-    feed: DataFrame, store: TableStore, checkpoint: str, once: bool = True, wait: bool = True
+    feed: DataFrame,
+    store: TableStore,
+    checkpoint: str,
+    once: bool = True,
+    wait: bool = True,
+    raw_text: bool = False,
 ) -> StreamingQuery:
     """Append each micro-batch's listing rows and rejects to the store.
 
     A micro-batch is ingested with the batch job (same parsing, flattening
     and reasons); its arrays are as wide as the longest array of the batch,
-    and readers merge the batches' schemas.
+    and readers merge the batches' schemas.  With ``raw_text`` the stream
+    carries raw JSON-lines text (``read_json_lines_stream``) and each batch's
+    lines are numbered first.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        result = ingest(batch.select(*LINE_COLUMNS, "value"))
+        lines = number_lines(batch) if raw_text else batch
+        result = ingest(lines.select(*LINE_COLUMNS, "value"))
         result.rejects.write.mode("overwrite").parquet(store.path(f"{REJECTS}/batch={batch_id:012d}"))
         result.listings.write.mode("overwrite").parquet(store.path(f"{LISTINGS}/batch={batch_id:012d}"))
 
