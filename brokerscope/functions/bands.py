@@ -37,6 +37,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _number(c: Column | str) -> Column:
+    """A numeric input as double; text that is not a number becomes null.
+
+    Stores whose schema is inferred may hand numbers over as text; with ANSI
+    mode a plain comparison of such text would fail the job.  On a double
+    column the cast is a no-op that Catalyst removes.
+    """
+    return _col(c).try_cast("double")
+
+
 def area_band(surface_size: Column | str = "surface_size") -> Column:
     """Band a floor area in m2.
 
@@ -44,7 +54,7 @@ def area_band(surface_size: Column | str = "surface_size") -> Column:
     negative and null areas are OTHER; NaN sorts above every number, so it
     lands in the top band.
     """
-    s = _col(surface_size)
+    s = _number(surface_size)
     return (
         F.when(s > 200, F.lit(AREA_OVER_200))
         .when(s > 50, F.lit(AREA_50_200))
@@ -64,7 +74,7 @@ def price_millions(
     multiplied by 1000, as is a SALE price with no unit.  Any other unit is
     taken as millions already; a null price stays null.
     """
-    p, u, purpose = _col(price), _col(unit), _col(use_for)
+    p, u, purpose = _number(price), _col(unit), _col(use_for)
     scale = (u == F.lit(BILLION_UNIT)) | (u.isNull() & (purpose == F.lit("SALE")))
     return F.when(scale, p * F.lit(1000.0)).otherwise(p)
 
@@ -79,7 +89,7 @@ def price_segment(
     budget or mid-range; everything else (null, NaN, above the limits, any
     other or missing purpose) is premium.  Negative prices fall in budget.
     """
-    p, purpose = _col(price_trieu), _col(use_for)
+    p, purpose = _number(price_trieu), _col(use_for)
     budget = None
     mid = None
     for name, (budget_max, mid_max) in PRICE_LIMITS.items():

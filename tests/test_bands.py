@@ -116,3 +116,14 @@ def test_scope_and_curated_columns(spark):
     assert out.count() == 3
     assert filter_equals(out, "contact_mobile_phone", "").count() == 1
     assert filter_equals(out, "contact_mobile_phone", "001 ").count() == 0
+
+
+def test_text_numbers_do_not_fail(spark):
+    # Made-up rows as a store with an inferred, all-text schema would give them.
+    df = spark.createDataFrame([("92.5", "2", "tỷ", "SALE"), ("92 m2", "Thỏa thuận", None, "SALE")],
+                               "surface_size string, price string, unit string, use_for string")
+    rows = df.select(
+        bands.area_band().alias("a"), bands.price_millions().alias("p"),
+        bands.price_segment(bands.price_millions(), "use_for").alias("s"),
+    ).collect()
+    assert [tuple(r) for r in rows] == [("Từ 50-200m", 2000.0, "Tầm trung"), ("Khác", None, "Cao cấp")]
