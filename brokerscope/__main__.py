@@ -1,7 +1,7 @@
-"""Command line: run the pipeline, or some of its stages, with spark-submit.
+"""Command line: run the chain of stages, or some of them, with spark-submit.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///shared/checkpoints \\
-        -m brokerscope pipeline --feed /landing/feed.parquet --store hdfs:///warehouse/listings \\
+        -m brokerscope run --feed /landing/feed.parquet --store hdfs:///warehouse/listings \\
         --stages ingest repair curate reports
 
 Stages run in order, each reading what the previous one stored, so a single
@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 from brokerscope.operators.reports import REPORTS
 from brokerscope.plans.curation import QUERY_TABLE
-from brokerscope.plans.pipeline import STAGES, run_pipeline
+from brokerscope.plans.stages import STAGES, run_stages
 from brokerscope.plans.publish import publish_report
 from brokerscope.sources.storage import TableStore
 
@@ -25,7 +25,7 @@ from brokerscope.sources.storage import TableStore
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="brokerscope")
     sub = parser.add_subparsers(dest="command", required=True)
-    pipe = sub.add_parser("pipeline", help="run stages of the feed-to-reports chain")
+    pipe = sub.add_parser("run", help="run stages of the feed-to-reports chain")
     pipe.add_argument("--feed", required=True, help="feed table (Parquet) or JSON-lines files")
     pipe.add_argument("--feed-format", choices=["table", "jsonl"], default="table")
     pipe.add_argument("--store", required=True, help="folder of the published tables")
@@ -41,8 +41,8 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName("brokerscope").getOrCreate()
     store = TableStore(args.store, args.format)
-    if args.command == "pipeline":
-        run_pipeline(
+    if args.command == "run":
+        run_stages(
             spark,
             args.feed,
             store,

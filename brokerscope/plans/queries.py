@@ -21,7 +21,7 @@ from brokerscope.operators.ingest import classify_lines, reject_counts
 from brokerscope.plans.curation import publish_curated
 from brokerscope.plans.incremental import ingest_incrementally
 from brokerscope.plans.ingestion import field_inventory, ingest, ingest_to_store, read_feed
-from brokerscope.plans.pipeline import run_pipeline
+from brokerscope.plans.stages import run_stages
 from brokerscope.plans.publish import publish_report, publish_report_cube
 from brokerscope.plans.repairing import repair_store
 from brokerscope.plans.tables import output_store, read_table, table_path
@@ -212,8 +212,8 @@ def repair_corrupt_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def end_to_end_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw feed to the 22 stored reports through every stage."""
-    store = _run_store(spark, data_dir, "pipeline")
-    return run_pipeline(spark, table_path(data_dir, "listing_feed"), store)
+    store = _run_store(spark, data_dir, "stages")
+    return run_stages(spark, table_path(data_dir, "listing_feed"), store)
 
 
 def check_district_names(spark: SparkSession, data_dir: str) -> DataFrame:

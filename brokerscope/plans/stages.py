@@ -25,7 +25,7 @@ from brokerscope.sources.storage import TableStore
 STAGES = ("ingest", "repair", "curate", "reports")
 
 
-def run_pipeline(
+def run_stages(
     spark: SparkSession,
     feed_path: str,
     store: TableStore,

@@ -7,7 +7,7 @@ from brokerscope.sources.storage import TableStore, scratch_path
 
 def test_cli_stages_then_one_report(spark, sf_small):
     root = scratch_path(spark, "cli")
-    main(["pipeline", "--feed", table_path(sf_small, "listing_feed"), "--store", root, "--stages", "ingest", "repair", "curate"])
+    main(["run", "--feed", table_path(sf_small, "listing_feed"), "--store", root, "--stages", "ingest", "repair", "curate"])
     store = TableStore(root)
     assert store.exists(spark, "queryData") and not store.exists(spark, "district_sl_result")
     main(["report", "brokers_district", "--store", root])

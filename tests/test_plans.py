@@ -56,11 +56,11 @@ def test_append_doubles_and_overwrite_repeats(spark, sf_small):
 
 def test_city_partitioned_store_prunes_folders(spark, sf_small):
     from brokerscope.operators.repair import repair_listings
-    from brokerscope.plans.pipeline import run_pipeline
+    from brokerscope.plans.stages import run_stages
     from brokerscope.sources.storage import TableStore
 
     store = TableStore(scratch_path(spark, "partitioned"))
-    run_pipeline(spark, table_path(sf_small, "listing_feed"), store, stages=["ingest"])
+    run_stages(spark, table_path(sf_small, "listing_feed"), store, stages=["ingest"])
     good, _ = repair_listings(store.read(spark, "flatten_data"))
     plan = _plan(good)
     assert "PartitionFilters: [isnotnull(city_id" in plan and "(city_id#" in plan

@@ -8,7 +8,7 @@ from brokerscope.operators import repair
 from brokerscope.operators.curate import curate, curated_query
 from brokerscope.operators.reports import broker_report_cube
 from brokerscope.plans.ingestion import ingest, read_feed
-from brokerscope.plans.pipeline import run_pipeline
+from brokerscope.plans.stages import run_stages
 from brokerscope.plans.tables import read_table, table_path
 from brokerscope.sources.storage import TableStore, scratch_path
 from tests.helpers import bag
@@ -71,18 +71,18 @@ def test_no_corrupt_column_only_scopes(spark, sf_small):
     assert good.count() == rows.where("city_id = 1 and contact_mobile_phone is not null").count()
 
 
-def test_pipeline_equals_cube_on_ingested_rows(spark, sf_small):
-    store = TableStore(scratch_path(spark, "pipeline-test"))
+def test_stages_equal_cube_on_ingested_rows(spark, sf_small):
+    store = TableStore(scratch_path(spark, "stages-test"))
     feed_path = table_path(sf_small, "listing_feed")
-    cube = run_pipeline(spark, feed_path, store)
+    cube = run_stages(spark, feed_path, store)
     listings = ingest(read_feed(spark, feed_path)).listings
     want = broker_report_cube(curated_query(curate(listings)))
     assert bag(cube.collect()) == bag(want.collect())
     assert store.exists(spark, "not_use_data") and store.exists(spark, "district_sl_result")
-    again = run_pipeline(spark, feed_path, store, stages=["reports"])
+    again = run_stages(spark, feed_path, store, stages=["reports"])
     assert bag(again.collect()) == bag(want.collect())
     with pytest.raises(ValueError):
-        run_pipeline(spark, feed_path, store, stages=["bogus"])
+        run_stages(spark, feed_path, store, stages=["bogus"])
 
 
 def _brute_recover(text, types):
