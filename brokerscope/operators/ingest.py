@@ -65,21 +65,78 @@ def parse_listing(value: Column | str = "value", schema: T.StructType = RAW_LIST
     return parse_json_permissive(value, schema, JSON_OPTIONS)
 
 
-def classify_lines(feed: DataFrame, schema: T.StructType = RAW_LISTING, key: str = LISTING_KEY) -> DataFrame:
+def _leaf_names(dtype: T.DataType, wanted: type) -> set[str]:
+    """Names of the fields of type ``wanted`` at any depth of a schema."""
+    names: set[str] = set()
+    if isinstance(dtype, T.StructType):
+        for f in dtype.fields:
+            if isinstance(f.dataType, wanted):
+                names.add(f.name)
+            names |= _leaf_names(f.dataType, wanted)
+    elif isinstance(dtype, T.ArrayType):
+        names |= _leaf_names(dtype.elementType, wanted)
+    return names
+
+
+def _key_pattern(names: set[str]) -> str:
+    """A JSON object key among ``names``, right after ``{`` or ``,`` (so never
+    inside a string, where a quote is always escaped), up to its value."""
+    return r'[{,]\s*+"(?:' + "|".join(sorted(names)) + r')"\s*+:\s*+'
+
+
+# A JSON string (with escapes) or null, as one array element.
+_TEXT_OR_NULL = r'(?:"(?:[^"\\]|\\.)*+"|null)'
+
+
+def type_mismatch(value: Column | str, schema: T.StructType = RAW_LISTING) -> Column:
+    """True when the raw line gives a text field a non-text value, or a number field a quoted one.
+
+    Spark's JSON reader turns a number or an object into text when the
+    schema expects text, and reads the quoted words "NaN" and "Infinity" as
+    numbers; neither fits the listing schema.  One pass of regular
+    expressions over the raw line catches both, plus text arrays holding
+    something other than text.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    text_keys = _leaf_names(schema, T.StringType)
+    number_keys = _leaf_names(schema, T.DoubleType)
+    text_arrays = {
+        f.name for f in schema.fields
+        if isinstance(f.dataType, T.ArrayType) and isinstance(f.dataType.elementType, T.StringType)
+    }
+    checks = [
+        v.rlike(_key_pattern(text_keys) + r"(?!\"|null[\s,}\]])"),
+        v.rlike(_key_pattern(number_keys) + r'"'),
+    ]
+    if text_arrays:
+        opens = _key_pattern(text_arrays) + r"\["
+        well_formed = opens + r"\s*+(?:" + _TEXT_OR_NULL + r"\s*+,\s*+)*+(?:" + _TEXT_OR_NULL + r")?\s*+\]"
+        checks.append(v.rlike(opens) & ~v.rlike(well_formed))
+    out = checks[0]
+    for c in checks[1:]:
+        out = out | c
+    return out
+
+
+def classify_lines(
+    feed: DataFrame, schema: T.StructType = RAW_LISTING, key: str = LISTING_KEY, strict_types: bool = True
+) -> DataFrame:
     """Tag every feed line with ``reason`` and its parsed ``listing``.
 
     ``reason`` is null for a listing, ``not_listing`` when the prefix test
     fails (blank lines included) and ``malformed`` when the line is not one
-    JSON object or a field does not fit the schema.  ``listing`` is set only
-    on listings; the raw ``value`` is kept only on rejects.
+    JSON object or a field does not fit the schema (with ``strict_types``,
+    also a value of the wrong JSON type that the parser would coerce; see
+    ``type_mismatch``).  ``listing`` is set only on listings; the raw
+    ``value`` is kept only on rejects.
     """
     is_key = select_listing_lines("value", key)
     parsed = feed.withColumn("_p", F.when(is_key, parse_listing("value", schema)))
     is_object = F.substring("value", 1, 1) == F.lit("{")
-    reason = (
-        F.when(~is_key, F.lit(NOT_LISTING))
-        .when(~is_object | F.col("_p").isNull() | F.col(f"_p.{_CORRUPT}").isNotNull(), F.lit(MALFORMED))
-    )
+    bad = ~is_object | F.col("_p").isNull() | F.col(f"_p.{_CORRUPT}").isNotNull()
+    if strict_types:
+        bad = bad | type_mismatch("value", schema)
+    reason = F.when(~is_key, F.lit(NOT_LISTING)).when(bad, F.lit(MALFORMED))
     listing = F.struct(*[F.col(f"_p.{f.name}").alias(f.name) for f in schema.fields])
     return parsed.select(
         *[c for c in feed.columns if c != "value"],

@@ -40,9 +40,16 @@ def test_line_selection_and_reasons(spark):
         "{\"city\":{'id':1}}",
         '{"city":{"id":1},"images":[{"url":"a"}],"tags":["x","y"]}',
         '{"city":{"id":1},"tags":"x"}',
+        '{"city":{"id":1},"title":12}',
+        '{"city":{"id":1,"ten":{"a":1}}}',
+        '{"city":{"id":1},"price":"NaN"}',
+        '{"city":{"id":1},"tags":["a",1]}',
+        '{"city":{"id":1},"title":null,"tags":["a",null],"content":"x, \\"title\\": 5"}',
+        '{"city":{"id":1},"images":[{"url":"u","caption":true}]}',
     ]
     want = [None, None, NOT_LISTING, NOT_LISTING, NOT_LISTING, MALFORMED, MALFORMED, NOT_LISTING, NOT_LISTING,
-            MALFORMED, MALFORMED, None, MALFORMED, None, MALFORMED]
+            MALFORMED, MALFORMED, None, MALFORMED, None, MALFORMED,
+            MALFORMED, MALFORMED, MALFORMED, MALFORMED, None, MALFORMED]
     got = [r.reason for r in classify_lines(_feed(spark, lines)).orderBy("line_id").collect()]
     assert got == want
 
