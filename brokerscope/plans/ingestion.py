@@ -58,7 +58,7 @@ def spread_for_parsing(feed: DataFrame) -> DataFrame:
     return feed
 
 
-def ingest(feed: DataFrame, schema: T.StructType = RAW_LISTING) -> IngestResult:
+def ingest(feed: DataFrame, schema: T.StructType = RAW_LISTING, arrays: bool = True) -> IngestResult:
     """Classify, parse and flatten feed lines.
 
     The classified lines are checkpointed to the shared folder, so the JSON is
@@ -66,10 +66,14 @@ def ingest(feed: DataFrame, schema: T.StructType = RAW_LISTING) -> IngestResult:
     each read it; the checkpoint also cuts the lineage back to the raw feed,
     so a lost executor recomputes from the checkpoint, not from the text.
     Flat columns follow the schema's order: the 56 listing fields, the array
-    positions, then any fields the schema adds.
+    positions, then any fields the schema adds.  ``arrays=False`` leaves the
+    array positions out (and skips measuring them) for jobs that need only
+    the scalar fields.
     """
     classified = classify_lines(spread_for_parsing(feed), schema).checkpoint(eager=True)
     nested = listing_rows(classified, extra=LINE_COLUMNS)
+    if not arrays:
+        nested = nested.select(*[f.name for f in nested.schema.fields if not isinstance(f.dataType, T.ArrayType)])
     flat = flatten_listings(nested, extra=LINE_COLUMNS)
     fields = [c for c in flat.columns if c not in LINE_COLUMNS]
     flat = flat.select(document_id().alias("_id"), "source_file", "line_no", *fields)

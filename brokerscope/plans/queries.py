@@ -247,7 +247,7 @@ def upsert_listings_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge stored and newly ingested listings into a store keyed by id_mongo."""
     store = output_store(spark, data_dir, "upsert")
     stored = read_table(spark, data_dir, "flat_listings").where("_corrupt_record is null")
-    fresh = ingest(read_feed(spark, table_path(data_dir, "listing_feed"))).listings
+    fresh = ingest(read_feed(spark, table_path(data_dir, "listing_feed")), arrays=False).listings
     return upsert_listings(spark, store, [stored, fresh]).select(*LISTING_COLUMNS)
 
 
