@@ -5,8 +5,9 @@ from brokerscope.functions.bands import (
     PRICE_LABELS,
     area_band,
     day_key,
+    normalised_phone,
     price_millions,
     price_segment,
 )
 
-__all__ = ["AREA_LABELS", "PRICE_LABELS", "area_band", "day_key", "price_millions", "price_segment"]
+__all__ = ["AREA_LABELS", "PRICE_LABELS", "area_band", "day_key", "normalised_phone", "price_millions", "price_segment"]

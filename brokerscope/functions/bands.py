@@ -118,3 +118,15 @@ def day_key(timestamp: Column | str = "timestamp") -> Column:
     """
     t = _col(timestamp)
     return F.when(t.rlike(DAY_PATTERN), F.substring(t, 1, 10))
+
+
+def normalised_phone(phone: Column | str = "contact_mobile_phone") -> Column:
+    """One spelling per phone number: separators removed, +84 written as 0.
+
+    Spaces, dots and dashes are dropped and a leading ``+84`` (the country
+    code) becomes the national leading ``0``, so ``+84 912.345.678`` and
+    ``0912345678`` are one broker.  An empty result stays the empty string;
+    null stays null.
+    """
+    digits = F.regexp_replace(_col(phone), r"[\s.\-]", "")
+    return F.regexp_replace(digits, r"^\+84", "0")

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brokerscope.functions.bands import day_key
+from brokerscope.functions.bands import day_key, normalised_phone
 from brokerscope.operators.joins import bounded_broadcast
 
 PHONE = "contact_mobile_phone"
@@ -251,3 +251,14 @@ def broker_activity(query_rows: DataFrame) -> DataFrame:
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
     )
+
+
+def brokers_district_normalised(query_rows: DataFrame) -> DataFrame:
+    """Distinct brokers per district with phones brought to one spelling.
+
+    The exact reports compare phone strings byte for byte, so one broker
+    written as ``+84...``, with dots or with spaces counts several times;
+    this report counts each normalised number once.
+    """
+    src = query_rows.select("district_ten", normalised_phone(PHONE).alias(PHONE))
+    return count_brokers(src, ["district_ten"])

@@ -272,3 +272,8 @@ def brokers_gazetteer_district(spark: SparkSession, data_dir: str) -> DataFrame:
 def broker_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per broker phone of the target city: listings, districts, first and last day."""
     return reports.broker_activity(_query_table(spark, data_dir))
+
+
+def brokers_district_normalised_phone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct brokers per district after bringing phones to one spelling."""
+    return reports.brokers_district_normalised(_query_table(spark, data_dir))

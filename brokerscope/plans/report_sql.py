@@ -159,3 +159,10 @@ SELECT contact_mobile_phone, count(*) AS listings, count(DISTINCT district_ten)
 FROM curated
 GROUP BY contact_mobile_phone
 """
+
+BROKERS_DISTRICT_NORMALISED_PHONE_SQL = f"""
+SELECT district_ten,
+       count(DISTINCT regexp_replace(regexp_replace(contact_mobile_phone, '[\\s.\\-]', '', 'g'), '^\\+84', '0')) AS sl
+FROM ({CURATED_QUERY_SQL}) AS q
+GROUP BY district_ten
+"""
