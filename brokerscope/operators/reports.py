@@ -262,3 +262,24 @@ def brokers_district_normalised(query_rows: DataFrame) -> DataFrame:
     """
     src = query_rows.select("district_ten", normalised_phone(PHONE).alias(PHONE))
     return count_brokers(src, ["district_ten"])
+
+
+def weekly_broker_activity(query_rows: DataFrame) -> DataFrame:
+    """Per week (Monday, yyyy-MM-dd) and purpose: active brokers and brokers new that week.
+
+    A broker is new in the first week, over all purposes, in which any of
+    its listings is dated; listings without a day are left out.  The first
+    week per phone is one aggregation, joined back to the distinct
+    (week, purpose, phone) rows, so a broker with very many listings adds
+    one row per week and purpose, not one per listing.
+    """
+    dated = with_day(query_rows).where(F.col("day").isNotNull())
+    weekly = dated.select(
+        F.date_format(F.date_trunc("week", F.to_date("day")), "yyyy-MM-dd").alias("week"), "use_for", PHONE
+    ).distinct()
+    first = weekly.groupBy(PHONE).agg(F.min("week").alias("first_week"))
+    joined = weekly.join(first, PHONE)
+    return joined.groupBy("week", "use_for").agg(
+        F.count(F.lit(1)).alias("active"),
+        F.count(F.when(F.col("week") == F.col("first_week"), 1)).alias("new"),
+    )

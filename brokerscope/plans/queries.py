@@ -277,3 +277,8 @@ def broker_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def brokers_district_normalised_phone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct brokers per district after bringing phones to one spelling."""
     return reports.brokers_district_normalised(_query_table(spark, data_dir))
+
+
+def broker_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active and new brokers per week and purpose in the target city."""
+    return reports.weekly_broker_activity(_query_table(spark, data_dir))
