@@ -273,10 +273,13 @@ def weekly_broker_activity(query_rows: DataFrame) -> DataFrame:
     (week, purpose, phone) rows, so a broker with very many listings adds
     one row per week and purpose, not one per listing.
     """
-    dated = with_day(query_rows).where(F.col("day").isNotNull())
-    weekly = dated.select(
-        F.date_format(F.date_trunc("week", F.to_date("day")), "yyyy-MM-dd").alias("week"), "use_for", PHONE
-    ).distinct()
+    day = F.try_to_timestamp(F.col("day"), F.lit("yyyy-MM-dd"))
+    weekly = (
+        with_day(query_rows)
+        .select(F.date_format(F.date_trunc("week", day), "yyyy-MM-dd").alias("week"), "use_for", PHONE)
+        .where(F.col("week").isNotNull())
+        .distinct()
+    )
     first = weekly.groupBy(PHONE).agg(F.min("week").alias("first_week"))
     joined = weekly.join(first, PHONE)
     return joined.groupBy("week", "use_for").agg(

@@ -170,8 +170,8 @@ GROUP BY district_ten
 BROKER_WEEKLY_ACTIVITY_SQL = f"""
 {_CURATED_WITH_DAY},
 weekly AS (
-  SELECT DISTINCT strftime(date_trunc('week', CAST(day AS DATE)), '%Y-%m-%d') AS week, use_for, contact_mobile_phone
-  FROM curated WHERE day IS NOT NULL
+  SELECT DISTINCT strftime(date_trunc('week', TRY_CAST(day AS DATE)), '%Y-%m-%d') AS week, use_for, contact_mobile_phone
+  FROM curated WHERE TRY_CAST(day AS DATE) IS NOT NULL
 ),
 first AS (SELECT contact_mobile_phone, min(week) AS first_week FROM weekly GROUP BY contact_mobile_phone)
 SELECT w.week, w.use_for, count(*) AS active, count(*) FILTER (WHERE w.week = f.first_week) AS new
