@@ -104,10 +104,13 @@ def type_mismatch(value: Column | str, schema: T.StructType = RAW_LISTING) -> Co
         f.name for f in schema.fields
         if isinstance(f.dataType, T.ArrayType) and isinstance(f.dataType.elementType, T.StringType)
     }
-    checks = [
-        v.rlike(_key_pattern(text_keys) + r"(?!\"|null[\s,}\]])"),
-        v.rlike(_key_pattern(number_keys) + r'"'),
-    ]
+    # One pass: a text key whose value is neither a string nor null, or a
+    # number key whose value is quoted.
+    wrong_scalar = (
+        r'[{,]\s*+"(?:(?:' + "|".join(sorted(text_keys)) + r')"\s*+:\s*+(?!"|null[\s,}\]])'
+        r"|(?:" + "|".join(sorted(number_keys)) + r')"\s*+:\s*+")'
+    )
+    checks = [v.rlike(wrong_scalar)]
     if text_arrays:
         opens = _key_pattern(text_arrays) + r"\["
         well_formed = opens + r"\s*+(?:" + _TEXT_OR_NULL + r"\s*+,\s*+)*+(?:" + _TEXT_OR_NULL + r")?\s*+\]"
