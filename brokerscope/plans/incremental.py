@@ -24,7 +24,7 @@ from brokerscope.operators.ingest import LINE_COLUMNS
 from brokerscope.operators.joins import bounded_broadcast
 from brokerscope.plans.ingestion import ingest
 from brokerscope.schemas import LISTING_COLUMNS, RAW_LISTING
-from brokerscope.sources.storage import TableStore
+from brokerscope.sources.storage import TableStore, overwrite_all
 
 MANIFEST = "_manifest"
 LISTINGS = "listings"
@@ -112,8 +112,12 @@ def _ingest_batch(spark: SparkSession, lines: DataFrame, store: TableStore, wind
     """Write one batch's listings and rejects, then record its files."""
     batch = f"{window:%Y%m%dT%H%M%S}-{run}"
     result = ingest(lines.select(*LINE_COLUMNS, "value"))
-    result.rejects.write.mode("overwrite").parquet(store.path(f"{REJECTS}/batch={batch}"))
-    result.listings.write.mode("overwrite").parquet(store.path(f"{LISTINGS}/batch={batch}"))
+    overwrite_all(
+        [
+            (result.rejects, store.path(f"{REJECTS}/batch={batch}")),
+            (result.listings, store.path(f"{LISTINGS}/batch={batch}")),
+        ]
+    )
     finished = (
         lines.select("source_file")
         .distinct()

@@ -85,8 +85,12 @@ def stream_ingest(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         lines = number_lines(batch) if raw_text else batch
         result = ingest(lines.select(*LINE_COLUMNS, "value"))
-        result.rejects.write.mode("overwrite").parquet(store.path(f"{REJECTS}/batch={batch_id:012d}"))
-        result.listings.write.mode("overwrite").parquet(store.path(f"{LISTINGS}/batch={batch_id:012d}"))
+        overwrite_all(
+            [
+                (result.rejects, store.path(f"{REJECTS}/batch={batch_id:012d}")),
+                (result.listings, store.path(f"{LISTINGS}/batch={batch_id:012d}")),
+            ]
+        )
 
     return _run(_writer(feed, checkpoint, once).foreachBatch(write_batch).start(), wait)
 
