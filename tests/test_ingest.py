@@ -293,3 +293,16 @@ def test_line_numbers_across_many_splits(spark, feed, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == {(r.source_file, r.line_no): r.value for r in rows}
+
+
+def test_value_types_match_brute_force(spark):
+    # Made-up listing lines with values of every wrong and right JSON type.
+    lines = [
+        '{"city":{"id":"5"}}', '{"city":{"id":true}}', '{"city":{"id":1},"day":1.5}',
+        '{"city":{"id":1},"price":true}', '{"city":{"id":1},"price":"1.5"}', '{"city":{"id":1},"price":Infinity}',
+        '{"city":{"id":1},"images":[null,{"url":"a"}]}', '{"city":{"id":1},"images":[1]}',
+        '{"city":{"id":1},"tags":[["a"]]}', '{"city":{"id":1},"price":-Infinity,"gps_lat":1e5}',
+        '{"city":{"id":1},"title":"a\\u0000b"}', '{"city":{"id":1},"unit":false}',
+    ]
+    got = [r.reason for r in classify_lines(_feed(spark, lines)).orderBy("line_id").collect()]
+    assert got == [_brute_reason(v) for v in lines]
