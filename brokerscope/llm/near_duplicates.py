@@ -4,11 +4,9 @@
 2. A sketch keeps the smallest hashes of a set.  Three neighbouring values of a
    sketch make an entry of an inverted list: similar sets share most of them,
    while a passage common to many different documents rarely fills one.
-3. Members of a list are estimated on the sketch of their union; pairs that may
-   reach the threshold go on, for each member the most similar ones first.
-4. Jaccard similarity is confirmed on the full sets, and links are joined to
-   components.  Where a member had more partners in other components than were
-   tried, the lists are gone through again with a wider choice, until none had.
+3. In long lists the sketch of a pair's union estimates its similarity, and
+   members without a possible partner drop out.  The others are confirmed by the
+   exact Jaccard similarity of their full sets; links are joined to components.
 """
 
 from __future__ import annotations
@@ -23,8 +21,7 @@ from pyspark.sql import functions as F
 from brokerscope.llm.set_links import comparison_blocks, component_labels
 from brokerscope.llm.shingles import shingle_set
 
-SKETCH = 128
-LISTED = 26  # sketch values that make list entries: a pair at 0.8 is missed about once in 10,000
+SKETCH = 26  # smallest hashes kept: a pair at 0.8 has no list in common about once in 10,000
 
 
 def sketches(rows: DataFrame, width: int) -> DataFrame:
@@ -46,21 +43,16 @@ def sketches(rows: DataFrame, width: int) -> DataFrame:
     return rows.mapInPandas(sketch, "id long, size long, same binary, sketch array<long>")
 
 
-def _exact_links(pairs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets reach the threshold."""
+def _full_sets(rows: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """(id, entries): all shingles of the documents in ``wanted`` (id)."""
 
     def full(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for i in range(0, len(batch), 500):
                 part = batch[i : i + 500]
-                yield pd.DataFrame({"id": part["id"], "shingles": [shingle_set(t, width) for t in part["text"]]})
+                yield pd.DataFrame({"id": part["id"], "entries": [shingle_set(t, width) for t in part["text"]]})
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = rows.join(wanted, "id", "left_semi").dropDuplicates(["id"]).mapInPandas(full, "id long, shingles array<long>").checkpoint()
-    side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"of_{name}"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    union = F.size("of_a") + F.size("of_b") - common
-    return pairs.join(side("b"), "b").join(side("a"), "a").where(100 * common >= percent * union).select("a", "b")
+    return rows.join(wanted, "id", "left_semi").mapInPandas(full, "id long, entries array<long>").dropDuplicates(["id"])
 
 
 def near_duplicate_groups(
@@ -76,12 +68,11 @@ def near_duplicate_groups(
     known = sketches(rows, width).checkpoint()
     classes = known.where("same IS NOT NULL").groupBy("same").agg(F.min("id").alias("rep"))
     firsts = known.join(classes.select(F.col("rep").alias("id"), "same"), ["id", "same"], "left_semi").dropDuplicates(["id"])
-    entry = "transform(sequence(0, greatest(0, least({0}, size(sketch)) - 3)), i -> xxhash64(slice(sketch, i + 1, 3)))"
-    entries = firsts.select(F.explode(F.array_distinct(F.expr(entry.format(LISTED)))).alias("key"), "id")
+    triples = "transform(sequence(0, greatest(0, size(sketch) - 3)), i -> xxhash64(slice(sketch, i + 1, 3)))"
+    entries = firsts.select(F.explode(F.array_distinct(F.expr(triples))).alias("key"), "id")
     blocks = comparison_blocks(entries).checkpoint()
-    labels = component_labels(
-        blocks, firsts.select("id", "size", "sketch"), percent, SKETCH, lambda pairs: _exact_links(pairs, rows, width, percent)
-    )
+    sets = _full_sets(rows, blocks.select("id").distinct(), width).checkpoint()
+    labels = component_labels(blocks, sets, percent)
     component = F.coalesce("label", "rep", "id")
     return (
         known.select("id", "size", "same")

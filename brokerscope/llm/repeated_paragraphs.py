@@ -99,10 +99,10 @@ def repeated_paragraphs(
                     for number, line in _paragraphs(body, min_words)
                     if number in set(numbers)
                 ]
-                yield pd.DataFrame({"id": [_identity(s) for s in sets], "size": [len(s) for s in sets], "sketch": sets})
+                yield pd.DataFrame({"id": [_identity(s) for s in sets], "entries": sets})
 
-    sets = rows.join(wanted, "doc_id").mapInPandas(fetch, "id long, size long, sketch array<long>").dropDuplicates(["id"]).checkpoint()
-    labels = component_labels(blocks, sets, percent, kept=1 << 40)
+    sets = rows.join(wanted, "doc_id").mapInPandas(fetch, "id long, entries array<long>").dropDuplicates(["id"]).checkpoint()
+    labels = component_labels(blocks, sets, percent)
     clustered = signed.select("doc_id", "paragraph", "id").join(labels, "id", "left").withColumn("cluster", F.coalesce("label", "id"))
     sizes = clustered.groupBy("cluster").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "paragraph")).alias("first"))
     return clustered.join(sizes.where("copies > 1"), "cluster").select(

@@ -83,7 +83,7 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
 
 
 def _runs(docs: DataFrame, length: int) -> DataFrame:
-    """(doc, first, last, gram, hull) of all runs of windows; ``doc`` identifies a row of ``docs``."""
+    """(doc, first, more, gram, hull) of all runs: a window starts at ``first`` and at the ``more`` next bytes."""
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -91,7 +91,7 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
             for doc, body in zip(batch["doc"], batch["body"]):
                 for at in range(0, len(body) - length + 1, SEGMENT):
                     first, last, gram, hull = anchors(np.frombuffer(body[at : at + SEGMENT + length - 1], np.uint8), length)
-                    found.append((np.full(len(first), doc), first + at, last + at, gram, hull))
+                    found.append((np.full(len(first), doc), first + at, last - first, gram, hull))
                     held += len(first)
                 if held > 200_000:
                     yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*found)))))
@@ -99,15 +99,15 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
             if found:
                 yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*found)))))
 
-    names = ("doc", "first", "last", "gram", "hull")
-    return docs.mapInPandas(runs, "doc long, first long, last long, gram long, hull long")
+    names = ("doc", "first", "more", "gram", "hull")
+    return docs.mapInPandas(runs, "doc long, first int, more int, gram long, hull long")
 
 
 def _hull_texts(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """(id, bytes) of the hulls in ``wanted`` (id, doc, first, last)."""
-    lists = wanted.groupBy("doc").agg(F.collect_list(F.struct("id", "first", "last")).alias("hulls"))
-    cut = F.transform("hulls", lambda h: F.struct(h["id"].alias("id"), F.substring("body", (h["first"] + 1).cast("int"), (h["last"] - h["first"] + length).cast("int")).alias("bytes")))
-    return docs.dropDuplicates(["doc"]).join(lists, "doc").select(F.inline(cut))
+    """(id, bytes) of the hulls in ``wanted`` (id, doc, first, more)."""
+    lists = wanted.groupBy("doc").agg(F.collect_list(F.struct("id", "first", "more")).alias("hulls"))
+    cut = lambda h: F.struct(h["id"].alias("id"), F.substring("body", h["first"] + 1, h["more"] + length).alias("bytes"))
+    return docs.select("doc", "body").join(lists, "doc").select(F.inline(F.transform("hulls", cut)))
 
 
 def repeated_stretches(rows: pd.DataFrame, length: int) -> pd.DataFrame:
@@ -150,6 +150,13 @@ def _cut(body: bytes, begins: np.ndarray, ends: np.ndarray) -> tuple[bytes, int]
     return np.frombuffer(body, np.uint8)[~gone].tobytes(), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
 
 
+def _stored(table: DataFrame, label: str) -> DataFrame:
+    """``table`` written to the shared folder and read again: compressed, unlike a checkpoint."""
+    path = scratch_path(table.sparkSession, label)
+    table.write.option("compression", "zstd").parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text: str = "text", length: int = 200) -> DataFrame:
     """Per row: ``doc_id``, ``kept`` (remaining UTF-8 bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` (removed runs).
 
@@ -157,21 +164,15 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text: str = "t
     Repeated rows count as repeated text.  A cut may fall inside a character,
     so ``kept`` is binary.
     """
-    spark = docs.sparkSession
     body = F.encode(F.coalesce(docs[text], F.lit("")), "UTF-8")
     rows = docs.select(docs[id_col].alias("doc_id"), body.alias("body")).withColumn("doc", F.xxhash64("doc_id", "body"))
-    path = scratch_path(spark, "text-runs")
-    _runs(rows.select("doc", "body"), length).write.parquet(path)
-    runs = spark.read.parquet(path)
+    runs = _stored(_runs(rows.select("doc", "body"), length), "text-runs")
     shared = runs.join(runs.groupBy("gram").count().where("count > 1").select("gram"), "gram", "left_semi")
-    path = scratch_path(spark, "shared-runs")
-    shared.write.parquet(path)
-    shared = spark.read.parquet(path).withColumn("id", F.xxhash64("gram", "hull"))
-
+    shared = _stored(shared, "shared-runs").withColumn("id", F.xxhash64("gram", "hull"))
     hulls = shared.groupBy("gram", "id").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc", "first", "last")).alias("at")
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc", "first", "more")).alias("at")
     )
-    hulls = hulls.checkpoint()
+    hulls = _stored(hulls, "hulls")
     blocks = comparison_blocks(hulls.select(F.col("gram").alias("key"), "id")).select("block", "list", "id").checkpoint()
     wanted = hulls.join(blocks.select("id").distinct(), "id", "left_semi").select("id", "at.*")
 
@@ -180,12 +181,12 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text: str = "t
 
     edges = blocks.join(_hull_texts(rows, wanted, length), "id").groupBy("block").applyInPandas(compare, "id long, begin long, end long")
     whole = hulls.where("copies > 1").select("id", F.lit(0).alias("begin"), F.lit(None).cast("long").alias("end"))
-    found = shared.select("doc", "first", "last", "id").join(edges.unionByName(whole).distinct(), "id")
+    found = shared.select("doc", "first", "more", "id").join(edges.unionByName(whole).distinct(), "id")
     stretches = found.groupBy("doc").agg(
         F.collect_set(
             F.struct(
                 (F.col("first") + F.col("begin")).alias("begin"),
-                F.coalesce(F.col("first") + F.col("end"), F.col("last") + length).alias("end"),
+                F.coalesce(F.col("first") + F.col("end"), F.col("first") + F.col("more") + length).alias("end"),
             )
         ).alias("stretches")
     )

@@ -8,6 +8,7 @@ size, and every pair of blocks meets in a task of its own.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -18,7 +19,10 @@ from pyspark.sql import functions as F
 from brokerscope.operators.components import connected_labels
 
 SMALL_LIST = 16
-BLOCK_MEMBERS = 1000
+BLOCK_MEMBERS = 500
+TASK_MEMBERS = 10_000
+COLUMNS = 4096
+SKETCH = 64
 
 
 def comparison_blocks(entries: DataFrame) -> DataFrame:
@@ -31,9 +35,10 @@ def comparison_blocks(entries: DataFrame) -> DataFrame:
     entries = entries.join(sizes, "key")
     small = entries.where(F.col("count") <= SMALL_LIST).groupBy("key").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     small = small.select("ids").distinct().withColumn("list", F.xxhash64("ids"))
-    tasks = F.greatest(F.lit(1), F.lit(entries.sparkSession.sparkContext.defaultParallelism * 4))
+    small = small.checkpoint()
+    tasks = math.ceil((small.agg(F.sum(F.size("ids"))).first()[0] or 0) / TASK_MEMBERS) or 1
     small = small.select(
-        F.pmod("list", tasks).alias("block"), "list", F.lit(0).alias("side"), F.lit(0).alias("other"), F.explode("ids").alias("id")
+        F.pmod("list", F.lit(tasks)).alias("block"), "list", F.lit(0).alias("side"), F.lit(0).alias("other"), F.explode("ids").alias("id")
     )
     parts = F.ceil(F.col("count") / BLOCK_MEMBERS).cast("int")
     large = entries.where(F.col("count") > SMALL_LIST).select(
@@ -49,103 +54,96 @@ def comparison_blocks(entries: DataFrame) -> DataFrame:
     return small.unionByName(large)
 
 
-def _estimates(sets: list[np.ndarray], sizes: np.ndarray, kept: int) -> tuple[np.ndarray, np.ndarray]:
-    """Jaccard estimates of all pairs from bottom-k sketches, and four times their standard error.
-
-    Below the smaller of two sketches' largest values both sets are known in
-    full; that part of the union is the sample.  Sets of at most ``kept``
-    entries are known whole, so pairs of them are exact.
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """How many entries each pair of sets shares, from a product of membership columns."""
+    _, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    column = np.cumsum(times > 1) - 1
+    use = times[place] > 1
+    order = np.argsort(column[place[use]], kind="stable")
+    row, column = row[use][order], column[place[use]][order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, (at, at + COLUMNS)))
+        grid = np.zeros((len(sets), COLUMNS), np.float32)
+        grid[row[part], column[part] - at] = 1
+        common += grid @ grid.T
+    return common
+
+
+def _promising(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which members may have a partner, judged by the bottom-k sketch of each pair's union.
+
+    Up to the smaller of two sketches' largest values both sets are known in
+    full; that part of the union is the sample.  A partner counts as possible
+    within four standard errors of the estimate.
     """
-    n = len(sets)
-    values, place = np.unique(np.concatenate(sets), return_inverse=True)
-    shared = np.bincount(place) > 1
-    column = np.cumsum(shared) - 1
-    grid = np.zeros((n, max(1, int(shared.sum()))), np.float32)
-    row = np.repeat(np.arange(n), [len(s) for s in sets])
-    use = shared[place]
-    grid[row[use], column[place[use]]] = 1
-    common = grid @ grid.T
-    top = np.array([s[-1] if size > kept else np.iinfo(np.int64).max for s, size in zip(sets, sizes)])
-    below = np.stack([np.searchsorted(s, top, side="right") for s in sets])
+    sketches = [s[:SKETCH] for s in sets]
+    common = _common(sketches)
+    top = np.array([s[-1] if len(s) == SKETCH else np.iinfo(np.int64).max for s in sketches])
+    below = np.stack([np.searchsorted(s, top, side="right") for s in sketches])
     sample = below + below.T - common
-    near = common / np.maximum(sample, 1)
-    union = (sizes[:, None] + sizes[None, :]) / (1 + near)
-    rest = np.clip(1 - sample / union, 0, 1)
-    rest[(sizes[:, None] <= kept) & (sizes[None, :] <= kept)] = 0
-    return near, 4 * np.sqrt(0.25 / np.maximum(sample, 1) * rest)
+    possible = common / sample + 2 / np.sqrt(sample) >= percent / 100
+    np.fill_diagonal(possible, False)
+    return possible.any(axis=1)
 
 
-def best_links(rows: pd.DataFrame, percent: int, kept: int, most: int) -> pd.DataFrame:
-    """Links (a, b, sure) of one block: for each member its ``most`` best partners in other groups.
+def best_links(rows: pd.DataFrame, percent: int, most: int) -> pd.DataFrame:
+    """Links (a, b) of one block: for each member its ``most`` most similar partners in other groups.
 
-    ``sure`` links are exact, others need a check.  A row without ``b`` says
-    that some member had more partners than that.
+    A row without ``b`` says that some member had more partners than that.
     """
     found, more = [], False
     for _, part in rows.groupby("list", sort=False):
         part = part.drop_duplicates("id")
-        if len(part) < 2 or part["label"].nunique() < 2:
-            continue
-        ids, labels, sizes = (part[c].to_numpy() for c in ("id", "label", "size"))
-        near, error = _estimates(list(part["sketch"]), sizes.astype(float), kept)
-        good = (near + error >= percent / 100 - 1e-9) & (labels[:, None] != labels[None, :])
-        good &= 100 * np.minimum.outer(sizes, sizes) >= percent * np.maximum.outer(sizes, sizes)
-        good &= (part["side"].to_numpy()[:, None] != part["side"].to_numpy()[None, :]) | bool((part["side"] == part["other"]).all())
-        if not good.any():
+        if part["label"].nunique() < 2:
             continue
-        near = np.where(good, near, -1)
-        if len(ids) > most:
-            more |= bool((good.sum(axis=1) > most).any())
-            best = np.argpartition(-near, most - 1, axis=1)[:, :most]
-        else:
-            best = np.broadcast_to(np.arange(len(ids)), near.shape)
+        if len(part) > SMALL_LIST:  # smaller lists are compared as fast as they are estimated
+            part = part[_promising(list(part["entries"]), percent)]
+            if not len(part):
+                continue
+        ids, labels = part["id"].to_numpy(), part["label"].to_numpy()
+        sizes, common = part["entries"].map(len).to_numpy(), _common(list(part["entries"]))
+        union = sizes[:, None] + sizes[None, :] - common
+        good = (100 * common.astype(np.int64) >= percent * union.astype(np.int64)) & (labels[:, None] != labels[None, :])
+        more |= bool((good.sum(axis=1) > most).any())
+        near = np.where(good, common / union, -1)
+        best = np.argsort(-near, axis=1, kind="stable")[:, :most]
         a, b = np.repeat(np.arange(len(ids)), best.shape[1]), best.reshape(-1)
         a, b = a[good[a, b]], b[good[a, b]]
-        found.append(pd.DataFrame({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b]), "sure": error[a, b] == 0}))
+        found.append(pd.DataFrame({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b])}))
     if more:
-        found.append(pd.DataFrame({"a": [0], "b": [None], "sure": [False]}))
-    return pd.concat(found).drop_duplicates().astype({"b": "Int64"}) if found else pd.DataFrame({"a": [], "b": [], "sure": []})
+        found.append(pd.DataFrame({"a": [0], "b": [None]}))
+    return pd.concat(found).drop_duplicates().astype({"b": "Int64"}) if found else pd.DataFrame({"a": [], "b": []})
 
 
-def _link_finder(percent: int, kept: int, most: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _link_finder(percent: int, most: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def find(rows: pd.DataFrame) -> pd.DataFrame:
-        return best_links(rows, percent, kept, most)
+        return best_links(rows, percent, most)
 
     return find
 
 
-def component_labels(
-    blocks: DataFrame,
-    members: DataFrame,
-    percent: int,
-    kept: int,
-    confirm: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
+def component_labels(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(id, label) of all linked members; ``label`` is the smallest id of the component.
 
-    ``members`` has ``id``, ``size`` and ``sketch``, the ``kept`` smallest
-    entries.  ``confirm`` gets the pairs (a, b) that sketches cannot decide and
-    returns the true links among them; whole sets need none.  Each member tries
-    its best few partners first.  While some had more of them in other
-    components, the lists are gone through again with a wider choice.
+    ``sets`` has ``id`` and ``entries``, the whole set of each member, and two
+    members are linked when their Jaccard similarity is at least ``percent``
+    hundredths.  Each member links to its best few partners first.  While some
+    had more of them in other components, the lists that still hold several
+    components are gone through again with a wider choice.
     """
-    links, labels, most = None, None, 3
+    links, most = None, 3
+    members = blocks.select("block", "list", "id").distinct().withColumn("label", F.col("id"))
     while True:
-        label = F.coalesce("label", "id") if labels is not None else F.col("id")
-        named = (members if labels is None else members.join(labels, "id", "left")).withColumn("label", label)
-        found = (
-            blocks.join(named, "id")
-            .groupBy("block")
-            .applyInPandas(_link_finder(percent, kept, most), "a long, b long, sure boolean")
-            .distinct()
-            .checkpoint()
-        )
-        pairs = found.where("b IS NOT NULL")
-        new = pairs.where("sure").select("a", "b")
-        if confirm is not None:
-            new = new.unionByName(confirm(pairs.where("NOT sure").select("a", "b")))
-        links = (new if links is None else links.unionByName(new)).checkpoint()
+        found = members.join(sets, "id").groupBy("block").applyInPandas(_link_finder(percent, most), "a long, b long")
+        found = found.distinct().checkpoint()
+        new = found.where("b IS NOT NULL")
+        links = new if links is None else links.unionByName(new)
         labels = connected_labels(links).withColumnRenamed("node", "id").checkpoint()
         if found.where("b IS NULL").isEmpty():
             return labels
+        members = members.drop("label").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+        mixed = members.groupBy("block", "list").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+        members = members.join(mixed.where("low < high").select("block", "list"), ["block", "list"], "left_semi").checkpoint()
         most *= 8
