@@ -52,7 +52,7 @@ def _full_sets(rows: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
                 part = batch[i : i + 500]
                 yield pd.DataFrame({"id": part["id"], "entries": [shingle_set(t, width) for t in part["text"]]})
 
-    return rows.join(wanted, "id", "left_semi").mapInPandas(full, "id long, entries array<long>").dropDuplicates(["id"])
+    return rows.join(wanted, "id", "left_semi").mapInPandas(full, "id long, entries array<long>")
 
 
 def near_duplicate_groups(

@@ -6,7 +6,7 @@ of a large collection directly would shuffle one row per byte, so neighbouring
 windows travel together:
 
 1. In each window the gram with the smallest hash is its anchor.  Equal windows
-   have equal anchors, and a run of neighbouring windows shares one, about 70
+   have equal anchors, and a run of neighbouring windows shares one, about 73
    windows a run.  A run is described by its gram and by a hash of the bytes it
    covers (its hull).
 2. A gram that occurs once has no repeated window.  Equal hulls under one gram
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from brokerscope.llm.set_links import comparison_blocks
 from brokerscope.sources.storage import scratch_path
 
-GRAM = 64
+GRAM = 56
 SEGMENT = 1 << 22
 PLACE_BITS = 23
 BASE = 0x9E3779B97F4A7C15

@@ -129,21 +129,25 @@ def component_labels(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFr
 
     ``sets`` has ``id`` and ``entries``, the whole set of each member, and two
     members are linked when their Jaccard similarity is at least ``percent``
-    hundredths.  Each member links to its best few partners first.  While some
-    had more of them in other components, the lists that still hold several
-    components are gone through again with a wider choice.
+    hundredths.  A quarter of the lists goes first and joins most groups; after
+    that only lists that still hold several components are gone through.  Each
+    member links to its best few partners; while some had more of them in other
+    components, another pass makes a wider choice.
     """
-    links, most = None, 3
+    links, most, all_lists = None, 3, False
     members = blocks.select("block", "list", "id").distinct().withColumn("label", F.col("id"))
+    asked = members.where("pmod(list, 4) = 0")
     while True:
-        found = members.join(sets, "id").groupBy("block").applyInPandas(_link_finder(percent, most), "a long, b long")
+        found = asked.join(sets, "id").groupBy("block").applyInPandas(_link_finder(percent, most), "a long, b long")
         found = found.distinct().checkpoint()
         new = found.where("b IS NOT NULL")
         links = new if links is None else links.unionByName(new)
         labels = connected_labels(links).withColumnRenamed("node", "id").checkpoint()
-        if found.where("b IS NULL").isEmpty():
-            return labels
+        if all_lists:
+            if found.where("b IS NULL").isEmpty():
+                return labels
+            most *= 8
         members = members.drop("label").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
         mixed = members.groupBy("block", "list").agg(F.min("label").alias("low"), F.max("label").alias("high"))
         members = members.join(mixed.where("low < high").select("block", "list"), ["block", "list"], "left_semi").checkpoint()
-        most *= 8
+        asked, all_lists = members, True
