@@ -74,19 +74,18 @@ def _is_star_forest(edges: DataFrame, labels: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_labels(edges: DataFrame) -> DataFrame:
     """(node, label) for every node of ``edges`` (columns a, b): label = smallest node of its component.
 
     Each round's edge table is checkpointed to the shared checkpoint folder,
     which cuts the lineage so a lost executor recomputes one round, not all.
     """
     current = _normalise(edges.select(F.col("a").alias("x"), F.col("b").alias("y"))).checkpoint()
-    for _ in range(max_rounds):
+    while True:  # every round that changes the edges brings them closer to stars
         labels = _labels(current)
         if _is_star_forest(current, labels):
             return labels
         current = _small_star(_large_star(current)).checkpoint()
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def phone_components(listings: DataFrame, phone: str = "contact_mobile_phone", contact: str = "contact") -> DataFrame:

@@ -28,10 +28,6 @@ class FlattenTooWide(ValueError):
     """Flattening would produce more columns than allowed."""
 
 
-# Default ceiling on flattened columns; wider data raises instead of being cut.
-MAX_COLUMNS = 10_000
-
-
 def _field_of(name: str):
     """A one-argument lambda for ``transform`` that picks a struct field."""
     return lambda v: v.getField(name)
@@ -92,7 +88,7 @@ def flatten_columns(
     widths: Mapping[str, int] | None = None,
     keep: list[str] | None = None,
     arrays: bool = True,
-    max_columns: int = MAX_COLUMNS,
+    max_columns: int | None = None,
 ) -> DataFrame:
     """Flatten every struct (and, unless ``arrays`` is false, array) column.
 
@@ -101,8 +97,8 @@ def flatten_columns(
     arrays give no column.  Columns listed in ``keep`` pass through unchanged,
     first.  Raises FlattenCollision, naming both paths, when two paths give the
     same name (compared case-insensitively, as Spark resolves names), and
-    FlattenTooWide when the result would exceed ``max_columns`` columns; no
-    array is ever silently cut short.
+    FlattenTooWide when the result would exceed ``max_columns`` columns, if a
+    limit is given; no array is ever cut short.
     """
     keep = list(keep or [])
     nested = [f for f in df.schema.fields if f.name not in keep]
@@ -111,7 +107,7 @@ def flatten_columns(
     leaves: list[tuple[str, str, Column]] = []
     for f in nested:
         _leaves(f.dataType, f.name, f.name, f.name, F.col(f"`{f.name}`"), widths, arrays, leaves)
-    if len(keep) + len(leaves) > max_columns:
+    if max_columns is not None and len(keep) + len(leaves) > max_columns:
         raise FlattenTooWide(
             f"flattening gives {len(keep) + len(leaves)} columns, more than {max_columns}; "
             f"array widths: {dict(widths)}"

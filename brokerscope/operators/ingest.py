@@ -60,11 +60,6 @@ def parse_json_permissive(
     return F.from_json(v, full, dict(options or JSON_OPTIONS))
 
 
-def parse_listing(value: Column | str = "value", schema: T.StructType = RAW_LISTING) -> Column:
-    """The line parsed as a listing struct with a ``_corrupt_record`` field."""
-    return parse_json_permissive(value, schema, JSON_OPTIONS)
-
-
 def _leaf_names(dtype: T.DataType, wanted: type) -> set[str]:
     """Names of the fields of type ``wanted`` at any depth of a schema."""
     names: set[str] = set()
@@ -134,17 +129,23 @@ def classify_lines(
     ``value`` is kept only on rejects.
     """
     is_key = select_listing_lines("value", key)
-    parsed = feed.withColumn("_p", F.when(is_key, parse_listing("value", schema)))
+    # The parser stops at the end of the first object.  As the only element of
+    # an array with something behind it, the line must end there too.
+    framed = F.concat(F.lit('{"line":['), F.col("value"), F.lit('],"end":1}'))
+    frame = T.StructType([T.StructField("line", T.ArrayType(schema)), T.StructField("end", T.IntegerType())])
+    parsed = feed.withColumn("_p", F.when(is_key, parse_json_permissive(framed, frame)))
     is_object = F.substring("value", 1, 1) == F.lit("{")
-    bad = ~is_object | F.col("_p").isNull() | F.col(f"_p.{_CORRUPT}").isNotNull()
+    whole = (F.size("_p.line") == 1) & (F.col("_p.end") == 1) & F.col("_p.line")[0].isNotNull()
+    bad = ~is_object | ~F.coalesce(whole, F.lit(False)) | F.col(f"_p.{_CORRUPT}").isNotNull()
     if strict_types:
         bad = bad | type_mismatch("value", schema)
-    reason = F.when(~is_key, F.lit(NOT_LISTING)).when(bad, F.lit(MALFORMED))
-    listing = F.struct(*[F.col(f"_p.{f.name}").alias(f.name) for f in schema.fields])
+    # A projection of its own, so that the tests above run once a line.
+    parsed = parsed.withColumn("reason", F.when(~is_key, F.lit(NOT_LISTING)).when(bad, F.lit(MALFORMED)))
+    reason = F.col("reason")
     return parsed.select(
         *[c for c in feed.columns if c != "value"],
-        reason.alias("reason"),
-        F.when(reason.isNull(), listing).alias("listing"),
+        "reason",
+        F.when(reason.isNull(), F.col("_p.line")[0]).alias("listing"),
         F.when(reason.isNotNull(), F.col("value")).alias("value"),
     )
 

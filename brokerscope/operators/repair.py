@@ -93,17 +93,18 @@ def repair_listings(
 ) -> tuple[DataFrame, DataFrame]:
     """Split the store into (scoped clean + recovered rows, rejected corrupt rows).
 
-    The first frame has ``_id`` and the 56 listing columns, limited to the
-    target city's brokered listings.  The second keeps ``_id`` and the raw
+    The first frame has all columns of the store but the corrupt text, limited to
+    the target city's brokered listings; a recovered document has the listing
+    columns and nulls elsewhere.  The second keeps ``_id`` and the raw
     text of documents that stay unreadable, for quarantine.  When the store
     has no corrupt column only the scope filter applies.
     """
-    out_cols = ["_id", *LISTING_COLUMNS]
+    out_cols = [c for c in store_rows.columns if c != CORRUPT]
     if not has_corrupt_column(store_rows):
         empty = store_rows.sparkSession.createDataFrame([], f"_id string, {CORRUPT} string")
         return filter_city_brokers(store_rows.select(*out_cols), city_id), empty
     clean = store_rows.where(F.col(CORRUPT).isNull()).select(*out_cols)
     tried = recover_corrupt(select_corrupt(store_rows))
-    recovered = tried.where(F.col("_recovered")).select(*out_cols)
+    recovered = tried.where(F.col("_recovered")).select("_id", *LISTING_COLUMNS)
     rejected = tried.where(~F.col("_recovered")).select("_id", F.col("_raw").alias(CORRUPT))
     return filter_city_brokers(union_recovered(clean, recovered), city_id), rejected

@@ -306,3 +306,24 @@ def test_value_types_match_brute_force(spark):
     ]
     got = [r.reason for r in classify_lines(_feed(spark, lines)).orderBy("line_id").collect()]
     assert got == [_brute_reason(v) for v in lines]
+
+
+def test_text_after_the_object_is_malformed(spark):
+    """Lines made up for the test: only one whole object is a listing."""
+    lines = [
+        '{"city":{"id":1}}',
+        '{"city":{"id":1}}  ',
+        '{"city":{"id":1}} junk',
+        '{"city":{"id":1}}{"city":{"id":2}}',
+        '{"city":{"id":1}},{"city":{"id":2}}',
+        '{"city":{"id":1}},"x":2',
+        '{"city":{"id":1}',
+    ]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id int, value string")
+    got = [r.reason for r in classify_lines(df).orderBy("line_id").collect()]
+    assert got == [None, None] + ["malformed"] * 5
+
+
+def test_wide_arrays_have_no_ceiling(spark):
+    df = spark.createDataFrame([(list(range(10_001)),)], "a array<int>")
+    assert len(flatten_columns(df).columns) == 10_001

@@ -137,3 +137,13 @@ def test_recovery_matches_brute_force(spark, data_root):
         for f in LISTING.fields:
             a, b = doc.get(f.name), got[key][f.name]
             assert a == b or (isinstance(a, float) and abs(a - b) < 1e-9), (key, f.name)
+
+
+def test_extra_columns_stay(spark):
+    from brokerscope.operators.repair import repair_listings
+    from brokerscope.schemas import LISTING_COLUMNS
+
+    row = "1L AS city_id, '090' AS contact_mobile_phone, 'a.jpg' AS images_0_url, '1' AS _id"
+    others = [f"NULL AS {c}" for c in LISTING_COLUMNS if c not in ("city_id", "contact_mobile_phone")]
+    store = spark.sql(f"SELECT {row}, {', '.join(others)}")
+    assert repair_listings(store)[0].first().images_0_url == "a.jpg"
