@@ -63,9 +63,10 @@ def _common(sets: list[np.ndarray]) -> np.ndarray:
     order = np.argsort(column[place[use]], kind="stable")
     row, column = row[use][order], column[place[use]][order]
     common = np.zeros((len(sets), len(sets)), np.float32)
-    for at in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+    total = int(column[-1]) + 1 if len(column) else 0
+    for at in range(0, total, COLUMNS):
         part = slice(*np.searchsorted(column, (at, at + COLUMNS)))
-        grid = np.zeros((len(sets), COLUMNS), np.float32)
+        grid = np.zeros((len(sets), min(COLUMNS, total - at)), np.float32)
         grid[row[part], column[part] - at] = 1
         common += grid @ grid.T
     return common
