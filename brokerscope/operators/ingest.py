@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brokerscope.operators.flatten import array_widths, flatten_columns
+from brokerscope.operators.typed_json import any_not_finite, plain_text, text_fits, variant_text
 from brokerscope.schemas import RAW_LISTING
 
 # Text that characters 2-7 of a listing line must equal.
@@ -73,79 +74,44 @@ def _leaf_names(dtype: T.DataType, wanted: type) -> set[str]:
     return names
 
 
-def _key_pattern(names: set[str]) -> str:
-    """A JSON object key among ``names``, right after ``{`` or ``,`` (so never
-    inside a string, where a quote is always escaped), up to its value."""
-    return r'[{,]\s*+"(?:' + "|".join(sorted(names)) + r')"\s*+:\s*+'
-
-
-# A JSON string (with escapes) or null, as one array element.
-_TEXT_OR_NULL = r'(?:"(?:[^"\\]|\\.)*+"|null)'
+def quoted_number(value: Column, listing: Column, schema: T.StructType) -> Column:
+    """True when a number of the parsed ``listing`` was a quoted word in the raw line.
 
+    Spark's JSON reader takes the quoted words "NaN" and "Infinity" for numbers.
+    """
+    keys = "|".join(sorted(_leaf_names(schema, T.DoubleType)))
+    if not keys:
+        return F.lit(False)
+    return any_not_finite(listing, schema) & value.rlike(r'[{,]\s*+"(?:' + keys + r')"\s*+:\s*+"')
 
-def type_mismatch(value: Column | str, schema: T.StructType = RAW_LISTING) -> Column:
-    """True when the raw line gives a text field a non-text value, or a number field a quoted one.
 
-    Spark's JSON reader turns a number or an object into text when the
-    schema expects text, and reads the quoted words "NaN" and "Infinity" as
-    numbers; neither fits the listing schema.  One pass of regular
-    expressions over the raw line catches both, plus text arrays holding
-    something other than text.
-    """
-    v = F.col(value) if isinstance(value, str) else value
-    text_keys = _leaf_names(schema, T.StringType)
-    number_keys = _leaf_names(schema, T.DoubleType)
-    text_arrays = {
-        f.name for f in schema.fields
-        if isinstance(f.dataType, T.ArrayType) and isinstance(f.dataType.elementType, T.StringType)
-    }
-    # One pass: a text key whose value is neither a string nor null, or a
-    # number key whose value is quoted.
-    wrong_scalar = (
-        r'[{,]\s*+"(?:(?:' + "|".join(sorted(text_keys)) + r')"\s*+:\s*+(?!"|null[\s,}\]])'
-        r"|(?:" + "|".join(sorted(number_keys)) + r')"\s*+:\s*+")'
-    )
-    checks = [v.rlike(wrong_scalar)]
-    if text_arrays:
-        opens = _key_pattern(text_arrays) + r"\["
-        well_formed = opens + r"\s*+(?:" + _TEXT_OR_NULL + r"\s*+,\s*+)*+(?:" + _TEXT_OR_NULL + r")?\s*+\]"
-        checks.append(v.rlike(opens) & ~v.rlike(well_formed))
-    out = checks[0]
-    for c in checks[1:]:
-        out = out | c
-    return out
-
-
-def classify_lines(
-    feed: DataFrame, schema: T.StructType = RAW_LISTING, key: str = LISTING_KEY, strict_types: bool = True
-) -> DataFrame:
+def classify_lines(feed: DataFrame, schema: T.StructType = RAW_LISTING, key: str = LISTING_KEY) -> DataFrame:
     """Tag every feed line with ``reason`` and its parsed ``listing``.
 
     ``reason`` is null for a listing, ``not_listing`` when the prefix test
     fails (blank lines included) and ``malformed`` when the line is not one
-    JSON object or a field does not fit the schema (with ``strict_types``,
-    also a value of the wrong JSON type that the parser would coerce; see
-    ``type_mismatch``).  ``listing`` is set only on listings; the raw
-    ``value`` is kept only on rejects.
+    JSON object or a field of the schema holds a value of another type.
+    Fields that the schema does not have may hold anything.  ``listing`` is set
+    only on listings; the raw ``value`` is kept only on rejects.
     """
     is_key = select_listing_lines("value", key)
     # The parser stops at the end of the first object.  As the only element of
     # an array with something behind it, the line must end there too.
     framed = F.concat(F.lit('{"line":['), F.col("value"), F.lit('],"end":1}'))
-    frame = T.StructType([T.StructField("line", T.ArrayType(schema)), T.StructField("end", T.IntegerType())])
+    frame = T.StructType([T.StructField("line", T.ArrayType(variant_text(schema))), T.StructField("end", T.IntegerType())])
     parsed = feed.withColumn("_p", F.when(is_key, parse_json_permissive(framed, frame)))
     is_object = F.substring("value", 1, 1) == F.lit("{")
-    whole = (F.size("_p.line") == 1) & (F.col("_p.end") == 1) & F.col("_p.line")[0].isNotNull()
+    listing = F.col("_p.line")[0]
+    whole = (F.size("_p.line") == 1) & (F.col("_p.end") == 1) & listing.isNotNull()
     bad = ~is_object | ~F.coalesce(whole, F.lit(False)) | F.col(f"_p.{_CORRUPT}").isNotNull()
-    if strict_types:
-        bad = bad | type_mismatch("value", schema)
+    bad = bad | ~text_fits(listing, schema) | quoted_number(F.col("value"), listing, schema)
     # A projection of its own, so that the tests above run once a line.
     parsed = parsed.withColumn("reason", F.when(~is_key, F.lit(NOT_LISTING)).when(bad, F.lit(MALFORMED)))
     reason = F.col("reason")
     return parsed.select(
         *[c for c in feed.columns if c != "value"],
         "reason",
-        F.when(reason.isNull(), F.col("_p.line")[0]).alias("listing"),
+        F.when(reason.isNull(), plain_text(listing, schema)).alias("listing"),
         F.when(reason.isNotNull(), F.col("value")).alias("value"),
     )
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brokerscope.operators.curate import TARGET_CITY_ID, filter_city_brokers
+from brokerscope.operators.typed_json import any_not_finite, plain_text, text_fits, variant_text
 from brokerscope.schemas import LISTING, LISTING_COLUMNS
 
 CORRUPT = "_corrupt_record"
@@ -24,12 +25,16 @@ CORRUPT = "_corrupt_record"
 # Free-text fields that recovery blanks.
 TEXT_FIELDS = ("content", "title", "contact_address")
 
-# A printed key of one of TEXT_FIELDS (after "{" or ", ") and its value: a
-# single- or double-quoted string with backslash escapes, a Python constant
-# or a number.  Group 1 is the key part that is kept.
+# A printed string in either kind of quotes, with backslash escapes.
+_STRING = r"(?:'(?:[^'\\]++|\\.)*+'|\"(?:[^\"\\]++|\\.)*+\")"
+# One of TEXT_FIELDS where a key can stand: after "{" or ",".
+_TEXT_KEY = r"(?<=[{,]\s{0,9})'(?:" + "|".join(TEXT_FIELDS) + r")'\s*+:\s*+"
+# From the end of the last match over whole strings, never into one, to the next
+# such key (group 1, which is kept) and its value: a string, a Python constant or
+# a number.
 TEXT_VALUE_PATTERN = (
-    r"((?:^\{|,)\s*'(?:" + "|".join(TEXT_FIELDS) + r")'\s*:\s*)"
-    r"(?:'(?:[^'\\]++|\\.)*+'|\"(?:[^\"\\]++|\\.)*+\"|None|True|False|-?nan|-?inf|-?[0-9][0-9.eE+-]*+)"
+    rf"(\G(?:(?!{_TEXT_KEY})(?:[^'\"]++|{_STRING}))*+{_TEXT_KEY})"
+    rf"(?:{_STRING}|None|True|False|-?nan|-?inf|-?[0-9][0-9.eE+-]*+)"
 )
 
 # JSON-like parse of the blanked text: single quotes are the only leniency.
@@ -67,17 +72,26 @@ def recover_corrupt(corrupt: DataFrame, schema: T.StructType = LISTING) -> DataF
     even when its text did not have them; its other fields come from the text
     and are null when absent.
     """
-    full = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
-    blanked = blank_text_fields(CORRUPT)
+    # As the only element of an array with something behind it, the object must
+    # end where the text does.
+    framed = F.concat(F.lit('{"document":['), blank_text_fields(CORRUPT), F.lit('],"end":1}'))
+    frame = T.StructType(
+        [
+            T.StructField("document", T.ArrayType(variant_text(schema))),
+            T.StructField("end", T.IntegerType()),
+            T.StructField(CORRUPT, T.StringType()),
+        ]
+    )
     parsed = corrupt.select(
         "_id",
         F.col(CORRUPT).alias("_raw"),
-        F.from_json(blanked, full, RECOVERY_OPTIONS).alias("_p"),
-        F.substring(F.ltrim(blanked), 1, 1).alias("_first"),
+        F.from_json(framed, frame, RECOVERY_OPTIONS).alias("_p"),
     )
-    ok = (F.col("_first") == F.lit("{")) & F.col("_p").isNotNull() & F.col(f"_p.{CORRUPT}").isNull()
+    document = F.col("_p.document")[0]
+    whole = (F.size("_p.document") == 1) & (F.col("_p.end") == 1) & document.isNotNull() & F.col(f"_p.{CORRUPT}").isNull()
+    ok = whole & F.ltrim("_raw").startswith("{") & text_fits(document, schema) & ~any_not_finite(document, schema)
     cols = [
-        F.lit("").alias(f.name) if f.name in TEXT_FIELDS else F.col(f"_p.{f.name}").alias(f.name)
+        F.lit("").alias(f.name) if f.name in TEXT_FIELDS else plain_text(document[f.name], f.dataType).alias(f.name)
         for f in schema.fields
     ]
     return parsed.select("_id", *cols, F.coalesce(ok, F.lit(False)).alias("_recovered"), "_raw")

@@ -2,20 +2,20 @@
 
 Files are taken in order of arrival (their earliest ``received_at``, then
 their path) and grouped into batches by arrival window.  Each batch is
-written to its own folder of the listing and reject tables; only then are
-its files recorded in a manifest.  A reader sees only batches the manifest
-names, so a run stopped at any point leaves no partial batch visible, and a
-restart picks up every file not yet in the manifest.  Files already in the
-manifest are never ingested again, so a rerun after completion adds nothing.
+written to the listing and reject tables under its own name; only then are
+its files recorded in a manifest.  A reader sees a file's rows only from the
+batch that the manifest names for it, so a run stopped at any point, even while
+it writes the manifest, shows no row twice, and a restart picks up every file
+not yet recorded.  A rerun after completion adds nothing.
 
 Pending lines are staged once per run, partitioned by window, so each batch
-reads only its own window's files instead of rescanning the whole feed.
+reads only its own window's files.  The staging scan is limited to the time span
+in which pending files arrived, and the staged lines are deleted at the end.
 """
 
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,18 +24,29 @@ from brokerscope.operators.ingest import LINE_COLUMNS
 from brokerscope.operators.joins import bounded_broadcast
 from brokerscope.plans.ingestion import ingest
 from brokerscope.schemas import LISTING_COLUMNS, RAW_LISTING
-from brokerscope.sources.storage import TableStore, overwrite_all
+from brokerscope.sources.storage import TableStore, remove_scratch, scratch_path
 
 MANIFEST = "_manifest"
 LISTINGS = "listings"
 REJECTS = "rejects"
-STAGING = "_staging"
+MANIFEST_SCHEMA = "source_file string, batch string, finished_at timestamp"
 
 
 def _manifest(spark: SparkSession, store: TableStore) -> DataFrame | None:
+    """The recorded files; None when there are none yet, also after a stop during the first write."""
     if not store.exists(spark, MANIFEST):
         return None
-    return store.read(spark, MANIFEST)
+    manifest = store.read(spark, MANIFEST, MANIFEST_SCHEMA)
+    return None if manifest.isEmpty() else manifest
+
+
+def _finished(spark: SparkSession, store: TableStore, table: str) -> DataFrame | None:
+    """Rows of ``table`` from the batches that the manifest names for their files."""
+    manifest = _manifest(spark, store)
+    if manifest is None:
+        return None
+    done = bounded_broadcast(manifest.select("batch", "source_file"))
+    return store.read(spark, table, mergeSchema="true").join(done, ["batch", "source_file"], "left_semi")
 
 
 def array_column_order(columns: list[str]) -> list[str]:
@@ -62,16 +73,19 @@ def array_column_order(columns: list[str]) -> list[str]:
 
 def read_ingested(spark: SparkSession, store: TableStore) -> DataFrame | None:
     """The listing rows of every finished batch, with their file and line."""
-    manifest = _manifest(spark, store)
-    if manifest is None:
+    rows = _finished(spark, store, LISTINGS)
+    if rows is None:
         return None
-    batches = [r.batch for r in manifest.select("batch").distinct().collect()]
-    rows = spark.read.option("mergeSchema", "true").parquet(store.path(LISTINGS))
-    rows = rows.where(F.col("batch").isin(batches))
     arrays = array_column_order([c for c in rows.columns if c not in LISTING_COLUMNS])
     return rows.select("source_file", "line_no", *LISTING_COLUMNS, *arrays)
 
 
+def read_rejects(spark: SparkSession, store: TableStore) -> DataFrame | None:
+    """The rejected lines of every finished batch, each once, with reason and raw text."""
+    rows = _finished(spark, store, REJECTS)
+    return None if rows is None else rows.select(*LINE_COLUMNS, "reason", "value")
+
+
 def ingest_incrementally(
     spark: SparkSession,
     feed: DataFrame,
@@ -86,38 +100,47 @@ def ingest_incrementally(
     limit would; the next run resumes from the first unfinished file.
     Returns the listing rows of all finished batches.
     """
-    files = feed.groupBy("source_file").agg(F.min("received_at").alias("file_received_at"))
+    files = feed.groupBy("source_file").agg(F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"))
     manifest = _manifest(spark, store)
     if manifest is not None:
         files = files.join(manifest.select("source_file"), "source_file", "left_anti")
     # One row per pending file: small, and read twice below, so it is
     # checkpointed rather than recomputed from the whole feed.
-    files = files.withColumn("window", F.date_trunc(window, "file_received_at")).checkpoint(eager=True)
+    files = files.withColumn("window", F.date_trunc(window, "first_at")).checkpoint(eager=True)
     windows = [r.window for r in files.select("window").distinct().orderBy("window").collect()]
     if max_batches is not None:
         windows = windows[:max_batches]
     if windows:
         run = uuid.uuid4().hex[:12]
-        staging = store.path(f"{STAGING}/run={run}")
-        chosen = bounded_broadcast(files.where(F.col("window").isin(windows)).select("source_file", "window"))
-        pending = feed.join(chosen, "source_file")
+        staging = scratch_path(spark, "feed-lines")
+        chosen = files.where(F.col("window").isin(windows))
+        arrived = _arrived_between(feed, chosen)
+        pending = arrived.join(bounded_broadcast(chosen.select("source_file", "window")), "source_file")
         pending.write.partitionBy("window").parquet(staging)
         staged = spark.read.parquet(staging)
         for w in windows:
-            _ingest_batch(spark, staged.where(F.col("window") == F.lit(w)).drop("window"), store, w, run)
+            _ingest_batch(staged.where(F.col("window") == F.lit(w)).drop("window"), store, f"{w:%Y%m%dT%H%M%S}-{run}")
+        remove_scratch(spark, staging)
     return read_ingested(spark, store)
 
 
-def _ingest_batch(spark: SparkSession, lines: DataFrame, store: TableStore, window: datetime, run: str) -> None:
+def _arrived_between(feed: DataFrame, files: DataFrame) -> DataFrame:
+    """Feed lines from the days in which ``files`` arrived; Parquet skips the others' row groups.
+
+    A day more on either side covers clock changes.
+    """
+    day = F.expr("INTERVAL '1' DAY")
+    span = files.agg((F.min("first_at") - day).cast("string"), (F.max("last_at") + day).cast("string")).first()
+    at = F.col("received_at")
+    low, high = (F.lit(bound).cast(feed.schema["received_at"].dataType) for bound in span)
+    return feed.where(at.isNull() | at.between(low, high))
+
+
+def _ingest_batch(lines: DataFrame, store: TableStore, batch: str) -> None:
     """Write one batch's listings and rejects, then record its files."""
-    batch = f"{window:%Y%m%dT%H%M%S}-{run}"
     result = ingest(lines.select(*LINE_COLUMNS, "value"))
-    overwrite_all(
-        [
-            (result.rejects, store.path(f"{REJECTS}/batch={batch}")),
-            (result.listings, store.path(f"{LISTINGS}/batch={batch}")),
-        ]
-    )
+    store.write_batch(result.rejects, REJECTS, batch)
+    store.write_batch(result.listings, LISTINGS, batch)
     finished = (
         lines.select("source_file")
         .distinct()

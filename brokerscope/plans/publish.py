@@ -14,7 +14,7 @@ from brokerscope.operators.reports import (
     report_spec,
     sort_report,
 )
-from brokerscope.sources.storage import TableStore, overwrite_all
+from brokerscope.sources.storage import TableStore
 
 CUBE_TABLE = "broker_report_cube"
 
@@ -37,9 +37,5 @@ def publish_report_cube(
     """
     store.overwrite(broker_report_cube(query_table), cube_table)
     cube = store.read(spark, cube_table)
-    overwrite_all(
-        ((report_from_cube(cube, spec.name, sort=False), store.path(spec.table)) for spec in REPORTS),
-        store.fmt,
-        store.options,
-    )
+    store.overwrite_all((report_from_cube(cube, spec.name, sort=False), spec.table) for spec in REPORTS)
     return cube.select(*CUBE_COLUMNS).orderBy(F.col("report"), *[F.col(c).asc_nulls_first() for c in CUBE_COLUMNS[1:-1]])

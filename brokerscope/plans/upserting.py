@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brokerscope.operators.upsert import latest_by_key
 from brokerscope.schemas import LISTING_COLUMNS
@@ -10,6 +11,22 @@ from brokerscope.sources.storage import TableStore
 
 UPSERT_TABLE = "listings_by_id"
 UPSERT_COLUMNS = ["_id", *LISTING_COLUMNS]
+VERSIONS_SCHEMA = "version long, name string"
+
+
+def _current(spark: SparkSession, store: TableStore, table: str) -> tuple[int, str | None]:
+    """Number and stored name of the last finished version; (0, None) before the first."""
+    versions = f"{table}_versions"
+    if not store.exists(spark, versions):
+        return 0, None
+    last = store.read(spark, versions, VERSIONS_SCHEMA).orderBy(F.desc("version")).first()
+    return (last["version"], last["name"]) if last else (0, None)
+
+
+def read_merged(spark: SparkSession, store: TableStore, table: str = UPSERT_TABLE) -> DataFrame | None:
+    """The keyed table as the last finished merge left it; None before the first."""
+    _, name = _current(spark, store, table)
+    return store.read(spark, name) if name else None
 
 
 def upsert_listings(
@@ -22,16 +39,20 @@ def upsert_listings(
     """Merge ``batches`` into the keyed table: update known ids, insert new ones.
 
     The stored rows compete with the new candidates under the same rule, so
-    merging the same input again keeps every row as it is.  The merged
-    result is checkpointed before the table is replaced, which lets the job
-    overwrite the very table it read.
+    merging the same input again keeps every row as it is.  Versions take
+    turns between two tables, and one row in ``<table>_versions`` makes a new
+    version current once it is written in full: a merge that stops half-way
+    leaves the last version readable.
     """
     candidates = None
     for df in batches:
         part = df.select(*UPSERT_COLUMNS)
         candidates = part if candidates is None else candidates.unionByName(part)
-    if store.exists(spark, table):
-        candidates = candidates.unionByName(store.read(spark, table).select(*UPSERT_COLUMNS))
-    merged = latest_by_key(candidates, key=key).checkpoint(eager=True)
-    store.overwrite(merged, table)
-    return store.read(spark, table)
+    version, name = _current(spark, store, table)
+    if name:
+        candidates = candidates.unionByName(store.read(spark, name).select(*UPSERT_COLUMNS))
+    target = f"{table}_{'ab'[version % 2]}"
+    store.overwrite(latest_by_key(candidates, key=key), target)
+    row = spark.range(0, 1, 1, 1).select(F.lit(version + 1).cast("long").alias("version"), F.lit(target).alias("name"))
+    store.append(row, f"{table}_versions")
+    return store.read(spark, target)

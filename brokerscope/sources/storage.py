@@ -10,12 +10,17 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Error conditions by which Spark says that a table is not there.
+NOT_FOUND = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND")
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
@@ -74,16 +79,19 @@ class TableStore:
     def _options(self, name: str) -> dict[str, str]:
         return {**self.options, self.name_option: name} if self.name_option else self.options
 
-    def read(self, spark: SparkSession, name: str, schema: T.StructType | None = None) -> DataFrame:
-        return scan_collection(spark, self.path(name), self.fmt, self._options(name), schema)
+    def read(self, spark: SparkSession, name: str, schema: T.StructType | str | None = None, **options: str) -> DataFrame:
+        return scan_collection(spark, self.path(name), self.fmt, {**self._options(name), **options}, schema)
 
     def exists(self, spark: SparkSession, name: str) -> bool:
+        """Whether the table is there; any other trouble, such as a refused login, is raised."""
         if self.name_option:
             try:
                 self.read(spark, name).schema
                 return True
-            except Exception:
-                return False
+            except AnalysisException as error:
+                if error.getCondition() in NOT_FOUND:
+                    return False
+                raise
         return path_exists(spark, self.path(name))
 
     def overwrite(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
@@ -94,6 +102,17 @@ class TableStore:
         sink_append(df, self.path(name), self.fmt, self._options(name), partition_by)
         return self.path(name) or name
 
+    def overwrite_all(self, tables: Iterable[tuple[DataFrame, str]]) -> list[str]:
+        """Overwrite several small tables, given as (rows, name), side by side."""
+        return _side_by_side(lambda table: self.overwrite(*table), tables)
+
+    def write_batch(self, df: DataFrame, name: str, batch: str) -> None:
+        """Add rows to a table under the column ``batch``: a folder of their own in a file store."""
+        if self.name_option:
+            self.append(df.withColumn("batch", F.lit(batch)), name)
+        else:
+            self.overwrite(df, f"{name}/batch={batch}")
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through Hadoop's FileSystem of the path."""
@@ -103,12 +122,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made with ``scratch_path`` and no longer needs."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def scan_collection(
     spark: SparkSession,
     path: str | None = None,
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
-    schema: T.StructType | None = None,
+    schema: T.StructType | str | None = None,
 ) -> DataFrame:
     """Load a stored collection; the schema is inferred unless one is given."""
     reader = spark.read.format(fmt).options(**dict(options or {}))
@@ -229,29 +254,27 @@ def sink_overwrite(
         w.save(path)
 
 
-def overwrite_all(
-    items: Iterable[tuple[DataFrame, str]],
-    fmt: str = "parquet",
-    options: Mapping[str, str] | None = None,
-    max_parallel: int = 8,
-) -> list[str]:
-    """Overwrite several small tables at once, one Spark job per table.
+def _side_by_side(write: Callable[[tuple[DataFrame, str]], str], items: Iterable[tuple[DataFrame, str]], most: int = 8) -> list[str]:
+    """Run one write per item from up to ``most`` threads.
 
     Spark runs jobs submitted from different threads side by side, so many
     small writes (each a task or two) share the cluster instead of queueing
     one after another.
     """
-    items = list(items)
+    with ThreadPoolExecutor(max_workers=most) as pool:
+        return list(pool.map(write, items))
+
+
+def overwrite_all(
+    items: Iterable[tuple[DataFrame, str]], fmt: str = "parquet", options: Mapping[str, str] | None = None
+) -> list[str]:
+    """Overwrite several small tables, given as (rows, path), side by side."""
 
     def write(item: tuple[DataFrame, str]) -> str:
-        df, path = item
-        sink_overwrite(df, path, fmt, options)
-        return path
+        sink_overwrite(*item, fmt, options)
+        return item[1]
 
-    if len(items) <= 1:
-        return [write(i) for i in items]
-    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(items)))) as pool:
-        return list(pool.map(write, items))
+    return _side_by_side(write, items)
 
 
 def sql_view(df: DataFrame, name: str) -> DataFrame:

@@ -327,3 +327,17 @@ def test_text_after_the_object_is_malformed(spark):
 def test_wide_arrays_have_no_ceiling(spark):
     df = spark.createDataFrame([(list(range(10_001)),)], "a array<int>")
     assert len(flatten_columns(df).columns) == 10_001
+
+
+def test_types_are_checked_by_path(spark):
+    """Lines made up for the test: only fields of the listing schema must hold their type."""
+    lines = {
+        '{"city":{"id":1},"agent":{"ten":5,"title":7}}': None,
+        '{"city":{"id":1,"ten":5}}': "malformed",
+        '{"city":{"id":1},"title":{"a":1}}': "malformed",
+        '{"city":{"id":1},"title":null,"price":NaN}': None,
+        '{"city":{"id":1},"price":"NaN"}': "malformed",
+        '{"city":{"id":1},"tags":["a",5]}': "malformed",
+    }
+    rows = classify_lines(_feed(spark, list(lines))).orderBy("line_no").collect()
+    assert [r.reason for r in rows] == list(lines.values())

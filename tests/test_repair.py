@@ -35,6 +35,11 @@ CASES = [
     ("{'city_id': 1,", False),
     ("{'city_id': 1, 'zone': 'x', 'title': True}", True),
     ("{'city_id': nan}", False),
+    ("{'city_id': 1, 'zone': 12}", False),
+    ("{'city_id': 1, 'zone': {'a': 1}}", False),
+    ("{'city_id': 1} extra", False),
+    ("{'city_id': 1}, {'city_id': 1}", False),
+    ("{'city_id': 1, 'title': 'a', 'zone': \"x, 'title': 'y'\"}", True),
 ]
 
 
@@ -47,6 +52,7 @@ def test_recovery_outcomes(spark):
             assert (r.title, r.content, r.contact_address) == ("", "", "")
             assert r.city_id == 1
     assert out[3].zone == "z"
+    assert out[-1].zone == "x, 'title': 'y'"
 
 
 def test_store_law_and_scope(spark, data_root):
@@ -85,18 +91,46 @@ def test_stages_equal_cube_on_ingested_rows(spark, sf_small):
         run_stages(spark, feed_path, store, stages=["bogus"])
 
 
+def _tokens(text):
+    """Quoted strings and the single characters between them, read one character at a time."""
+    at = 0
+    while at < len(text):
+        end = at + 1
+        if text[at] in "'\"":
+            while end < len(text) and text[end] != text[at]:
+                end += 2 if text[end] == "\\" else 1
+            end += 1
+        yield text[at:end]
+        at = end
+
+
+def _blank(text):
+    """The printed document with the values of its three text fields emptied."""
+    out, state = [], "key"
+    for token in _tokens(text):
+        if token in ("{", ","):
+            state = "key"
+        elif state == "key" and token in ("'content'", "'title'", "'contact_address'"):
+            state = "colon"
+        elif state == "colon" and token == ":":
+            out.append(": ''")
+            state = "value"
+            continue
+        elif state == "key" and token.strip():
+            state = "other"
+        if state != "value" or token == "}":
+            out.append(token)
+    return "".join(out)
+
+
 def _brute_recover(text, types):
     """Recover one printed document with Python: blank the text fields, reject
     constants and escapes JSON lacks, then read it as a literal."""
     import ast
     import re
 
-    pattern = re.compile(
-        r"((?:^\{|,)\s*'(?:content|title|contact_address)'\s*:\s*)"
-        r"(?:'(?:[^'\\]++|\\.)*+'|\"(?:[^\"\\]++|\\.)*+\"|None|True|False|-?nan|-?inf|-?[0-9][0-9.eE+-]*+)"
-    )
     strings = re.compile(r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"")
-    blanked = pattern.sub(lambda m: m.group(1) + "''", text)
+    blanked = _blank(text)
     if re.search(r"\b(None|True|False|nan|inf)\b", strings.sub("S", blanked)):
         return None
     if any(re.search(r"\\[^\"\\/bfnrtu']", s) for s in strings.findall(blanked)):

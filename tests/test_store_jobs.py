@@ -2,14 +2,20 @@
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from brokerscope.operators.components import phone_components
+from brokerscope.operators.curate import curate, curated_query
+from brokerscope.operators.reports import REPORTS
 from brokerscope.operators.upsert import latest_by_key
 from brokerscope.plans import audit_sql
 from brokerscope.plans import queries as q
-from brokerscope.plans.incremental import LISTINGS, ingest_incrementally
+from brokerscope.plans.incremental import LISTINGS, MANIFEST, ingest_incrementally, read_rejects
 from brokerscope.plans.ingestion import ingest, read_feed
+from brokerscope.plans.publish import publish_report_cube
 from brokerscope.plans.tables import read_table, table_path
-from brokerscope.plans.upserting import upsert_listings
+from brokerscope.plans.upserting import read_merged, upsert_listings
 from brokerscope.sources.storage import TableStore, scratch_path
 from tests.helpers import bag, union_find_components
 
@@ -84,6 +90,68 @@ def test_incremental_resume_equals_one_go(spark, sf_mid):
     assert len(keys) == len(set(keys))
 
 
+@pytest.mark.parametrize("stop", ["before", "empty manifest", "half a manifest", "after"])
+def test_stopped_ingest_counts_every_line_once(spark, sf_small, monkeypatch, stop):
+    feed = read_feed(spark, table_path(sf_small, "listing_feed"))
+    whole, store = (TableStore(scratch_path(spark, f"stop-{n}")) for n in ("whole", "part"))
+    want = bag(ingest_incrementally(spark, feed, whole, window="year").collect())
+    append = TableStore.append
+
+    def stopping_append(self, df, name, partition_by=None):
+        if stop == "empty manifest":
+            append(self, df, f"{name}/_temporary")
+        if stop == "half a manifest":
+            append(self, df.orderBy("source_file").limit(1), name)
+        if stop == "after":
+            append(self, df, name)
+        raise InterruptedError
+
+    monkeypatch.setattr(TableStore, "append", stopping_append)
+    with pytest.raises(InterruptedError):
+        ingest_incrementally(spark, feed, store, window="year")
+    monkeypatch.undo()
+    assert store.exists(spark, MANIFEST) == (stop != "before")
+    assert bag(ingest_incrementally(spark, feed, store, window="year").collect()) == want
+    assert bag(read_rejects(spark, store).collect()) == bag(read_rejects(spark, whole).collect())
+
+
+class NamedTables(TableStore):
+    """A source whose tables are named by an option; Parquet folders stand in for it."""
+
+    def __init__(self, folder):
+        super().__init__("", name_option="table")
+        self.folder = folder
+
+    def _options(self, name):
+        return {"path": f"{self.folder}/{name}"}
+
+
+def test_reports_and_ingest_in_a_source_without_paths(spark, sf_small):
+    store = NamedTables(scratch_path(spark, "named"))
+    cube = publish_report_cube(spark, curated_query(curate(read_table(spark, sf_small, "flat_listings"))), store)
+    for spec in REPORTS:
+        assert store.read(spark, spec.table).count() == cube.where(F.col("report") == spec.name).count()
+    feed = read_feed(spark, table_path(sf_small, "listing_feed"))
+    assert ingest_incrementally(spark, feed, store, window="year").count() == ingest(feed).listings.count()
+
+
+def test_stopped_merge_leaves_the_last_version(spark, sf_small, monkeypatch):
+    store = TableStore(scratch_path(spark, "merge-stop"))
+    stored = read_table(spark, sf_small, "flat_listings").where("_corrupt_record is null")
+    first = bag(upsert_listings(spark, store, [stored.where("day < 15")]).collect())
+
+    def stopped(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(TableStore, "append", stopped)
+    with pytest.raises(InterruptedError):
+        upsert_listings(spark, store, [stored])
+    monkeypatch.undo()
+    assert bag(read_merged(spark, store).collect()) == first
+    again = bag(upsert_listings(spark, store, [stored]).collect())
+    assert bag(read_merged(spark, store).collect()) == again and len(again) > len(first)
+
+
 def test_components_small_graph(spark):
     # Phones and contact accounts made up for the test.
     pairs = [
