@@ -10,21 +10,10 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-CACHED_WORDS = 500_000
-ODD = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD)
+from brokerscope.llm.rolling_hash import SEGMENT, RollingHash
 
-
-class WordHashes(dict):
-    """64-bit hash by word; starts afresh when full."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = code = xxhash.xxh3_64_intdigest(word)
-        return code
-
-
-_hashes = WordHashes()
+BLANK = 32
+PLAIN = bytes(BLANK if 9 <= c <= 13 else c for c in bytes(range(256)).lower())
 
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:
@@ -33,13 +22,22 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     A text with fewer words has its whole sequence as one shingle, a text
     without words has none.
     """
-    words = (text or "").encode().lower().split()
-    if len(words) < width:
-        return np.array([xxhash.xxh3_64_intdigest(b" ".join(words), seed=len(words))] if words else [], np.uint64).view(np.int64)
-    codes = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
-    last = len(words) - width + 1
-    mixed = np.zeros(last, np.uint64)
-    for i in range(width):
-        mixed = (mixed ^ codes[i : i + last]) * np.uint64(ODD[i % len(ODD)])
-        mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed.view(np.int64))
+    data = np.frombuffer(((text or "") + " ").encode().translate(PLAIN), np.uint8)
+    letter = data != BLANK
+    data = data[letter | np.concatenate(([False], letter[:-1]))]  # one blank after each word
+    bounds = np.concatenate(([0], np.flatnonzero(data == BLANK) + 1))
+    if len(bounds) == 1:
+        return np.array([], np.int64)
+    total = max(1, len(bounds) - width)
+    start, stop = bounds[:total], bounds[-total:]
+    codes, at = np.empty(total, np.uint64), 0
+    while at < total:
+        base, end = start[at], np.searchsorted(stop, start[at] + SEGMENT, side="right")
+        if end > at:
+            codes[at:end] = RollingHash(data[base : stop[end - 1]])(start[at:end] - base, stop[at:end] - base)
+        else:  # a single shingle longer than a segment
+            end = at + 1
+            codes[at] = xxhash.xxh3_64_intdigest(data[base : stop[at]].tobytes())
+        at = end
+    codes = np.sort(codes.view(np.int64))
+    return codes[np.concatenate(([True], codes[1:] != codes[:-1]))]
