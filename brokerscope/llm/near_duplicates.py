@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brokerscope.llm.set_links import comparison_blocks, component_labels
+from brokerscope.llm.set_links import component_labels, shared_lists
 from brokerscope.llm.shingles import shingle_set
 
 SKETCH = 26  # smallest hashes kept: a pair at 0.8 has no list in common about once in 10,000
@@ -70,9 +70,9 @@ def near_duplicate_groups(
     firsts = known.join(classes.select(F.col("rep").alias("id"), "same"), ["id", "same"], "left_semi").dropDuplicates(["id"])
     triples = "transform(sequence(0, greatest(0, size(sketch) - 3)), i -> xxhash64(slice(sketch, i + 1, 3)))"
     entries = firsts.select(F.explode(F.array_distinct(F.expr(triples))).alias("key"), "id")
-    blocks = comparison_blocks(entries).checkpoint()
-    sets = _full_sets(rows, blocks.select("id").distinct(), width).checkpoint()
-    labels = component_labels(blocks, sets, percent)
+    lists = shared_lists(entries)
+    sets = _full_sets(rows, lists.select("id").distinct(), width).checkpoint()
+    labels = component_labels(lists, sets, percent)
     component = F.coalesce("label", "rep", "id")
     return (
         known.select("id", "size", "same")

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brokerscope.llm.set_links import comparison_blocks, component_labels
+from brokerscope.llm.set_links import component_labels, shared_lists
 from brokerscope.llm.shingles import shingle_set
 
 
@@ -85,8 +85,8 @@ def repeated_paragraphs(
 
     signed = rows.mapInPandas(sign, "doc_id long, paragraph int, id long, bands array<long>").checkpoint()
     entries = signed.dropDuplicates(["id"]).select(F.explode("bands").alias("key"), "id").distinct()
-    blocks = comparison_blocks(entries).checkpoint()
-    wanted = signed.join(blocks.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.min(F.struct("doc_id", "paragraph")).alias("at"))
+    lists = shared_lists(entries)
+    wanted = signed.join(lists.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.min(F.struct("doc_id", "paragraph")).alias("at"))
     wanted = wanted.groupBy("at.doc_id").agg(F.collect_set("at.paragraph").alias("numbers"))
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -102,7 +102,7 @@ def repeated_paragraphs(
                 yield pd.DataFrame({"id": [_identity(s) for s in sets], "entries": sets})
 
     sets = rows.join(wanted, "doc_id").mapInPandas(fetch, "id long, entries array<long>").dropDuplicates(["id"]).checkpoint()
-    labels = component_labels(blocks, sets, percent)
+    labels = component_labels(lists, sets, percent)
     clustered = signed.select("doc_id", "paragraph", "id").join(labels, "id", "left").withColumn("cluster", F.coalesce("label", "id"))
     sizes = clustered.groupBy("cluster").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "paragraph")).alias("first"))
     return clustered.join(sizes.where("copies > 1"), "cluster").select(

@@ -2,8 +2,8 @@
 
 Lists are compared inside tasks and only the links worth having leave them, so
 a list of many near copies never turns into all of its pairs.  Small lists with
-the same members are merged first; large ones are cut into blocks of bounded
-size, and every pair of blocks meets in a task of its own.
+the same members are merged first; large ones are cut into parts of bounded
+size, and parts that may hold new links meet in a task of their own.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brokerscope.operators.components import connected_labels
@@ -25,33 +25,71 @@ COLUMNS = 4096
 SKETCH = 64
 
 
-def comparison_blocks(entries: DataFrame) -> DataFrame:
-    """(block, list, side, other, id) from inverted lists given as distinct (key, id).
+def shared_lists(entries: DataFrame) -> DataFrame:
+    """(list, id, total) from inverted lists given as distinct (key, id).
 
-    Within a block, members of a ``list`` whose ``side`` equals ``other`` meet
-    each other; else the two sides meet.  Lists of one member are left out.
+    ``total`` is the length of the list.  Lists of one member are left out,
+    and of small lists with the same members one stays.
     """
     sizes = entries.groupBy("key").count().where(F.col("count") > 1)
     entries = entries.join(sizes, "key")
     small = entries.where(F.col("count") <= SMALL_LIST).groupBy("key").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-    small = small.select("ids").distinct().withColumn("list", F.xxhash64("ids"))
-    small = small.checkpoint()
-    tasks = math.ceil((small.agg(F.sum(F.size("ids"))).first()[0] or 0) / TASK_MEMBERS) or 1
-    small = small.select(
-        F.pmod("list", F.lit(tasks)).alias("block"), "list", F.lit(0).alias("side"), F.lit(0).alias("other"), F.explode("ids").alias("id")
+    small = small.select("ids").distinct().select(F.xxhash64("ids").alias("list"), F.explode("ids").alias("id"), F.size("ids").cast("long").alias("total"))
+    large = entries.where(F.col("count") > SMALL_LIST).select(F.col("key").alias("list"), "id", F.col("count").alias("total"))
+    return small.unionByName(large).checkpoint()
+
+
+def _small_block(lists: DataFrame) -> Column:
+    """Number of the block that a small list goes to together with others."""
+    members = lists.where(F.col("total") <= SMALL_LIST).count()
+    return F.pmod("list", F.lit(math.ceil(members / TASK_MEMBERS) or 1))
+
+
+def _parts(members: Column) -> Column:
+    return F.ceil(members / BLOCK_MEMBERS).cast("int")
+
+
+def _part(parts: Column) -> Column:
+    """A member's part of its list; other lists deal the same members out differently."""
+    return F.pmod(F.xxhash64("list", "id"), parts).cast("int")
+
+
+def comparison_blocks(entries: DataFrame) -> DataFrame:
+    """(block, list, id): any two members of an inverted list, given as distinct (key, id), meet in some block."""
+    lists = shared_lists(entries)
+    small = lists.where(F.col("total") <= SMALL_LIST).select(_small_block(lists).alias("block"), "list", "id")
+    parts = _parts(F.col("total"))
+    large = lists.where(F.col("total") > SMALL_LIST).select(
+        "list", "id", _part(parts).alias("side"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other")
+    )
+    return small.unionByName(large.select(_pair_block().alias("block"), "list", "id"))
+
+
+def _pair_block() -> Column:
+    return F.xxhash64("list", F.least("side", "other"), F.greatest("side", "other"))
+
+
+def _open_blocks(members: DataFrame, small_block: Column) -> DataFrame:
+    """(block, list, id, label) in which all members of a list with different labels meet.
+
+    The members of a long list's most frequent label need not meet each other,
+    so each of them goes only where the list's other members are.
+    """
+    labels = members.groupBy("list", "label").count().groupBy("list").agg(
+        F.max(F.struct("count", "label")).alias("most"), F.count(F.lit(1)).alias("labels")
     )
-    parts = F.ceil(F.col("count") / BLOCK_MEMBERS).cast("int")
-    large = entries.where(F.col("count") > SMALL_LIST).select(
-        "key", "id", F.pmod(F.xxhash64("id"), parts).cast("int").alias("side"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other")
+    members = members.join(labels.where("labels > 1"), "list")
+    short = members.where(F.col("total") <= BLOCK_MEMBERS)
+    short = short.select(
+        F.when(F.col("total") <= SMALL_LIST, small_block).otherwise(F.xxhash64("list")).alias("block"), "list", "id", "label"
     )
-    large = large.select(
-        F.xxhash64("key", F.least("side", "other"), F.greatest("side", "other")).alias("block"),
-        F.col("key").alias("list"),
-        "side",
-        "other",
-        "id",
+    most, rest = _parts(F.col("most.count")), _parts(F.col("total") - F.col("most.count"))
+    frequent = F.col("label") == F.col("most.label")
+    met = F.when(frequent, F.sequence(most, most + rest - 1)).otherwise(F.sequence(F.lit(0), most - 1 + F.when(rest > 1, rest).otherwise(0)))
+    long = members.where(F.col("total") > BLOCK_MEMBERS).select(
+        "list", "id", "label", F.when(frequent, _part(most)).otherwise(most + _part(rest)).alias("side"), F.explode(met).alias("other")
     )
-    return small.unionByName(large)
+    return short.unionByName(long.select(_pair_block().alias("block"), "list", "id", "label"))
 
 
 def _common(sets: list[np.ndarray]) -> np.ndarray:
@@ -125,19 +163,21 @@ def _link_finder(percent: int, most: int) -> Callable[[pd.DataFrame], pd.DataFra
     return find
 
 
-def component_labels(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def component_labels(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(id, label) of all linked members; ``label`` is the smallest id of the component.
 
-    ``sets`` has ``id`` and ``entries``, the whole set of each member, and two
-    members are linked when their Jaccard similarity is at least ``percent``
-    hundredths.  A quarter of the lists goes first and joins most groups; after
-    that only lists that still hold several components are gone through.  Each
+    ``lists`` comes from ``shared_lists``; ``sets`` has ``id`` and ``entries``,
+    the whole set of each member.  Two members are linked when their Jaccard
+    similarity is at least ``percent`` hundredths.  First each part of a quarter
+    of the lists is compared by itself, which joins most groups; after that only
+    lists that still hold several components are gone through, in full.  Each
     member links to its best few partners; while some had more of them in other
     components, another pass makes a wider choice.
     """
     links, most, all_lists = None, 3, False
-    members = blocks.select("block", "list", "id").distinct().withColumn("label", F.col("id"))
-    asked = members.where("pmod(list, 4) = 0")
+    small_block = _small_block(lists)
+    block = F.when(F.col("total") <= SMALL_LIST, small_block).otherwise(F.xxhash64("list", _part(_parts(F.col("total")))))
+    asked = lists.where("pmod(list, 4) = 0").select(block.alias("block"), "list", "id", F.col("id").alias("label"))
     while True:
         found = asked.join(sets, "id").groupBy("block").applyInPandas(_link_finder(percent, most), "a long, b long")
         found = found.distinct().checkpoint()
@@ -148,7 +188,5 @@ def component_labels(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFr
             if found.where("b IS NULL").isEmpty():
                 return labels
             most *= 8
-        members = members.drop("label").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
-        mixed = members.groupBy("block", "list").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-        members = members.join(mixed.where("low < high").select("block", "list"), ["block", "list"], "left_semi").checkpoint()
-        asked, all_lists = members, True
+        members = lists.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+        asked, all_lists = _open_blocks(members, small_block).checkpoint(), True
