@@ -130,10 +130,10 @@ def _promising(sets: list[np.ndarray], percent: int) -> np.ndarray:
 def best_links(rows: pd.DataFrame, percent: int, most: int) -> pd.DataFrame:
     """Links (a, b) of one block: for each member its ``most`` most similar partners in other groups.
 
-    A row without ``b`` says that some member had more partners than that.
+    A row without ``b`` names, as ``a``, a list in which some member had more partners than that.
     """
-    found, more = [], False
-    for _, part in rows.groupby("list", sort=False):
+    found, more = [], []
+    for name, part in rows.groupby("list", sort=False):
         part = part.drop_duplicates("id")
         if part["label"].nunique() < 2:
             continue
@@ -145,14 +145,15 @@ def best_links(rows: pd.DataFrame, percent: int, most: int) -> pd.DataFrame:
         sizes, common = part["entries"].map(len).to_numpy(), _common(list(part["entries"]))
         union = sizes[:, None] + sizes[None, :] - common
         good = (100 * common.astype(np.int64) >= percent * union.astype(np.int64)) & (labels[:, None] != labels[None, :])
-        more |= bool((good.sum(axis=1) > most).any())
+        if (good.sum(axis=1) > most).any():
+            more.append(name)
         near = np.where(good, common / union, -1)
         best = np.argsort(-near, axis=1, kind="stable")[:, :most]
         a, b = np.repeat(np.arange(len(ids)), best.shape[1]), best.reshape(-1)
         a, b = a[good[a, b]], b[good[a, b]]
         found.append(pd.DataFrame({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b])}))
     if more:
-        found.append(pd.DataFrame({"a": [0], "b": [None]}))
+        found.append(pd.DataFrame({"a": more, "b": None}))
     return pd.concat(found).drop_duplicates().astype({"b": "Int64"}) if found else pd.DataFrame({"a": [], "b": []})
 
 
@@ -172,7 +173,7 @@ def component_labels(lists: DataFrame, sets: DataFrame, percent: int) -> DataFra
     of the lists is compared by itself, which joins most groups; after that only
     lists that still hold several components are gone through, in full.  Each
     member links to its best few partners; while some had more of them in other
-    components, another pass makes a wider choice.
+    components, another pass over those lists makes a wider choice.
     """
     links, most, all_lists = None, 3, False
     small_block = _small_block(lists)
@@ -185,8 +186,10 @@ def component_labels(lists: DataFrame, sets: DataFrame, percent: int) -> DataFra
         links = new if links is None else links.unionByName(new)
         labels = connected_labels(links).withColumnRenamed("node", "id").checkpoint()
         if all_lists:
-            if found.where("b IS NULL").isEmpty():
+            more = found.where("b IS NULL").select(F.col("a").alias("list"))
+            if more.isEmpty():
                 return labels
+            lists = lists.join(more, "list", "left_semi")
             most *= 8
         members = lists.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
         asked, all_lists = _open_blocks(members, small_block).checkpoint(), True
