@@ -1,103 +1,254 @@
-"""Licence notices found by conditional compression.
+"""Licence notices found word by word and weighed by conditional compression.
 
-A line that speaks of licensing is compressed on its own and once more with
-each licence template as a raw zstandard dictionary.  The better a template
-explains the line, the more bytes it saves, so the savings rank the licences.
-The best few are then compared word by word, and the closest one is reported
-only when its wording really stands in the line.
+A text is read as one run of words, whatever its line breaks, comment signs and
+punctuation, so a notice may be wrapped over many lines.  A notice with at most
+``n`` wording differences holds at least one of ``n + 1`` pieces of its template
+unchanged.  Those pieces are looked up in the text, and the template is aligned
+with the words around each find, so no notice within the limit is passed over.
 
-Lines are picked by a column expression; only those reach Python, in Arrow
-batches, and equal lines are judged once per worker.
+Where several templates fit the same words, the one that explains most of them
+wins, then the one that saves most bytes as a raw zstandard dictionary.
 """
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from difflib import SequenceMatcher
 from functools import lru_cache
+from typing import NamedTuple
 
 import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-CANDIDATE = r"(?i)licen[cs]e|copyright|permission is hereby|redistribution and use|free software|public domain"
+WORD = re.compile(r"non[\s-]commercial|share[\s-]alike|no[\s-]deriv[a-z]+|[^\W\d_]+|\d+")
+SAME = {"licence": "license", "licenced": "licensed", "licences": "licenses", "v": "version", "noderivs": "noderivatives"}
+# A notice with one of these too many or too few is another licence's.
+MARKS = frozenset(
+    "affero apache attribution bsd cc gnu gpl lesser lgpl mit mozilla nc nd noncommercial noderivatives sa sharealike".split()
+)
+
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted "
+    "provided that the following conditions are met"
+)
+_BSD_CLAUSES = (
+    f"{_BSD}: Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
 
 # Usual wording of licence notices, by SPDX identifier.
 NOTICES = {
     "MIT": (
         "Released under the MIT License.",
+        "Licensed under the MIT License.",
+        "MIT License",
+        "MIT licensed",
+        "License: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files (the \"Software\"), to deal in the Software without restriction",
     ),
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",),
-    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.",),
-    "LGPL-3.0": ("This work is licensed under the GNU Lesser General Public License, version 3.",),
-    "AGPL-3.0": ("This work is licensed under the GNU Affero General Public License, version 3.",),
+    "Apache-2.0": (
+        "Licensed under the Apache License, Version 2.0.",
+        "Apache License, Version 2.0",
+        "Apache License 2.0",
+        "Apache 2.0 License",
+        "Apache version 2.0 License",
+        "License: Apache 2.0",
+        "under Apache 2.0",
+    ),
+    "BSD-2-Clause": (
+        "Released under the BSD 2-Clause License.",
+        "BSD 2-Clause",
+        "2-Clause BSD",
+        "Simplified BSD License",
+        f"{_BSD_CLAUSES} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\"",
+    ),
     "BSD-3-Clause": (
         "Released under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted "
-        "provided that the following conditions are met",
+        "BSD 3-Clause",
+        "3-Clause BSD",
+        "New BSD License",
+        "Modified BSD License",
+        _BSD,
+        f"{_BSD_CLAUSES} Neither the name of the copyright holder nor the names of its contributors may be used to "
+        "endorse or promote products derived from this software without specific prior written permission.",
     ),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
-    "CC0-1.0": ("Released into the public domain under CC0 1.0.",),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Mozilla Public License, version 2.0",
+        "Mozilla Public License 2.0",
+        "MPL 2.0",
+    ),
+    "CC0-1.0": (
+        "Released into the public domain under CC0 1.0.",
+        "CC0 1.0",
+        "creativecommons.org/publicdomain/zero/1.0",
+    ),
+}
+GNU = (
+    ("GPL", "General", ("1", "2", "3")),
+    ("LGPL", "Library General", ("2",)),
+    ("LGPL", "Lesser General", ("2.1", "3")),
+    ("AGPL", "Affero General", ("3",)),
+)
+COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
 
 def default_templates() -> dict[str, tuple[str, ...]]:
-    """The notices above and one for every Creative Commons variant and version."""
-    kinds = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
-    commons = {f"CC-{k}-{v}": (f"Licensed under CC {k} {v}.",) for k in kinds for v in ("3.0", "4.0")}
-    return {**NOTICES, **commons}
+    """The notices above, and those of every GNU and Creative Commons variant and version."""
+    found = dict(NOTICES)
+    for short, kind, versions in GNU:
+        name = f"GNU {kind} Public License"
+        for v in versions:
+            found[f"{short}-{v if '.' in v else v + '.0'}"] = (
+                f"This work is licensed under the {name}, version {v}.",
+                f"This program is free software: you can redistribute it and/or modify it under the terms of the {name} as "
+                f"published by the Free Software Foundation, either version {v} of the License, or (at your option) any later version.",
+                f"under the terms of the {name} version {v} as published by the Free Software Foundation",
+                f"{name}, version {v}",
+                f"{name} {v}",
+                f"version {v} of the {name}",
+                f"{short} version {v}",
+                f"{short}v{v}",
+                f"{short} {v}",
+            )
+    for short, name in COMMONS.items():
+        for v in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            found[f"CC-{short}-{v}"] = (
+                f"Licensed under CC {short} {v}.",
+                f"CC {short} {v}",
+                f"This work is licensed under a Creative Commons {name} {v} International License.",
+                f"Creative Commons {name} {v}",
+                f"Creative Commons {name} License {v}",
+                f"Creative Commons {name} version {v}",
+                f"creativecommons.org/licenses/{short}/{v}",
+            )
+    return {name: (*texts, f"SPDX-License-Identifier: {name}") for name, texts in found.items()}
 
 
 def _words(text: str) -> list[str]:
-    return text.lower().replace(".", " . ").replace(",", " ").replace('"', " ").split()
+    """Lower-case words and numbers, spelling variants made equal."""
+    return [SAME.get(w, w) if w.isalnum() else _joined(w) for w in WORD.findall(text.lower())]
 
 
-def wording_differences(template: str, block: str) -> list[str]:
-    """Words of ``template`` missing from ``block`` (``-word``) and words put between its words (``+word``).
+def _joined(word: str) -> str:
+    word = re.sub(r"[\s-]", "", word)
+    return SAME.get(word, word)
 
-    Text before the first and after the last shared word is not a difference.
+
+def wording_differences(template: list[str], words: list[str]) -> tuple[list[str], int, int]:
+    """The fewest differences between ``template`` and a stretch of ``words``, and where that starts and stops.
+
+    A word that the stretch lacks is written ``-word``, one put in between ``+word``.
     """
-    a, b = [w for w in _words(template) if w != "."], [w for w in _words(block) if w != "."]
-    steps = SequenceMatcher(None, a, b, autojunk=False).get_opcodes()
-    equal = [i for i, s in enumerate(steps) if s[0] == "equal"]
-    if not equal:
-        return [f"-{w}" for w in a]
-    out = []
-    for i, (kind, a0, a1, b0, b1) in enumerate(steps):
-        if kind != "equal":
-            out += [f"-{w}" for w in a[a0:a1]]
-            out += [f"+{w}" for w in b[b0:b1] if equal[0] < i < equal[-1]]
-    return out
-
-
-class TemplateRanker:
-    """Compressors primed with the templates; built once per Python worker."""
-
-    def __init__(self, templates: Mapping[str, tuple[str, ...]], finalists: int, max_difference: float):
-        self.plain = zstandard.ZstdCompressor(level=3)
-        self.primed = []
+    costs = [[0] * (len(words) + 1)]
+    for i, a in enumerate(template):
+        above, row = costs[-1], [i + 1]
+        for j, b in enumerate(words):
+            row.append(above[j] if a == b else 1 + min(above[j + 1], row[j]))
+        costs.append(row)
+    stop = j = min(range(len(words) + 1), key=costs[-1].__getitem__)
+    i, out = len(template), []
+    while i:
+        if j and template[i - 1] == words[j - 1]:
+            i, j = i - 1, j - 1
+        elif j and costs[i][j] == 1 + costs[i][j - 1]:
+            j -= 1
+            out.append(f"+{words[j]}")
+        else:
+            i -= 1
+            out.append(f"-{template[i]}")
+    return out[::-1], j, stop
+
+
+def _another_licence(differences: list[str]) -> bool:
+    """Whether a licence's own word is changed or its version is missing; version 4 stands for 4.0."""
+    return any(d[1:] in MARKS or (d[0] == "-" and d[1:].isdigit() and d != "-0") for d in differences)
+
+
+@lru_cache(10_000)
+def bytes_saved(template: str, notice: str) -> int:
+    """Bytes by which ``notice`` gets shorter when compressed with ``template`` as a dictionary."""
+    data = notice.encode()
+    raw = zstandard.ZstdCompressionDict(template.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    return len(zstandard.ZstdCompressor(level=3).compress(data)) - len(zstandard.ZstdCompressor(level=3, dict_data=raw).compress(data))
+
+
+class Notice(NamedTuple):
+    """A licence notice: its first line (from 1), its wording differences and the lines that it stands on."""
+
+    line: int
+    licence: str
+    bytes_saved: int
+    differences: list[str]
+    notice: str
+
+
+class NoticeFinder:
+    """An index of the templates' pieces; built once per task."""
+
+    def __init__(self, templates: Mapping[str, tuple[str, ...]], max_difference: float):
+        self.templates = []
+        self.pieces = defaultdict(list)  # by their longest word: template, place in it, the piece, the word's place in that
         for name, texts in sorted(templates.items()):
             for text in texts:
-                raw = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                self.primed.append((name, text, zstandard.ZstdCompressor(level=3, dict_data=raw)))
-        self.finalists, self.max_difference = finalists, max_difference
-        self.best = lru_cache(100_000)(self._best)
-
-    def _best(self, block: str) -> tuple[str, int, list[str]] | None:
-        """(licence, bytes saved, differences) of the closest template, or None."""
-        data = block.encode()
-        alone = len(self.plain.compress(data))
-        ranked = sorted(((alone - len(c.compress(data)), name, text) for name, text, c in self.primed), reverse=True)
-        found = []
-        for saved, name, text in ranked[: self.finalists]:
-            differences = wording_differences(text, block)
-            if saved > 0 and len(differences) <= self.max_difference * len(_words(text)):
-                found.append((len(differences), -saved, name, differences))
-        return (found := min(found)) and (found[2], -found[1], found[3]) if found else None
+                words = _words(text)
+                most = min(int(max_difference * (len(words) + text.count("."))), len(words) - 1)
+                for n in range(most + 1):
+                    start, stop = n * len(words) // (most + 1), (n + 1) * len(words) // (most + 1)
+                    piece = words[start:stop]
+                    at = max(range(len(piece)), key=lambda i: len(piece[i]))
+                    self.pieces[piece[at]].append((len(self.templates), start, piece, at))
+                self.templates.append((name, text, words, most))
+
+    def _fits(self, words: list[str]) -> Iterator[tuple[int, int, int, list[str]]]:
+        """(template, start, stop, differences) of every template that stands in ``words``."""
+        tried = set()
+        for i, word in enumerate(words):
+            for number, place, piece, at in self.pieces.get(word, ()):
+                first = i - at
+                if first < 0 or words[first : first + len(piece)] != piece or (number, first - place) in tried:
+                    continue
+                tried.add((number, first - place))
+                _, _, template, most = self.templates[number]
+                low = max(0, first - place - most)
+                differences, start, stop = wording_differences(template, words[low : first - place + len(template) + most])
+                if len(differences) <= most and not _another_licence(differences):
+                    yield number, low + start, low + stop, differences
+
+    def find(self, text: str | None) -> list[Notice]:
+        """The notices of a text by line, one for each licence that a line begins to name."""
+        words = _words(text or "")
+        if self.pieces.keys().isdisjoint(words) or not (fits := list(self._fits(words))):
+            return []
+        lines = text.split("\n")
+        breaks = [i for i, c in enumerate(text.lower()) if c == "\n"]
+        line_of = [bisect_right(breaks, p) for m in WORD.finditer(text.lower()) for p in [m.start()]]
+        ranked = []
+        for number, start, stop, differences in fits:
+            name, template, wanted, _ = self.templates[number]
+            notice = "\n".join(lines[line_of[start] : line_of[stop - 1] + 1])
+            missing = sum(d[0] == "-" for d in differences)
+            explained = len(wanted) - missing - len(differences)
+            ranked.append((-explained, len(differences), -bytes_saved(template, notice), name, start, stop, differences, notice))
+        taken, found = set(), {}
+        for _, _, saved, name, start, stop, differences, notice in sorted(ranked):
+            if taken.isdisjoint(range(start, stop)):
+                taken.update(range(start, stop))
+                line = line_of[start] + 1
+                found.setdefault((line, name), Notice(line, name, -saved, differences, notice))
+        return [found[k] for k in sorted(found)]
 
 
 def scan_licences(
@@ -105,34 +256,25 @@ def scan_licences(
     id_col: str = "doc_id",
     text: str = "text",
     templates: Mapping[str, tuple[str, ...]] | None = None,
-    finalists: int = 4,
     max_difference: float = 0.15,
 ) -> DataFrame:
-    """One row per line that carries a licence notice.
+    """One row per licence notice; a licence named again on the same line counts once.
 
-    Columns: ``doc_id``, ``line`` (from 1), ``licence``, ``bytes_saved``,
-    ``differences`` (exact wording differences, empty for a verbatim notice)
-    and ``notice`` (the line).  Texts that are null or empty have no lines to
-    report; repeated rows report their lines each; ties go to the licence with
-    fewer differences, then more saved bytes, then the smaller name.
+    Columns: ``doc_id``, ``line`` (from 1) where the notice begins, ``licence``,
+    ``bytes_saved``, ``differences`` (exact wording differences, empty for a
+    verbatim notice) and ``notice`` (the lines that it stands on).  At most
+    ``max_difference`` of a template's words and full stops may differ, and
+    neither the licence's name nor its version.  Texts that are null or empty
+    have no notices; repeated rows report theirs each.
     """
     chosen = dict(templates if templates is not None else default_templates())
-    lines = docs.select(
-        docs[id_col].alias("doc_id"),
-        F.posexplode(F.split(F.coalesce(docs[text], F.lit("")), "\n")).alias("line", "notice"),
-    ).where(F.col("notice").rlike(CANDIDATE))
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ranker = TemplateRanker(chosen, finalists, max_difference)
+        finder = NoticeFinder(chosen, max_difference)
         for batch in batches:
-            best = [ranker.best(x) for x in batch["notice"]]
-            hit = [b is not None for b in best]
-            out = batch[hit].copy()
-            out["line"] += 1
-            for i, name in enumerate(("licence", "bytes_saved", "differences")):
-                out[name] = [b[i] for b in best if b is not None]
-            yield out
-
-    return lines.mapInPandas(
+            found = [(doc, *notice) for doc, body in zip(batch["doc_id"], batch["text"]) for notice in finder.find(body)]
+            yield pd.DataFrame(found, columns=["doc_id", *Notice._fields])
+
+    return docs.select(docs[id_col].alias("doc_id"), docs[text].alias("text")).mapInPandas(
         judge, "doc_id long, line int, licence string, bytes_saved long, differences array<string>, notice string"
     )

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from brokerscope.llm import byte_tokens, packing, web_archive
 from brokerscope.llm.host_reputation import UrlRule, judge_urls
-from brokerscope.llm.licences import scan_licences
+from brokerscope.llm.licences import NOTICES, scan_licences
 from brokerscope.llm.line_quality import clean_lines, cleaned_documents
 from brokerscope.llm.near_duplicates import near_duplicate_groups
 from brokerscope.llm.repeated_paragraphs import repeated_paragraphs
@@ -235,6 +236,28 @@ def test_licence_notices(spark):
     assert 3 not in {r.line for r in got}
 
 
+def test_usual_wrapped_and_reworded_notices(spark):
+    gpl = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
+        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    )
+    mit, bsd = NOTICES["MIT"][-1], NOTICES["BSD-3-Clause"][-1]
+    expected = {
+        "Licensed under the MIT License": "MIT",
+        "MIT License": "MIT",
+        gpl: "GPL-3.0",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+        "\n".join(textwrap.wrap(mit, 60)): "MIT",
+        "# " + "\n# ".join(textwrap.wrap(bsd, 78)): "BSD-3-Clause",
+        " * " + "\n * ".join(textwrap.wrap(gpl.replace("program", "library").replace("version 3", "version 2"), 70)): "GPL-2.0",
+        "Licensed under the Apache License, Version 1.0.": None,
+        "A driving licence is needed.": None,
+    }
+    rows = [(i, f"Made-up text.\n{t}\nMore of it.") for i, t in enumerate(expected)]
+    got = {r.doc_id: (r.line, r.licence) for r in scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: (2, name) for i, name in enumerate(expected.values()) if name}
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
