@@ -258,6 +258,16 @@ def test_usual_wrapped_and_reworded_notices(spark):
     assert got == {i: (2, name) for i, name in enumerate(expected.values()) if name}
 
 
+def test_verbatim_notices_among_other_words(spark):
+    lines = {  # made-up prose in which many similar notices save about as many bytes
+        "CC-BY-3.0": "| ciónesción | Cojami. | Ciónci | gaosado | asadoqueos Licensed under CC BY 3.0. | esmentementedo | mentear | menteesbo | quequemente | Ciónez",
+        "CC-BY-4.0": "Licensed under CC BY 4.0. work is licensed under the GNU General Public License, version 3. Una esmi tara. De cióndo ueasga.",
+        "CC-BY-SA-4.0": "Public License, version 3. Una esmi tara. De cióndo ueasga. Ciónrrciónque miuees Licensed under CC BY-SA 4.0.",
+    }
+    got = scan_licences(spark.createDataFrame([(1, "\n".join(lines.values()))], "doc_id long, text string")).where("size(differences) = 0")
+    assert {(i + 1, name) for i, name in enumerate(lines)} <= {(r.line, r.licence) for r in got.collect()}
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
