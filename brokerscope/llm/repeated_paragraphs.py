@@ -1,6 +1,7 @@
 """Paragraphs that repeat, word for word or nearly, across documents.
 
-A paragraph is a line of a text.  Its set of word shingles gets a MinHash
+A paragraph is a line of a text, or several neighbouring lines over which it
+was wrapped, so the same passage is found whatever its line width.  Its set of word shingles gets a MinHash
 signature, cut into bands whose number is tuned so that a pair at the threshold
 collides with high probability.  Colliding paragraphs are compared exactly, and
 linked ones form clusters of which one paragraph stays and the others go.
@@ -12,7 +13,9 @@ copies enters the comparison once.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -22,6 +25,8 @@ from pyspark.sql import functions as F
 from brokerscope.llm.set_links import component_labels, shared_lists
 from brokerscope.llm.shingles import shingle_set
 
+SENTENCE_END = re.compile(r"[.!?:;|\u3002\uff01\uff1f][\"')\]\u201d\u00bb]*$")
+
 
 def tuned_bands(percent: int, rows: int = 4, recall: float = 0.999) -> int:
     """Bands of ``rows`` values that make a pair at the threshold collide with probability ``recall``."""
@@ -41,10 +46,36 @@ def band_keys(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _paragraphs(text: str | None, min_words: int) -> Iterator[tuple[int, str]]:
-    for i, line in enumerate((text or "").split("\n")):
-        if len(line) >= 2 * min_words - 1 and len(line.encode().split()) >= min_words:
-            yield i, line
+def _wrapped(lines: list[str]) -> list[bool]:
+    """Of neighbouring lines without a blank one: whether each goes on in the next.
+
+    The longest line shows the margin; a line goes on if the next word would have
+    crossed it.  A single line of that length proves nothing, nor do breaks that
+    mostly stand between sentences: those lines are paragraphs of their own.
+    """
+    margin = max(map(len, lines))
+    full = [len(a) + 1 + len(b.split(None, 1)[0]) > margin for a, b in zip(lines, lines[1:])]
+    begins = [b.lstrip()[0].isupper() and not a.isupper() for a, b in zip(lines, lines[1:])]
+    inside = sum(f and not new and not SENTENCE_END.search(a) for f, new, a in zip(full, begins, lines))
+    if 2 * inside <= sum(full) or sum(full) < min(2, len(full)):
+        full = [False] * len(full)
+    return [*full, False]
+
+
+def _paragraphs(text: str | None, width: int) -> Iterator[tuple[int, int, str]]:
+    """(first line, number of lines, text) of every paragraph of at least ``width`` words."""
+    lines = [line.rstrip() for line in (text or "").split("\n")]
+    at = 0
+    for filled, block in groupby(lines, lambda line: bool(line.strip())):
+        block = list(block)
+        start = at
+        for i, goes_on in enumerate(_wrapped(block) if filled else (), at):
+            if not goes_on:
+                paragraph = " ".join(lines[start : i + 1])
+                if len(paragraph) >= 2 * width - 1 and len(paragraph.encode().split()) >= width:
+                    yield start, i + 1 - start, paragraph
+                start = i + 1
+        at += len(block)
 
 
 def _identity(shingles: np.ndarray) -> int:
@@ -59,16 +90,16 @@ def repeated_paragraphs(
     text: str = "text",
     width: int = 5,
     percent: int = 80,
-    min_words: int = 25,
     recall: float = 0.999,
 ) -> DataFrame:
-    """One row per paragraph that has a repeat: ``doc_id``, ``paragraph`` (from 0), ``cluster``, ``copies``, ``kept``.
+    """One row per paragraph that has a repeat: ``doc_id``, ``paragraph``, ``lines``, ``cluster``, ``copies``, ``kept``.
 
+    ``paragraph`` is its first line (from 0) and ``lines`` their number.
     Two paragraphs repeat each other when the Jaccard similarity of their
     ``width``-word shingles is at least ``percent`` hundredths.  Of each cluster
-    the paragraph with the smallest (doc_id, paragraph) stays.  Shorter
-    paragraphs than ``min_words`` words are left alone; null and empty texts
-    have none.  Repeated rows repeat their paragraphs.
+    the paragraph with the smallest (doc_id, paragraph) stays.  Paragraphs
+    of fewer than ``width`` words have no shingle and are left alone; null and
+    empty texts have none.  Repeated rows repeat their paragraphs.
     """
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text].alias("text"))
     depth, bands = 4, tuned_bands(percent, 4, recall)
@@ -78,12 +109,12 @@ def repeated_paragraphs(
             for i in range(0, len(batch), 200):
                 found = []
                 for doc, body in zip(batch["doc_id"][i : i + 200], batch["text"][i : i + 200]):
-                    for number, line in _paragraphs(body, min_words):
-                        shingles = shingle_set(line, width)
-                        found.append((doc, number, _identity(shingles), band_keys(shingles, bands, depth)))
-                yield pd.DataFrame(found, columns=["doc_id", "paragraph", "id", "bands"])
+                    for number, lines, paragraph in _paragraphs(body, width):
+                        shingles = shingle_set(paragraph, width)
+                        found.append((doc, number, lines, _identity(shingles), band_keys(shingles, bands, depth)))
+                yield pd.DataFrame(found, columns=["doc_id", "paragraph", "lines", "id", "bands"])
 
-    signed = rows.mapInPandas(sign, "doc_id long, paragraph int, id long, bands array<long>").checkpoint()
+    signed = rows.mapInPandas(sign, "doc_id long, paragraph int, lines int, id long, bands array<long>").checkpoint()
     entries = signed.dropDuplicates(["id"]).select(F.explode("bands").alias("key"), "id").distinct()
     lists = shared_lists(entries)
     wanted = signed.join(lists.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.min(F.struct("doc_id", "paragraph")).alias("at"))
@@ -94,17 +125,17 @@ def repeated_paragraphs(
             for i in range(0, len(batch), 200):
                 part = batch[i : i + 200]
                 sets = [
-                    shingle_set(line, width)
+                    shingle_set(paragraph, width)
                     for body, numbers in zip(part["text"], part["numbers"])
-                    for number, line in _paragraphs(body, min_words)
+                    for number, _, paragraph in _paragraphs(body, width)
                     if number in set(numbers)
                 ]
                 yield pd.DataFrame({"id": [_identity(s) for s in sets], "entries": sets})
 
     sets = rows.join(wanted, "doc_id").mapInPandas(fetch, "id long, entries array<long>").dropDuplicates(["id"]).checkpoint()
     labels = component_labels(lists, sets, percent)
-    clustered = signed.select("doc_id", "paragraph", "id").join(labels, "id", "left").withColumn("cluster", F.coalesce("label", "id"))
+    clustered = signed.select("doc_id", "paragraph", "lines", "id").join(labels, "id", "left").withColumn("cluster", F.coalesce("label", "id"))
     sizes = clustered.groupBy("cluster").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "paragraph")).alias("first"))
     return clustered.join(sizes.where("copies > 1"), "cluster").select(
-        "doc_id", "paragraph", "cluster", "copies", (F.struct("doc_id", "paragraph") == F.col("first")).alias("kept")
+        "doc_id", "paragraph", "lines", "cluster", "copies", (F.struct("doc_id", "paragraph") == F.col("first")).alias("kept")
     )

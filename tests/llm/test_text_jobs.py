@@ -118,7 +118,7 @@ def test_many_near_copies_form_one_group(spark):
 
 
 def test_repeated_paragraphs(docs, texts):
-    lines = {(i, n): shingles(x, 5) for i, t in enumerate(texts) for n, x in enumerate((t or "").split("\n")) if len(WORD.findall(x)) >= 25}
+    lines = {(i, n): shingles(x, 5) for i, t in enumerate(texts) for n, x in enumerate((t or "").split("\n")) if len(WORD.findall(x)) >= 5}
     groups = defaultdict(list)
     for place, first in components(lines, 80).items():
         groups[first].append(place)
@@ -127,6 +127,22 @@ def test_repeated_paragraphs(docs, texts):
     assert {(r.doc_id, r.paragraph, r.copies, r.kept) for r in got} == expected
 
 
+def test_passages_wrapped_at_other_widths(spark):
+    rng = random.Random(6)
+    passage, other = sentence(rng, 120), [sentence(rng, 40) for _ in range(3)]
+    short = "Only these six words occur twice."
+    rows = [
+        (1, "\n".join([other[0], "", *textwrap.wrap(passage, 78), "", other[1]])),
+        (2, "\n".join(textwrap.wrap(passage, 60))),
+        (3, passage + "\n" + short),
+        (4, other[2] + "\n" + short),
+    ]
+    got = repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = {(r.doc_id, r.paragraph, r.lines, r.copies) for r in got}
+    wide, narrow = (len(textwrap.wrap(passage, n)) for n in (78, 60))
+    assert found == {(1, 2, wide, 3), (2, 0, narrow, 3), (3, 0, 1, 3), (3, 1, 1, 2), (4, 1, 1, 2)}
+
+
 def test_repeated_text(docs, texts):
     data = {i: (t or "").encode() for i, t in enumerate(texts)}
     times = Counter(b[j : j + 200] for b in data.values() for j in range(len(b) - 199))
