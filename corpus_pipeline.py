@@ -22,6 +22,11 @@ from brokerscope.sources.storage import scratch_path
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Adds ``key``, which tells rows apart whose id is null or shared by different texts."""
+    return docs.withColumn("key", F.xxhash64("doc_id", "text"))
+
+
 def keep_good_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop failing lines, and documents that fail the base statistics or lose too much text."""
     good = cleaned_documents(docs)
@@ -32,9 +37,16 @@ def keep_good_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates (five words, similarity 0.8)."""
-    first = near_duplicate_groups(docs).where("kept").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*COLUMNS)
+    """Keep the first document of each group of near duplicates (five words, similarity 0.8).
+
+    That is the one with the smallest id; a null id comes last.  Documents
+    without an id and different texts under one id are documents of their own.
+    """
+    keyed = _keyed(docs)
+    groups = near_duplicate_groups(keyed, "key").select(F.col("doc_id").alias("key"), "component_id")
+    order = F.struct(F.isnull("doc_id"), "doc_id", "key")
+    first = groups.join(keyed.select("key", "doc_id"), "key").groupBy("component_id").agg(F.min(order).alias("first"))
+    return keyed.join(first.select("first.key"), "key", "left_semi").dropDuplicates(["key"]).select(*COLUMNS)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,11 +54,12 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
     A cut inside a character leaves a partial one at the edge, which is dropped.
     """
-    cut = remove_repeated_text(docs).where("n_removed < n_bytes OR n_bytes = 0")
+    keyed = _keyed(docs)
+    cut = remove_repeated_text(keyed, "key").where("n_removed < n_bytes OR n_bytes = 0")
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    changed = cut.select("doc_id", F.when(F.col("n_removed") > 0, text).alias("cut"))
+    changed = cut.select(F.col("doc_id").alias("key"), F.when(F.col("n_removed") > 0, text).alias("cut"))
     text = F.coalesce("cut", "text")
-    return docs.join(changed, "doc_id").select("doc_id", text.alias("text"), "lang", "source", F.length(text).cast("long").alias("n_chars"))
+    return keyed.join(changed, "key").select("doc_id", text.alias("text"), "lang", "source", F.length(text).cast("long").alias("n_chars"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

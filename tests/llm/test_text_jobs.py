@@ -13,6 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from brokerscope.llm import byte_tokens, packing, web_archive
 from brokerscope.llm.host_reputation import UrlRule, judge_urls
 from brokerscope.llm.licences import NOTICES, scan_licences
@@ -127,6 +128,17 @@ def test_repeated_paragraphs(docs, texts):
     assert {(r.doc_id, r.paragraph, r.copies, r.kept) for r in got} == expected
 
 
+def test_pipeline_keeps_texts_with_null_or_shared_ids(spark):
+    rng = random.Random(9)
+    a, b, c, d, e = (sentence(rng, 80) for _ in range(5))
+    rows = [(None, a), (None, b), (7, c), (7, d), (8, e), (3, e + " end"), (None, e), (7, d)]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    for stage in (corpus_pipeline.keep_one_of_each_group, corpus_pipeline.cut_repeated_text):
+        docs = stage(spark, docs, "").checkpoint()
+        assert Counter((r.doc_id, r.text) for r in docs.collect()) == Counter([(None, a), (None, b), (7, c), (7, d), (3, e + " end")])
+    assert Counter(r.doc_id for r in corpus_pipeline.pack(spark, docs, "").collect()) == {None: 2, 7: 2, 3: 1}
+
+
 def test_passages_wrapped_at_other_widths(spark):
     rng = random.Random(6)
     passage, other = sentence(rng, 120), [sentence(rng, 40) for _ in range(3)]
