@@ -17,12 +17,13 @@ execution or met by a broadcast.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from importlib.resources import files
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "co.nz", "com.br", "com.vn", "co.in")
+SUFFIX_LIST = files("brokerscope.llm") / "public_suffix_list.dat"
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -45,12 +46,38 @@ def url_path(url: F.Column) -> F.Column:
     return F.coalesce(F.regexp_extract(url, PARTS, 2), F.lit(""))
 
 
-def _with_domain(hosts: DataFrame, long_suffixes: Sequence[str]) -> DataFrame:
-    labels = F.split("host", r"\.")
-    two = F.array_join(F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), F.lit(2)), ".")
-    width = F.when(two.isin(*long_suffixes), 2).otherwise(1) if long_suffixes else F.lit(1)
+def suffix_rules(listed: str) -> list[tuple[str, int, bool]]:
+    """(ending, labels of the suffix, whether it is an exception) from the text of a public suffix list.
+
+    Names outside ASCII are given in their encoded form as well.
+    """
+    rules = []
+    for line in listed.splitlines():
+        if (rule := line.strip()) and not rule.startswith("//"):
+            ending = rule.removeprefix("!").removeprefix("*.")
+            width = rule.count(".") + (0 if rule[0] == "!" else 1)
+            coded = ".".join(x if x.isascii() else "xn--" + x.encode("punycode").decode() for x in ending.split("."))
+            rules += [(name, width, rule[0] == "!") for name in {ending, coded}]
+    return rules
+
+
+def _with_domain(hosts: DataFrame, listed: str) -> DataFrame:
+    """Adds ``suffix`` and ``domain``; an ending that is not listed is a suffix of one label."""
+    rules = suffix_rules(listed)
+    lines = F.lit("\n".join(f"{ending} {width} {exception}" for ending, width, exception in rules))
+    table = hosts.sparkSession.range(1).select(F.explode(F.split(lines, "\n")).alias("line")).select(F.split("line", " ").alias("rule"))
+    table = table.select(
+        F.col("rule")[0].alias("ending"),
+        F.struct(F.col("rule")[2].cast("boolean").alias("exception"), F.col("rule")[1].cast("int").alias("width")).alias("found"),
+    )
+    most = max((ending.count(".") + 1 for ending, _, _ in rules), default=1)
+    site = F.regexp_replace("host", r"^[^@]*@|:\d*$|\.(?=:\d*$|$)", "")
+    labels = F.split(site, r"\.")
     last = lambda n: F.array_join(F.slice(labels, F.greatest(F.size(labels) - n + 1, F.lit(1)), n), ".")
-    return hosts.withColumns({"suffix": last(width), "domain": last(width + 1)})
+    endings = hosts.select("host", F.explode(F.array_distinct(F.array(*[last(F.lit(n)) for n in range(1, most + 1)]))).alias("ending"))
+    widths = endings.join(table, "ending").groupBy("host").agg(F.max("found").alias("found"))
+    width = F.coalesce("found.width", F.lit(1))
+    return hosts.join(widths, "host", "left").withColumns({"suffix": last(width), "domain": last(width + 1)}).drop("found")
 
 
 def _strength(children: DataFrame, most: float) -> float:
@@ -67,16 +94,17 @@ def _strength(children: DataFrame, most: float) -> float:
 def host_posteriors(
     pages: DataFrame,
     max_strength: float = 1000.0,
-    long_suffixes: Sequence[str] = LONG_SUFFIXES,
+    suffix_list: str | None = None,
 ) -> DataFrame:
     """(host, alpha, beta): the beta posterior of every host's share of bad pages.
 
     ``pages`` has ``host`` and ``bad`` (1, 0 or null for an unlabelled page).
     A host without labels gets its domain's estimate, a table without labels
-    a share of one half.  Two numbers a level are all that reaches the driver.
+    a share of one half.  ``suffix_list`` is the text of a public suffix list
+    to use instead of the one beside this module.  Two numbers a level are all that reaches the driver.
     """
     hosts = pages.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-    hosts = _with_domain(hosts, long_suffixes).checkpoint()
+    hosts = _with_domain(hosts, SUFFIX_LIST.read_text("utf-8") if suffix_list is None else suffix_list).checkpoint()
     total = hosts.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()
     level = hosts.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     level = level.withColumn("mean", F.lit(((total["bad"] or 0) + 1.0) / ((total["n"] or 0) + 2.0)))

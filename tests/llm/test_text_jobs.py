@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from brokerscope.llm import byte_tokens, packing, web_archive
-from brokerscope.llm.host_reputation import UrlRule, judge_urls
+from brokerscope.llm.host_reputation import UrlRule, host_posteriors, judge_urls
 from brokerscope.llm.licences import NOTICES, scan_licences
 from brokerscope.llm.line_quality import clean_lines, cleaned_documents
 from brokerscope.llm.near_duplicates import near_duplicate_groups
@@ -257,6 +257,14 @@ def test_url_rules_and_reputation(spark):
     assert (got[202].host, got[202].path, got[203].host, got[200].host) == ("", "", "", "spam.bad.example")
 
 
+def test_sites_under_a_country_suffix_are_apart(spark):
+    rows = [(f"{name}.{suffix}", bad) for suffix in ("com.mx", "co.za", "x.ck") for name, bad in (("a.bad", 1), ("good", 0)) for _ in range(60)]
+    rows += [(f"new.{name}.{suffix}", None) for suffix in ("com.mx", "co.za", "x.ck") for name in ("bad", "good")]
+    share = {r.host: r.alpha / (r.alpha + r.beta) for r in host_posteriors(spark.createDataFrame(rows, "host string, bad int")).collect()}
+    for suffix in ("com.mx", "co.za", "x.ck"):
+        assert share[f"new.bad.{suffix}"] > 0.8 and share[f"new.good.{suffix}"] < 0.2
+
+
 def test_licence_notices(spark):
     text = "Hello.\nLicensed under the Apache License, Version 2.0.\nA driving licence is needed.\nReleased under the MIT Licence."
     got = scan_licences(spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")).collect()
