@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerscope.llm.byte_tokens import token_digests
+from brokerscope.llm.close_fingerprints import similar_fingerprint_groups
 from brokerscope.llm.host_reputation import UrlRule, judge_urls, url_path
 from brokerscope.llm.licences import scan_licences
 from brokerscope.llm.line_quality import clean_lines
@@ -109,3 +110,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_document_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paragraphs that occur again, also slightly changed, in the same or another document."""
     return repeated_paragraphs(read_table(spark, data_dir, "documents"))
+
+
+def similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose 64-bit fingerprints differ in at most four bits."""
+    return similar_fingerprint_groups(read_table(spark, data_dir, "documents"))
