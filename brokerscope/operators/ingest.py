@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brokerscope.operators.flatten import array_widths, flatten_columns
-from brokerscope.operators.typed_json import any_not_finite, plain_text, text_fits, variant_text
+from brokerscope.operators.typed_json import any_not_finite, parse_whole, plain_text, text_fits, whole_value
 from brokerscope.schemas import RAW_LISTING
 
 # Text that characters 2-7 of a listing line must equal.
@@ -95,23 +95,20 @@ def classify_lines(feed: DataFrame, schema: T.StructType = RAW_LISTING, key: str
     only on listings; the raw ``value`` is kept only on rejects.
     """
     is_key = select_listing_lines("value", key)
-    # The parser stops at the end of the first object.  As the only element of
-    # an array with something behind it, the line must end there too.
-    framed = F.concat(F.lit('{"line":['), F.col("value"), F.lit('],"end":1}'))
-    frame = T.StructType([T.StructField("line", T.ArrayType(variant_text(schema))), T.StructField("end", T.IntegerType())])
-    parsed = feed.withColumn("_p", F.when(is_key, parse_json_permissive(framed, frame)))
-    is_object = F.substring("value", 1, 1) == F.lit("{")
-    listing = F.col("_p.line")[0]
-    whole = (F.size("_p.line") == 1) & (F.col("_p.end") == 1) & listing.isNotNull()
-    bad = ~is_object | ~F.coalesce(whole, F.lit(False)) | F.col(f"_p.{_CORRUPT}").isNotNull()
-    bad = bad | ~text_fits(listing, schema) | quoted_number(F.col("value"), listing, schema)
-    # A projection of its own, so that the tests above run once a line.
-    parsed = parsed.withColumn("reason", F.when(~is_key, F.lit(NOT_LISTING)).when(bad, F.lit(MALFORMED)))
+    parsed = feed.withColumn("_p", F.when(is_key, parse_whole(F.col("value"), schema, JSON_OPTIONS)))
+    listing, whole = whole_value(F.col("_p"), JSON_OPTIONS)
+    bad = (F.substring("value", 1, 1) != "{") | ~whole | ~text_fits(listing, schema)
+    bad = bad | quoted_number(F.col("value"), listing, schema)
+    reason = F.when(~is_key, F.lit(NOT_LISTING)).when(bad, F.lit(MALFORMED))
+    # Spark copies the expressions of a projection into every later filter that
+    # mentions them, but not those inside a generator: each line is parsed once.
+    once = F.inline(F.array(F.struct(reason.alias("reason"), listing.alias("_listing"))))
+    judged = parsed.select(*feed.columns, once)
     reason = F.col("reason")
-    return parsed.select(
+    return judged.select(
         *[c for c in feed.columns if c != "value"],
         "reason",
-        F.when(reason.isNull(), plain_text(listing, schema)).alias("listing"),
+        F.when(reason.isNull(), plain_text(F.col("_listing"), schema)).alias("listing"),
         F.when(reason.isNotNull(), F.col("value")).alias("value"),
     )
 

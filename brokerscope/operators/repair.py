@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brokerscope.operators.curate import TARGET_CITY_ID, filter_city_brokers
-from brokerscope.operators.typed_json import any_not_finite, plain_text, text_fits, variant_text
+from brokerscope.operators.typed_json import any_not_finite, parse_whole, plain_text, text_fits, whole_value
 from brokerscope.schemas import LISTING, LISTING_COLUMNS
 
 CORRUPT = "_corrupt_record"
@@ -27,13 +27,13 @@ TEXT_FIELDS = ("content", "title", "contact_address")
 
 # A printed string in either kind of quotes, with backslash escapes.
 _STRING = r"(?:'(?:[^'\\]++|\\.)*+'|\"(?:[^\"\\]++|\\.)*+\")"
-# One of TEXT_FIELDS where a key can stand: after "{" or ",".
-_TEXT_KEY = r"(?<=[{,]\s{0,9})'(?:" + "|".join(TEXT_FIELDS) + r")'\s*+:\s*+"
+# One of TEXT_FIELDS as a key; keys follow "{" or "," and any white space.
+_TEXT_KEY = r"'(?:" + "|".join(TEXT_FIELDS) + r")'\s*+:\s*+"
 # From the end of the last match over whole strings, never into one, to the next
 # such key (group 1, which is kept) and its value: a string, a Python constant or
 # a number.
 TEXT_VALUE_PATTERN = (
-    rf"(\G(?:(?!{_TEXT_KEY})(?:[^'\"]++|{_STRING}))*+{_TEXT_KEY})"
+    rf"(\G(?:[^'\"{{,]++|{_STRING}|[{{,]\s*+(?!{_TEXT_KEY}))*+[{{,]\s*+{_TEXT_KEY})"
     rf"(?:{_STRING}|None|True|False|-?nan|-?inf|-?[0-9][0-9.eE+-]*+)"
 )
 
@@ -72,23 +72,10 @@ def recover_corrupt(corrupt: DataFrame, schema: T.StructType = LISTING) -> DataF
     even when its text did not have them; its other fields come from the text
     and are null when absent.
     """
-    # As the only element of an array with something behind it, the object must
-    # end where the text does.
-    framed = F.concat(F.lit('{"document":['), blank_text_fields(CORRUPT), F.lit('],"end":1}'))
-    frame = T.StructType(
-        [
-            T.StructField("document", T.ArrayType(variant_text(schema))),
-            T.StructField("end", T.IntegerType()),
-            T.StructField(CORRUPT, T.StringType()),
-        ]
-    )
-    parsed = corrupt.select(
-        "_id",
-        F.col(CORRUPT).alias("_raw"),
-        F.from_json(framed, frame, RECOVERY_OPTIONS).alias("_p"),
-    )
-    document = F.col("_p.document")[0]
-    whole = (F.size("_p.document") == 1) & (F.col("_p.end") == 1) & document.isNotNull() & F.col(f"_p.{CORRUPT}").isNull()
+    framed = parse_whole(blank_text_fields(CORRUPT), schema, RECOVERY_OPTIONS)
+    # In a generator, so that later filters do not parse the text again.
+    parsed = corrupt.select("_id", F.col(CORRUPT).alias("_raw"), F.inline(F.array(F.struct(framed.alias("_p")))))
+    document, whole = whole_value(F.col("_p"), RECOVERY_OPTIONS)
     ok = whole & F.ltrim("_raw").startswith("{") & text_fits(document, schema) & ~any_not_finite(document, schema)
     cols = [
         F.lit("").alias(f.name) if f.name in TEXT_FIELDS else plain_text(document[f.name], f.dataType).alias(f.name)

@@ -5,6 +5,9 @@ object and returns its JSON form.  Here text fields are parsed as variants,
 which remember the kind of value they hold: ``variant_text`` gives the schema
 to parse with, ``text_fits`` tells whether every text field holds text or null,
 and ``plain_text`` turns the parsed value back into the schema asked for.
+
+The reader also stops at the end of the first value and ignores what follows.
+``parse_whole`` and ``whole_value`` tell whether the text was one value.
 """
 
 from __future__ import annotations
@@ -64,3 +67,29 @@ def any_not_finite(value: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.DoubleType):
         return F.coalesce(F.isnan(value) | (F.abs(value) == float("inf")), F.lit(False))
     return F.lit(False)
+
+
+def parse_whole(text: Column, schema: T.StructType, options: dict[str, str]) -> Column:
+    """``text`` parsed as an object of ``schema`` with variants for text, to be read by ``whole_value``.
+
+    The text stands in a frame, between two keys made from its own hash.  It may
+    close the frame and open it again, but it cannot hold its own hash, so the
+    keys found then differ from those written.
+    """
+    corrupt = options["columnNameOfCorruptRecord"]
+    mark = F.hex(F.xxhash64(text))
+    frame = T.StructType(
+        [T.StructField("frame", T.MapType(T.StringType(), variant_text(schema))), T.StructField(corrupt, T.StringType())]
+    )
+    framed = F.concat(F.lit('{"frame":{"<'), mark, F.lit('":null,"text":'), text, F.lit(',"'), mark, F.lit('>":null}}'))
+    keys = F.array(F.concat(F.lit("<"), mark), F.lit("text"), F.concat(mark, F.lit(">")))
+    parsed = F.from_json(framed, frame, options)
+    return F.struct(parsed.alias("parsed"), keys.alias("keys"))
+
+
+def whole_value(framed: Column, options: dict[str, str]) -> tuple[Column, Column]:
+    """The value that ``parse_whole`` read, and whether the text was that value and nothing else."""
+    parsed = framed["parsed"]
+    value = parsed["frame"]["text"]
+    whole = (F.map_keys(parsed["frame"]) == framed["keys"]) & value.isNotNull()
+    return value, F.coalesce(whole, F.lit(False)) & parsed[options["columnNameOfCorruptRecord"]].isNull()

@@ -81,22 +81,21 @@ def ingest(feed: DataFrame, schema: T.StructType = RAW_LISTING, arrays: bool = T
 
 
 def listing_schema_with_extras(
-    spark: SparkSession, feed: DataFrame, base: T.StructType = RAW_LISTING, sampling_ratio: float = 1.0
+    spark: SparkSession, feed: DataFrame, base: T.StructType = RAW_LISTING
 ) -> T.StructType:
     """The listing schema plus any other top-level fields the feed's listings carry.
 
     Known fields keep their declared types, so the listing test stays as
     strict as before; fields the schema does not know are typed by Spark's
-    JSON inference (a distributed job over the listing lines, sampled by
-    ``sampling_ratio``) and flatten like the rest.  The lines are staged as
+    JSON inference (a distributed job over all listing lines) and flatten like
+    the rest.  The lines are staged as
     text in the shared folder first, because inference reads files.
     """
     lines = feed.where(select_listing_lines("value")).select("value")
     staged = scratch_path(spark, "listing-lines")
     lines.write.text(staged)
     inferred = (
-        spark.read.option("samplingRatio", sampling_ratio)
-        .option("allowNonNumericNumbers", "true")
+        spark.read.option("allowNonNumericNumbers", "true")
         .option("allowSingleQuotes", "false")
         .json(staged)
         .schema

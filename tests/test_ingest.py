@@ -318,10 +318,15 @@ def test_text_after_the_object_is_malformed(spark):
         '{"city":{"id":1}},{"city":{"id":2}}',
         '{"city":{"id":1}},"x":2',
         '{"city":{"id":1}',
+        # These end in a way that closes and opens again what a reader might put around them.
+        '{"city":{"id":1}}],"end":1,"x":[{"a":2}',
+        '{"city":{"id":1},"price":NaN}},"frame":{"text":{"city":{"id":2}}',
+        '{"city":{"id":1}},"text":{"city":{"id":2}}',
+        '{"city":{"id":1}}}}',
     ]
     df = spark.createDataFrame(list(enumerate(lines)), "line_id int, value string")
     got = [r.reason for r in classify_lines(df).orderBy("line_id").collect()]
-    assert got == [None, None] + ["malformed"] * 5
+    assert got == [None, None] + ["malformed"] * 9
 
 
 def test_wide_arrays_have_no_ceiling(spark):

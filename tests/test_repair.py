@@ -39,6 +39,8 @@ CASES = [
     ("{'city_id': 1, 'zone': {'a': 1}}", False),
     ("{'city_id': 1} extra", False),
     ("{'city_id': 1}, {'city_id': 1}", False),
+    ("{'city_id': 1}], 'end': 1, 'x': [{'a': 2}", False),
+    ("{'city_id': 1,                        'content': 'bad \\xa0 escape'}", True),
     ("{'city_id': 1, 'title': 'a', 'zone': \"x, 'title': 'y'\"}", True),
 ]
 
