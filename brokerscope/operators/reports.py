@@ -16,6 +16,7 @@ the cube computes all 22 from the same rows in one scan.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -160,6 +161,26 @@ def broker_report_cube(query_table: DataFrame) -> DataFrame:
     return agg.select(_report_label(F.col("_gid"), sets).alias("report"), *DIMENSIONS, "sl")
 
 
+def report_rows(query_table: DataFrame, names: Iterable[str], keep: Iterable[str] = ()) -> DataFrame:
+    """One row per (report, its keys, phone) for each curated row and report, with its columns ``keep``.
+
+    Dimensions a report does not group by are null; the report name tells a
+    real null key from an unused dimension.
+    """
+    specs = [report_spec(n) for n in names]
+    src = with_day(query_table)
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(s.name).alias("report"),
+                *[(F.col(d) if d in s.keys else F.lit(None).cast("string")).alias(d) for d in DIMENSIONS],
+            )
+            for s in specs
+        ]
+    )
+    return src.select(F.inline(entries), PHONE, *keep)
+
+
 def report_from_cube(cube: DataFrame, name: str, sort: bool = True) -> DataFrame:
     """One report's rows out of the cube table, in the report's own columns."""
     spec = report_spec(name)

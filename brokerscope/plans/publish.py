@@ -14,6 +14,7 @@ from brokerscope.operators.reports import (
     report_spec,
     sort_report,
 )
+from brokerscope.plans.curation import FULL_TABLE, QUERY_TABLE, publish_curated
 from brokerscope.sources.storage import TableStore
 
 CUBE_TABLE = "broker_report_cube"
@@ -39,3 +40,20 @@ def publish_report_cube(
     cube = store.read(spark, cube_table)
     store.overwrite_all((report_from_cube(cube, spec.name, sort=False), spec.table) for spec in REPORTS)
     return cube.select(*CUBE_COLUMNS).orderBy(F.col("report"), *[F.col(c).asc_nulls_first() for c in CUBE_COLUMNS[1:-1]])
+
+
+def publish_by_name(spark: SparkSession, listings: DataFrame, store: TableStore) -> DataFrame:
+    """Publish both curated tables and all reports, then read each back: its rows, and the sum of ``sl``.
+
+    ``sl_total`` is null for the curated tables, which have no ``sl``, and 0 for an
+    empty report.
+    """
+    publish_report_cube(spark, publish_curated(spark, listings, store), store)
+    held = None
+    for name in [FULL_TABLE, QUERY_TABLE, *[spec.table for spec in REPORTS]]:
+        table = store.read(spark, name)
+        total = F.coalesce(F.sum("sl"), F.lit(0)) if "sl" in table.columns else F.lit(None)
+        row = table.agg(F.count(F.lit(1)).alias("row_count"), total.cast("long").alias("sl_total"))
+        row = row.select(F.lit(name).alias("table_name"), "row_count", "sl_total")
+        held = row if held is None else held.unionByName(row)
+    return held

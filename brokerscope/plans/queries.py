@@ -8,25 +8,30 @@ publishes, and returns its result as a DataFrame.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerscope.operators import reports
+from brokerscope.operators import comparables, prices, reports
+from brokerscope.operators.arrivals import listing_delays
 from brokerscope.operators.audit import check_district_names as district_name_check
 from brokerscope.operators.components import phone_components
 from brokerscope.operators.curate import curate, curated_query, filter_city_brokers, filter_equals
-from brokerscope.operators.ingest import classify_lines, reject_counts
+from brokerscope.operators.ingest import classify_lines, listing_rows, reject_counts
 from brokerscope.plans.curation import publish_curated
 from brokerscope.plans.incremental import ingest_incrementally
-from brokerscope.plans.ingestion import field_inventory, ingest, ingest_to_store, read_feed
-from brokerscope.plans.stages import run_stages
-from brokerscope.plans.publish import publish_report, publish_report_cube
+from brokerscope.plans.ingestion import LISTINGS_TABLE, field_inventory, ingest, ingest_to_store, read_feed, spread_for_parsing
+from brokerscope.plans.open_ingestion import FIELDS_TABLE, ingest_and_salvage, store_all_fields
+from brokerscope.plans.publish import publish_by_name, publish_report, publish_report_cube
 from brokerscope.plans.repairing import repair_store
+from brokerscope.plans.report_updates import add_to_reports, publish_changed_reports, report_history
+from brokerscope.plans.stages import run_stages
 from brokerscope.plans.tables import output_store, read_table, table_path
 from brokerscope.plans.upserting import upsert_listings
 from brokerscope.schemas import LISTING_COLUMNS
+from brokerscope.sources.catalog import CatalogStore
 from brokerscope.sources.storage import TableStore
 
 
@@ -282,3 +287,63 @@ def brokers_district_normalised_phone(spark: SparkSession, data_dir: str) -> Dat
 def broker_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active and new brokers per week and purpose in the target city."""
     return reports.weekly_broker_activity(_query_table(spark, data_dir))
+
+
+def _curated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full curated table, as a lazy plan over the listing store."""
+    return curate(read_table(spark, data_dir, "flat_listings"))
+
+
+def asking_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median asking price per m2 by month and market, and its ratio to the month before."""
+    return prices.asking_price_trend(_curated(spark, data_dir), read_table(spark, data_dir, "address_units"))
+
+
+def price_from_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each located listing should cost, from the ten nearest comparable ones."""
+    return comparables.price_from_comparables(_curated(spark, data_dir))
+
+
+def recrawl_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's asking price over time, in the store and the feed."""
+    columns = ["id_mongo", "timestamp", "price", "unit", "use_for"]
+    stored = read_table(spark, data_dir, "flat_listings").where("_corrupt_record IS NULL").select(*columns)
+    lines = classify_lines(spread_for_parsing(read_feed(spark, table_path(data_dir, "listing_feed"))))
+    return prices.price_changes(stored.unionByName(listing_rows(lines).select(*columns)))
+
+
+def late_listing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after their own timestamp listings arrive, per day of the feed."""
+    lines = classify_lines(spread_for_parsing(read_feed(spark, table_path(data_dir, "listing_feed"))))
+    return listing_delays(listing_rows(lines, ["source_file", "received_at"]).select("source_file", "received_at", "timestamp"))
+
+
+def store_all_listing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of every listing line, whatever its name, depth or type."""
+    store = _run_store(spark, data_dir, "fields")
+    store_all_fields(read_feed(spark, table_path(data_dir, "listing_feed")), store)
+    return store.read(spark, FIELDS_TABLE)
+
+
+def salvage_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings recovered from the feed lines that ingestion rejects."""
+    return ingest_and_salvage(read_feed(spark, table_path(data_dir, "listing_feed")), _run_store(spark, data_dir, "salvage"))
+
+
+def report_changes_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure of the 22 reports that loading the feed changes."""
+    store = _run_store(spark, data_dir, "report-changes")
+    add_to_reports(_query_table(spark, data_dir).withColumn("load", F.lit("1 stored")), store, "1")
+    ingest_to_store(read_feed(spark, table_path(data_dir, "listing_feed")), store)
+    loaded = curated_query(curate(store.read(spark, LISTINGS_TABLE)))
+    add_to_reports(loaded.withColumn("load", F.lit("2 feed")), store, "2")
+    publish_changed_reports(spark, store, "2")
+    changes = report_history(spark, store).where("load = '2 feed'")
+    return changes.drop("load").withColumnRenamed("sl", "sl_after")
+
+
+def publish_named_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the curated tables and the 22 reports by name and list what the catalog then holds."""
+    place = output_store(spark, data_dir, "named-reports").root
+    database = "brokerscope_" + hashlib.md5(place.encode()).hexdigest()[:8]
+    return publish_by_name(spark, read_table(spark, data_dir, "flat_listings"), CatalogStore(spark, database, location=place))

@@ -30,8 +30,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from brokerscope.operators.curate import TARGET_CITY_ID, curate
 from brokerscope.operators.ingest import LINE_COLUMNS, MALFORMED, NOT_LISTING, classify_lines
-from brokerscope.operators.reports import DIMENSIONS, PHONE, REPORTS, report_spec, with_day
+from brokerscope.operators.reports import DIMENSIONS, PHONE, REPORTS, report_rows, report_spec
 from brokerscope.plans.ingestion import ingest
+from brokerscope.plans.report_updates import add_to_reports, publish_changed_reports
 from brokerscope.schemas import FEED, LISTING_COLUMNS, QUERY_COLUMNS
 from brokerscope.sources.feed import number_lines
 from brokerscope.sources.storage import TableStore, overwrite_all
@@ -104,16 +105,17 @@ def read_stream_listings(spark: SparkSession, store: TableStore) -> DataFrame:
     return rows.select("source_file", "line_no", *LISTING_COLUMNS, *arrays)
 
 
-def curated_stream(feed: DataFrame, city_id: int | None = TARGET_CITY_ID) -> DataFrame:
-    """Per-row parse, scope and bands of streaming feed lines: the query table."""
-    listings = classify_lines(feed).where(F.col("reason").isNull()).select("listing.*")
+def curated_stream(feed: DataFrame, city_id: int | None = TARGET_CITY_ID, keep: Iterable[str] = ()) -> DataFrame:
+    """Per-row parse, scope and bands of streaming feed lines: the query table, and the lines' columns ``keep``."""
+    listings = classify_lines(feed).where(F.col("reason").isNull()).select("listing.*", *keep)
     flat = listings.select(
+        *keep,
         F.col("city.id").alias("city_id"),
         F.col("district.ten").alias("district_ten"),
         F.col("type_re.name").alias("type_re_name"),
         "use_for", "price", "unit", "surface_size", "contact_mobile_phone", "gps_lat", "gps_lon", "timestamp",
     )
-    return curate(flat, city_id).select(*QUERY_COLUMNS)
+    return curate(flat, city_id).select(*QUERY_COLUMNS, *keep)
 
 
 def stream_curate(
@@ -124,26 +126,6 @@ def stream_curate(
     return _run(query.start(store.path(QUERY_TABLE)), wait)
 
 
-def report_rows(query_table: DataFrame, names: Iterable[str]) -> DataFrame:
-    """One row per (report, its keys, phone) for each curated row and report.
-
-    Dimensions a report does not group by are null; the report name tells a
-    real null key from an unused dimension.
-    """
-    specs = [report_spec(n) for n in names]
-    src = with_day(query_table)
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(s.name).alias("report"),
-                *[(F.col(d) if d in s.keys else F.lit(None).cast("string")).alias(d) for d in DIMENSIONS],
-            )
-            for s in specs
-        ]
-    )
-    return src.select(F.inline(entries), F.col(PHONE))
-
-
 def broker_counts_stream(query_table: DataFrame, names: Iterable[str]) -> DataFrame:
     """Exact distinct phones per report group, kept current as rows arrive."""
     rows = report_rows(query_table, names).dropDuplicates(["report", *DIMENSIONS, PHONE])
@@ -183,6 +165,25 @@ def stream_reports(
     return _run(query.start(), wait)
 
 
+def stream_report_updates(
+    feed: DataFrame, store: TableStore, checkpoint: str, once: bool = True, wait: bool = True
+) -> StreamingQuery:
+    """Add each micro-batch to the stored reports and rewrite the report tables that it changed.
+
+    What was counted before lies in the store's tables, not in the stream's state,
+    so batch jobs can add to the same reports.  Every line belongs to the day on
+    which it was received; ``report_history`` tells what each day changed.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = curated_stream(batch, keep=["received_at"])
+        rows = rows.withColumn("load", F.col("received_at").cast("date").cast("string"))
+        add_to_reports(rows, store, f"{batch_id:012d}")
+        publish_changed_reports(batch.sparkSession, store, f"{batch_id:012d}")
+
+    return _run(_writer(feed, checkpoint, once).foreachBatch(write_batch).start(), wait)
+
+
 def stream_reject_counts(
     feed: DataFrame, store: TableStore, checkpoint: str, once: bool = True, wait: bool = True
 ) -> StreamingQuery:

@@ -3,10 +3,11 @@
 from brokerscope.operators import reports
 from brokerscope.operators.curate import curate, curated_query
 from brokerscope.operators.ingest import classify_lines
-from brokerscope.operators.repair import recover_corrupt, select_corrupt
+from brokerscope.operators.repair import recover_corrupt, repair_listings, select_corrupt
 from brokerscope.plans.ingestion import read_feed
 from brokerscope.plans.tables import read_table, table_path
 from brokerscope.sources.storage import scratch_path, sink_append, sink_overwrite
+from brokerscope.streaming.feed_stream import curated_stream
 
 
 def _plan(df):
@@ -35,6 +36,16 @@ def test_no_python_evaluation_in_jobs(spark, sf_small):
         assert "EvalPython" not in plan and "PythonUDF" not in plan and "FlatMapGroupsInPandas" not in plan
 
 
+def test_each_text_is_parsed_once(spark, sf_small):
+    """However many filters and columns follow, the plan holds one parser call."""
+    listings = read_table(spark, sf_small, "flat_listings")
+    batch = read_feed(spark, table_path(sf_small, "listing_feed"))
+    rejected = classify_lines(batch).where("reason IN ('malformed', 'not_listing')").groupBy("reason").count()
+    query = curated_stream(batch).where("price_level = 'Khác'")
+    for df in (rejected, query, repair_listings(listings)[0], repair_listings(listings)[1]):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
 def test_cube_is_one_scan(spark, sf_small):
     q = curated_query(curate(read_table(spark, sf_small, "flat_listings")))
     plan = _plan(reports.broker_report_cube(q))
