@@ -2,15 +2,16 @@
 
 1. Equal vectors become one row that carries its smallest ids, so thousands of
    copies cost one comparison and still all count as neighbours.
-2. A tree of k-means splits is fitted on a bounded sample of the vectors; every
-   vector is then put into a leaf.
+2. A tree of k-means splits with a fixed number of leaves is fitted on a bounded
+   sample of the vectors; every vector is then put into a leaf.
 3. A query walks the tree best-bin-first: a priority queue hands out the nearest
    open branch, and leaves come in that order.
 4. For a bounded set of calibration queries the true neighbours are found by
    comparing with all rows, in blocks.  The number of leaves to visit is widened
    until the mean recall of these queries reaches the target.
 5. Each leaf is compared with the queries that visit it, in blocks of bounded
-   size on both sides; only the best few rows of a block leave the task.
+   size on both sides, by one matrix product each; only the best few rows of a
+   block leave the task.
 
 The driver holds the sample, the tree and the calibration queries, all bounded
 by parameters.
@@ -27,12 +28,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+LEAVES = 64  # about; more would not help, since near vectors spread over most of them
+QUERIES_AT_ONCE = 256
+
+
 class KMeansTree:
     """Nested k-means splits.  ``children[n]`` lists a node's children, a leaf has none and a ``leaf`` number."""
 
-    def __init__(self, sample: np.ndarray, branching: int = 8, leaf_rows: int = 40, seed: int = 7):
+    def __init__(self, sample: np.ndarray, branching: int = 8, seed: int = 7):
         self.centres, self.children, self.leaf = [], [], []
         self.leaves = 0
+        leaf_rows = max(branching, 2 * len(sample) // LEAVES)
         self._grow(sample, np.zeros(sample.shape[1]), branching, leaf_rows, np.random.default_rng(seed))
 
     def _grow(self, rows: np.ndarray, centre: np.ndarray, branching: int, leaf_rows: int, rng) -> int:
@@ -96,13 +102,27 @@ def _matrix(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy()).astype(np.float64)
 
 
-def _closest(queries: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(query number, places, distances) of the k nearest rows; ties to the smaller id."""
-    for i, q in enumerate(queries):
-        d = np.sqrt(((rows - q) ** 2).sum(axis=1))
-        near = np.flatnonzero(d <= np.partition(d, k - 1)[k - 1]) if len(d) > k else np.arange(len(d))
-        best = near[np.lexsort((ids[near], d[near]))[:k]]
-        yield i, best, d[best]
+def _closest(queries: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query number, place, distance) of the k nearest rows to each query; ties to the smaller id.
+
+    A matrix product ranks all rows; those that its rounding errors leave in
+    doubt are measured exactly.
+    """
+    found = []
+    with np.errstate(over="ignore", invalid="ignore"):  # vectors too long to square are measured as well
+        squares = (rows**2).sum(axis=1)
+        for at in range(0, len(queries), QUERIES_AT_ONCE):
+            part = queries[at : at + QUERIES_AT_ONCE]
+            near = squares - 2 * part @ rows.T
+            last = np.partition(near, k - 1, axis=1)[:, k - 1] if len(rows) > k else np.full(len(part), np.inf)
+            doubt = 1e-9 * (squares.max(initial=0) + (part**2).sum(axis=1))
+            q, n = np.nonzero(~(near > (last + doubt)[:, None]))
+            d = np.sqrt(((rows[n] - part[q]) ** 2).sum(axis=1))
+            order = np.lexsort((ids[n], d, q))
+            rank = np.arange(len(q)) - np.searchsorted(q, q)  # q is in order before and after
+            best = order[rank < k]
+            found.append((q[best] + at, n[best], d[best]))
+    return tuple(np.concatenate(column) for column in zip(*found))
 
 
 def usable_vectors(table: DataFrame, id_col: str, vector: str) -> DataFrame:
@@ -177,12 +197,10 @@ def nearest_neighbours(
     right = probing.join(blocks, "leaf").select("leaf", every("row_blocks").alias("r"), place("query_blocks").alias("q"), "key", "vector")
 
     def compare(rows: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(rows) and len(asking):
-            keys, ids, asked_keys = rows["key"].to_numpy(), rows["ids"].to_numpy(), asking["key"].to_numpy()
-            for i, best, d in _closest(_matrix(asking["vector"]), _matrix(rows["vector"]), keys, k + 1):
-                found.append(pd.DataFrame({"key": asked_keys[i], "ids": ids[best], "score": d}))
-        return pd.concat(found) if found else pd.DataFrame({"key": [], "ids": [], "score": []})
+        if not len(rows) or not len(asking):
+            return pd.DataFrame({"key": [], "ids": [], "score": []})
+        q, n, d = _closest(_matrix(asking["vector"]), _matrix(rows["vector"]), rows["key"].to_numpy(), k + 1)
+        return pd.DataFrame({"key": asking["key"].to_numpy()[q], "ids": rows["ids"].to_numpy()[n], "score": d})
 
     near = left.groupBy("leaf", "r", "q").cogroup(right.groupBy("leaf", "r", "q")).applyInPandas(
         compare, "key long, ids array<long>, score double"
@@ -211,8 +229,8 @@ def _calibrated_visits(indexed: DataFrame, asked: DataFrame, tree, k: int, targe
         for b in batches:
             if len(b):
                 keys, leaf = b["key"].to_numpy(), b["leaf"].to_numpy()
-                found = _closest(wanted, _matrix(b["vector"]), keys, k + 1)
-                yield pd.concat(pd.DataFrame({"q": i, "leaf": leaf[n], "key": keys[n], "d": d}) for i, n, d in found)
+                q, n, d = _closest(wanted, _matrix(b["vector"]), keys, k + 1)
+                yield pd.DataFrame({"q": q, "leaf": leaf[n], "key": keys[n], "d": d})
 
     blocks = indexed.select("key", "vector", "leaf").mapInPandas(nearest, "q int, leaf int, key long, d double")
     order = Window.partitionBy("q").orderBy("d", "key")
