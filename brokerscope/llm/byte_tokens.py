@@ -19,10 +19,12 @@ import sys
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +40,8 @@ WHITE_SPACE = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x20
 TEXT_END = "\ud800"  # never part of a valid text
 BLOCK = 256
 CHUNK_CHARS = 1_000_000
-CACHED_SLICES = 400_000
+CACHED_SLICES = 200_000
+CACHED_CHARS = 32  # longer slices seldom come again
 
 
 def _step(state: int, kind: int) -> tuple[int, bool]:
@@ -141,9 +144,11 @@ class SliceCache(dict):
         self.merging = tiktoken.Encoding("ranks", pat_str=".", mergeable_ranks=ranks, special_tokens={})
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
-        if len(self) >= CACHED_SLICES:
-            self.clear()
-        self[piece] = ids = () if piece == TEXT_END else tuple(self.merging._encode_single_piece(piece))
+        ids = () if piece == TEXT_END else tuple(self.merging._encode_single_piece(piece))
+        if len(piece) <= CACHED_CHARS:
+            if len(self) >= CACHED_SLICES:
+                self.clear()
+            self[piece] = ids
         return ids
 
 
@@ -197,6 +202,12 @@ def _chunks(sizes: np.ndarray, most: int) -> Iterator[slice]:
         yield slice(at, len(sizes))
 
 
+def _text_chunks(batch: pa.RecordBatch) -> Iterator[slice]:
+    """Rows of the batch whose texts are encoded together."""
+    sizes = pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False) if len(batch) else np.empty(0, int)
+    return _chunks(sizes, CHUNK_CHARS)
+
+
 def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: ``doc_id``, ``ids`` and ``offsets`` (the byte where each token starts).
 
@@ -208,8 +219,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", t
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = np.array([len(t.as_buffer()) for t in batch["text"]]) if len(batch) else np.empty(0, int)
-            for part in _chunks(sizes, CHUNK_CHARS):
+            for part in _text_chunks(batch):
                 rows = batch[part]
                 ids, offsets, first = encode_texts(rows["text"].to_pylist(), ranks_path)
                 lists = [pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(v, t)) for v, t in ((ids, pa.int32()), (offsets, pa.int64()))]
@@ -239,11 +249,24 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     return encoded.mapInArrow(decode, f"doc_id {kind}, ids array<int>, offsets array<long>, decoded binary")
 
 
-def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Token count and SHA-256 of the ids (decimal, joined by spaces) and of the decoded bytes, per document."""
-    return decode_documents(encode_documents(docs, ranks_path), ranks_path).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+def token_digests(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+    """Token count and SHA-256 of the ids (decimal, joined by spaces) and of the decoded bytes, per document.
+
+    Texts are encoded, decoded and hashed in one go, so tokens never leave their task.
+    """
+    rows = docs.select(docs[id_col].alias("doc_id"), F.coalesce(docs[text], F.lit("")).alias("text"))
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _text_chunks(batch):
+                doc_ids = batch[part]["doc_id"]
+                ids, offsets, first = encode_texts(batch[part]["text"].to_pylist(), ranks_path)
+                data, begins = decode_tokens(ids, offsets, first, ranks_path)
+                names, view = list(map(str, ids.tolist())), memoryview(data)
+                listed = [sha256(" ".join(names[a:b]).encode()).hexdigest() for a, b in zip(first.tolist(), first[1:].tolist())]
+                decoded = [sha256(view[a:b]).hexdigest() for a, b in zip(begins.tolist(), begins[1:].tolist())]
+                columns = [doc_ids, pa.array(np.diff(first), pa.int64()), pa.array(listed, pa.string()), pa.array(decoded, pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(digest, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
