@@ -1,7 +1,7 @@
 """Links between similar sets that share an entry of an inverted list.
 
-Lists are compared inside tasks and only the links worth having leave them, so
-a list of many near copies never turns into all of its pairs.  Small lists with
+Lists are compared inside tasks, and of the links found only enough leave them to
+join the same groups, so a list of many near copies never turns into all of its pairs.  Small lists with
 the same members are merged first; large ones are cut into parts of bounded
 size, and parts that may hold new links meet in a task of their own.
 """
@@ -9,7 +9,6 @@ size, and parts that may hold new links meet in a task of their own.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -127,13 +126,24 @@ def _promising(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return possible.any(axis=1)
 
 
-def best_links(rows: pd.DataFrame, percent: int, most: int) -> pd.DataFrame:
-    """Links (a, b) of one block: for each member its ``most`` most similar partners in other groups.
-
-    A row without ``b`` names, as ``a``, a list in which some member had more partners than that.
-    """
-    found, more = [], []
-    for name, part in rows.groupby("list", sort=False):
+def _stars(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
+    """Links (a, b) that join the same groups as those given, one for each member but the smallest."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    x, y = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (apart := root[x] != root[y]).any():
+        low, high = np.minimum(root[x], root[y])[apart], np.maximum(root[x], root[y])[apart]
+        np.minimum.at(root, high, low)
+        while (root[root] != root).any():
+            root = root[root]
+    joined = root != np.arange(len(nodes))
+    return pd.DataFrame({"a": nodes[root[joined]], "b": nodes[joined]})
+
+
+def joined_labels(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links (a, b) between the labels of one block's rows (list, id, label, entries) that similar members join."""
+    found = []
+    for _, part in rows.groupby("list", sort=False):
         part = part.drop_duplicates("id")
         if part["label"].nunique() < 2:
             continue
@@ -141,27 +151,23 @@ def best_links(rows: pd.DataFrame, percent: int, most: int) -> pd.DataFrame:
             part = part[_promising(list(part["entries"]), percent)]
             if not len(part):
                 continue
-        ids, labels = part["id"].to_numpy(), part["label"].to_numpy()
+        labels = part["label"].to_numpy()
         sizes, common = part["entries"].map(len).to_numpy(), _common(list(part["entries"]))
         union = sizes[:, None] + sizes[None, :] - common
-        good = (100 * common.astype(np.int64) >= percent * union.astype(np.int64)) & (labels[:, None] != labels[None, :])
-        if (good.sum(axis=1) > most).any():
-            more.append(name)
-        near = np.where(good, common / union, -1)
-        best = np.argsort(-near, axis=1, kind="stable")[:, :most]
-        a, b = np.repeat(np.arange(len(ids)), best.shape[1]), best.reshape(-1)
-        a, b = a[good[a, b]], b[good[a, b]]
-        found.append(pd.DataFrame({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b])}))
-    if more:
-        found.append(pd.DataFrame({"a": more, "b": None}))
-    return pd.concat(found).drop_duplicates().astype({"b": "Int64"}) if found else pd.DataFrame({"a": [], "b": []})
+        good = np.triu(100 * common.astype(np.int64) >= percent * union.astype(np.int64), 1)
+        a, b = np.nonzero(good & (labels[:, None] != labels[None, :]))
+        found.append(_stars(labels[a], labels[b]))
+    return pd.concat(found).drop_duplicates() if found else pd.DataFrame({"a": [], "b": []})
+
 
+def _found_labels(asked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(node, label) for all labels that similar members in the blocks ``asked`` join."""
 
-def _link_finder(percent: int, most: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    def find(rows: pd.DataFrame) -> pd.DataFrame:
-        return best_links(rows, percent, most)
+    def join(rows: pd.DataFrame) -> pd.DataFrame:
+        return joined_labels(rows, percent)
 
-    return find
+    links = asked.join(sets, "id").groupBy("block").applyInPandas(join, "a long, b long")
+    return connected_labels(links)
 
 
 def component_labels(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -170,26 +176,15 @@ def component_labels(lists: DataFrame, sets: DataFrame, percent: int) -> DataFra
     ``lists`` comes from ``shared_lists``; ``sets`` has ``id`` and ``entries``,
     the whole set of each member.  Two members are linked when their Jaccard
     similarity is at least ``percent`` hundredths.  First each part of a quarter
-    of the lists is compared by itself, which joins most groups; after that only
-    lists that still hold several components are gone through, in full.  Each
-    member links to its best few partners; while some had more of them in other
-    components, another pass over those lists makes a wider choice.
+    of the lists is compared by itself, which joins most groups.  Then every list
+    that still holds several components is gone through in full.
     """
-    links, most, all_lists = None, 3, False
     small_block = _small_block(lists)
     block = F.when(F.col("total") <= SMALL_LIST, small_block).otherwise(F.xxhash64("list", _part(_parts(F.col("total")))))
     asked = lists.where("pmod(list, 4) = 0").select(block.alias("block"), "list", "id", F.col("id").alias("label"))
-    while True:
-        found = asked.join(sets, "id").groupBy("block").applyInPandas(_link_finder(percent, most), "a long, b long")
-        found = found.distinct().checkpoint()
-        new = found.where("b IS NOT NULL")
-        links = new if links is None else links.unionByName(new)
-        labels = connected_labels(links).withColumnRenamed("node", "id").checkpoint()
-        if all_lists:
-            more = found.where("b IS NULL").select(F.col("a").alias("list"))
-            if more.isEmpty():
-                return labels
-            lists = lists.join(more, "list", "left_semi")
-            most *= 8
-        members = lists.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
-        asked, all_lists = _open_blocks(members, small_block).checkpoint(), True
+    first = _found_labels(asked, sets, percent).withColumnRenamed("node", "id").checkpoint()
+    members = lists.join(first, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    second = _found_labels(_open_blocks(members, small_block), sets, percent).withColumnRenamed("label", "joined")
+    # A label that the second pass joins may stand for a group of the first or for a single member.
+    both = first.join(second, first["label"] == second["node"], "full")
+    return both.select(F.coalesce("id", "node").alias("id"), F.coalesce("joined", "label").alias("label")).checkpoint()
