@@ -1,6 +1,6 @@
 """Web archives (WARC 1.1) written by Spark and read back past damage.
 
-Every record is a gzip member of its own, as crawlers write them.  Executors
+Every record is written as a gzip member of its own, as crawlers do.  Executors
 write through Spark's text sink, so archives may lie in any storage that Spark
 reaches: a member always ends in a zero byte, which the sink puts there as its
 line separator, and the files are plain, complete ``.warc.gz`` content.  Each
@@ -24,7 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+VERSION = re.compile(rb"WARC/1\.[01]\r\n")
+START = re.compile(rb"\x1f\x8b\x08|" + VERSION.pattern)
 CHUNK = 1 << 16
 RECORD_COLUMNS = (
     "archive string, start long, length long, status string, record_type string, page_id long,"
@@ -69,12 +70,12 @@ def _fields(head: bytes) -> dict[str, str]:
     return {k.strip().lower().decode("latin-1"): v.strip().decode("utf-8", "replace") for k, v in pairs}
 
 
-def parse_record(data: bytes) -> tuple[dict, int]:
-    """The record at the start of ``data`` and its length; ValueError when any check fails."""
-    if not re.match(rb"WARC/1\.[01]\r\n", data):
+def parse_record(data: bytes, at: int = 0) -> tuple[dict, int]:
+    """The record at place ``at`` of ``data`` and where it ends; ValueError when any check fails."""
+    if not VERSION.match(data, at):
         raise ValueError("no version line")
-    head = data.find(b"\r\n\r\n")
-    fields = _fields(data[:head])
+    head = data.find(b"\r\n\r\n", at)
+    fields = _fields(data[at:head])
     if head < 0 or not fields.get("content-length", "").isdigit():
         raise ValueError("no content length")
     end = head + 4 + int(fields["content-length"])
@@ -115,19 +116,43 @@ def _member(data: memoryview, start: int) -> tuple[bytes, int]:
     return b"".join(out), min(at, len(data)) - len(d.unused_data)
 
 
+def _records(data: bytes) -> Iterator[tuple[int, int, dict | None]]:
+    """(start, end, record) through the content of a gzip member; what cannot be read between records has None."""
+    at, gap = 0, None
+    while at < len(data):
+        try:
+            record, end = parse_record(data, at)
+        except ValueError:
+            gap = at if gap is None else gap
+            following = VERSION.search(data, at + 1)
+            at = following.start() if following else len(data)
+            continue
+        if gap is not None:
+            yield gap, at, None
+            gap = None
+        yield at, end, record
+        at = end
+    if gap is not None:
+        yield gap, at, None
+
+
 def read_records(data: bytes) -> Iterator[tuple[int, int, dict | None]]:
-    """(start, length, record) through one archive; a gap between valid records has None."""
+    """(start, length, record) through one archive; a gap between valid records has None.
+
+    Records that share a gzip member have its place and length.  So has a gap
+    inside a member that also holds valid records.
+    """
     view, at, gap = memoryview(data), 0, None
     while at < len(data):
         try:
             if data[at : at + 3] == b"\x1f\x8b\x08":
                 content, end = _member(view, at)
-                record = parse_record(content)[0] if content else None
+                records = [record for _, _, record in _records(content)]
+                if content and not any(records):
+                    raise ValueError("no record in this member")
             else:
-                size = data.find(b"\r\n\r\n", at, at + CHUNK)
-                m = re.search(rb"(?i)\r\ncontent-length:\s*(\d+)", data[at : max(at, size + 2)])
-                record, size = parse_record(data[at : size + 8 + int(m[1])] if m else b"")
-                end = at + size
+                record, end = parse_record(data, at)
+                records = [record]
         except (ValueError, zlib.error):
             gap = at if gap is None else gap
             following = START.search(data, at + 1)
@@ -136,7 +161,7 @@ def read_records(data: bytes) -> Iterator[tuple[int, int, dict | None]]:
         if gap is not None:
             yield gap, at - gap, None
             gap = None
-        if record is not None:
+        for record in records:
             yield at, end - at, record
         at = end
     if gap is not None:
