@@ -9,7 +9,7 @@ U+000D.  A line fails when it is
 * navigation: two or more bars, bullets or arrows, at least one for four words;
 * badly punctuated: more than one symbol of ``#*$%&|<>`` for three words, more
   than one doubled exclamation mark for three words, or no punctuation at all
-  in 80 characters or more;
+  in 80 characters or more of a script that uses it;
 * boilerplate: a consent, subscription or rights notice of at most 200 characters.
 
 Blank lines always stay.  A document is rejected when its base statistics fail
@@ -25,11 +25,16 @@ from pyspark.sql import functions as F
 
 SYMBOLS = "[#*$%&|<>]"
 DIVIDERS = "[|•»›]"
-PUNCTUATION = "[.,;:!?…。、，！？]"
+# Punctuation of any script, or a letter of one that mostly does without: Thai, Lao, Khmer, Burmese or Tibetan.
+PUNCTUATION = r"[\p{P}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
+# Notices of consent, subscription, sharing and rights in English, German, French and Spanish.
 BOILERPLATE = (
-    r"(?i)\b(?:all rights reserved|accept (?:all )?cookies|we use cookies|cookie policy|privacy policy"
+    r"(?iu)\b(?:all rights reserved|accept (?:all )?cookies|we use cookies|cookie policy|privacy policy"
     r"|terms of (?:use|service)|enable javascript|javascript is disabled|subscribe to our newsletter"
-    r"|sign up for our newsletter|click here to|skip to (?:main )?content|share on (?:facebook|twitter))\b"
+    r"|sign up for our newsletter|click here to|skip to (?:main )?content|share on (?:facebook|twitter)"
+    r"|alle rechte vorbehalten|wir verwenden cookies|alle cookies akzeptieren|datenschutzerklärung|newsletter abonnieren"
+    r"|tous droits réservés|nous utilisons des cookies|accepter (?:tous )?les cookies|politique de confidentialité|mentions légales"
+    r"|todos los derechos reservados|utilizamos cookies|aceptar (?:todas )?las cookies|política de privacidad|aviso legal)\b"
 )
 
 # Places of three-word windows that occur at least twice.  Windows are compared
