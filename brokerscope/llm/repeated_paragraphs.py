@@ -6,8 +6,8 @@ signature, cut into bands whose number is tuned so that a pair at the threshold
 collides with high probability.  Colliding paragraphs are compared exactly, and
 linked ones form clusters of which one paragraph stays and the others go.
 
-Equal sets share one identity from the start, so a passage with thousands of
-copies enters the comparison once.
+Equal runs of words share one identity from the start, so a passage with thousands
+of copies enters the comparison once.
 """
 
 from __future__ import annotations
@@ -19,30 +19,39 @@ from itertools import groupby
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerscope.llm.set_links import component_labels, shared_lists
-from brokerscope.llm.shingles import shingle_set
+from brokerscope.llm.shingles import joined_shingles, shingle_set
+from brokerscope.sources.storage import scratch_path
+
+CHUNK = 1 << 20
+SEEN = 1_000_000
 
 SENTENCE_END = re.compile(r"[.!?:;|\u3002\uff01\uff1f][\"')\]\u201d\u00bb]*$")
 
 
-def tuned_bands(percent: int, rows: int = 4, recall: float = 0.999) -> int:
+def tuned_bands(percent: int, rows: int = 3, recall: float = 0.999) -> int:
     """Bands of ``rows`` values that make a pair at the threshold collide with probability ``recall``."""
     return math.ceil(math.log(1 - recall) / math.log(1 - (percent / 100) ** rows))
 
 
-def band_keys(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """One key per band: a hash of its minima under ``rows`` random functions."""
+def band_keys(shingles: np.ndarray, first: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """One key per band for each text, whose hashes begin at ``first``: a hash of its minima under ``rows`` random functions."""
     seeds = np.random.default_rng(5).integers(1, 1 << 63, (2, bands * rows), dtype=np.uint64) | np.uint64(1)
-    mixed = shingles.view(np.uint64)[:, None] * seeds[0]
-    mixed = (mixed ^ (mixed >> np.uint64(31))) * seeds[1]
-    minima = (mixed ^ (mixed >> np.uint64(29))).min(axis=0).reshape(bands, rows)
-    keys = np.arange(1, bands + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    for i in range(rows):
-        keys = (keys ^ minima[:, i]) * np.uint64(0xFF51AFD7ED558CCD)
-        keys ^= keys >> np.uint64(32)
+    keys = np.empty((len(first), bands), np.uint64)
+    for band in range(bands):
+        key = np.full(len(first), (band + 1) * 0x9E3779B97F4A7C15 % (1 << 64), np.uint64)
+        for i in range(band * rows, (band + 1) * rows):
+            mixed = shingles * seeds[0, i]
+            mixed ^= mixed >> np.uint64(31)
+            mixed *= seeds[1, i]
+            mixed ^= mixed >> np.uint64(29)
+            key = (key ^ np.minimum.reduceat(mixed, first)) * np.uint64(0xFF51AFD7ED558CCD)
+            key ^= key >> np.uint64(32)
+        keys[:, band] = key
     return keys.view(np.int64)
 
 
@@ -62,8 +71,8 @@ def _wrapped(lines: list[str]) -> list[bool]:
     return [*full, False]
 
 
-def _paragraphs(text: str | None, width: int) -> Iterator[tuple[int, int, str]]:
-    """(first line, number of lines, text) of every paragraph of at least ``width`` words."""
+def _paragraphs(text: str | None, width: int) -> Iterator[tuple[int, int, int, str]]:
+    """(first line, number of lines, number of words, text) of every paragraph of at least ``width`` words."""
     lines = [line.rstrip() for line in (text or "").split("\n")]
     at = 0
     for filled, block in groupby(lines, lambda line: bool(line.strip())):
@@ -72,16 +81,35 @@ def _paragraphs(text: str | None, width: int) -> Iterator[tuple[int, int, str]]:
         for i, goes_on in enumerate(_wrapped(block) if filled else (), at):
             if not goes_on:
                 paragraph = " ".join(lines[start : i + 1])
-                if len(paragraph) >= 2 * width - 1 and len(paragraph.encode().split()) >= width:
-                    yield start, i + 1 - start, paragraph
+                if len(paragraph) >= 2 * width - 1 and (words := len(paragraph.encode().split())) >= width:
+                    yield start, i + 1 - start, words, paragraph
                 start = i + 1
         at += len(block)
 
 
-def _identity(shingles: np.ndarray) -> int:
-    """64-bit identity of a set: the sum of its mixed entries."""
-    mixed = shingles.view(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-    return int((mixed ^ (mixed >> np.uint64(32))).sum(dtype=np.uint64).view(np.int64))
+def _chunks(paragraphs: Iterator[tuple]) -> Iterator[list[tuple]]:
+    """Neighbouring paragraphs that are hashed together; the last item of each is its text."""
+    chunk, size = [], 0
+    for paragraph in paragraphs:
+        length = 4 * len(paragraph[-1]) + 1  # bytes at most
+        if chunk and size + length > CHUNK:
+            yield chunk
+            chunk, size = [], 0
+        chunk.append(paragraph)
+        size += length
+    if chunk:
+        yield chunk
+
+
+def _signatures(chunk: list[tuple], width: int, bands: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """(identity, band keys) of the paragraphs of one chunk; equal runs of words have one identity."""
+    words = np.array([p[-2] for p in chunk])
+    if len(chunk) == 1:  # perhaps longer than a segment
+        hashes = shingle_set(chunk[0][-1], width).view(np.uint64)
+        identity = np.array([xxhash.xxh3_64_intdigest(b" ".join(chunk[0][-1].encode().lower().split()))], np.uint64).view(np.int64)
+        return identity, band_keys(hashes, np.array([0]), bands, depth)
+    hashes, first, identity = joined_shingles([p[-1] for p in chunk], words, width)
+    return identity, band_keys(hashes, first, bands, depth)
 
 
 def repeated_paragraphs(
@@ -99,43 +127,48 @@ def repeated_paragraphs(
     ``width``-word shingles is at least ``percent`` hundredths.  Of each cluster
     the paragraph with the smallest (doc_id, paragraph) stays.  Paragraphs
     of fewer than ``width`` words have no shingle and are left alone; null and
-    empty texts have none.  Repeated rows repeat their paragraphs.
+    empty texts have none, and an empty table gives no rows.  Repeated rows repeat
+    their paragraphs, also under a null id, which comes first.
     """
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text].alias("text"))
-    depth, bands = 4, tuned_bands(percent, 4, recall)
+    rows = rows.withColumn("key", F.xxhash64("doc_id", "text"))  # ids may be null or repeated
+    depth, bands = 3, tuned_bands(percent, 3, recall)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[int] = set()
         for batch in batches:
-            for i in range(0, len(batch), 200):
-                found = []
-                for doc, body in zip(batch["doc_id"][i : i + 200], batch["text"][i : i + 200]):
-                    for number, lines, paragraph in _paragraphs(body, width):
-                        shingles = shingle_set(paragraph, width)
-                        found.append((doc, number, lines, _identity(shingles), band_keys(shingles, bands, depth)))
-                yield pd.DataFrame(found, columns=["doc_id", "paragraph", "lines", "id", "bands"])
-
-    signed = rows.mapInPandas(sign, "doc_id long, paragraph int, lines int, id long, bands array<long>").checkpoint()
-    entries = signed.dropDuplicates(["id"]).select(F.explode("bands").alias("key"), "id").distinct()
-    lists = shared_lists(entries)
-    wanted = signed.join(lists.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.min(F.struct("doc_id", "paragraph")).alias("at"))
-    wanted = wanted.groupBy("at.doc_id").agg(F.collect_set("at.paragraph").alias("numbers"))
+            found = ((k, d, *p) for k, d, body in zip(batch["key"], batch["doc_id"], batch["text"]) for p in _paragraphs(body, width))
+            for chunk in _chunks(found):
+                ids, keys = _signatures(chunk, width, bands, depth)
+                lists = [None if i in seen else k for i, k in zip(ids.tolist(), keys)]  # once a task is enough
+                seen = set() if len(seen) > SEEN else seen
+                seen.update(ids.tolist())
+                part = pd.DataFrame([p[:4] for p in chunk], columns=["key", "doc_id", "paragraph", "lines"])
+                yield part.assign(doc_id=part["doc_id"].astype("Int64"), id=ids, bands=lists)
+
+    folder = scratch_path(docs.sparkSession, "paragraphs")
+    rows.mapInPandas(sign, "key long, doc_id long, paragraph int, lines int, id long, bands array<long>").write.parquet(folder)
+    signed = docs.sparkSession.read.parquet(folder)
+    entries = signed.select(F.explode("bands").alias("key"), "id")
+    shared = entries.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    lists = shared_lists(entries.join(shared.select("key"), "key", "left_semi").distinct().checkpoint())
+    wanted = signed.join(lists.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.min(F.struct("key", "paragraph")).alias("at"))
+    wanted = wanted.groupBy("at.key").agg(F.collect_list(F.struct("at.paragraph", "id")).alias("wanted"))
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for i in range(0, len(batch), 200):
-                part = batch[i : i + 200]
-                sets = [
-                    shingle_set(paragraph, width)
-                    for body, numbers in zip(part["text"], part["numbers"])
-                    for number, _, paragraph in _paragraphs(body, width)
-                    if number in set(numbers)
-                ]
-                yield pd.DataFrame({"id": [_identity(s) for s in sets], "entries": sets})
-
-    sets = rows.join(wanted, "doc_id").mapInPandas(fetch, "id long, entries array<long>").dropDuplicates(["id"]).checkpoint()
+                found = []
+                for body, places in zip(batch["text"][i : i + 200], batch["wanted"][i : i + 200]):
+                    ids = {p["paragraph"]: p["id"] for p in places}
+                    found += [(ids[p[0]], shingle_set(p[-1], width)) for p in _paragraphs(body, width) if p[0] in ids]
+                yield pd.DataFrame(found, columns=["id", "entries"])
+
+    texts = rows.select("key", "text").dropDuplicates(["key"])
+    sets = texts.join(wanted, "key").select("text", "wanted").mapInPandas(fetch, "id long, entries array<long>").checkpoint()
     labels = component_labels(lists, sets, percent)
-    clustered = signed.select("doc_id", "paragraph", "lines", "id").join(labels, "id", "left").withColumn("cluster", F.coalesce("label", "id"))
+    clustered = signed.drop("bands", "key").join(labels, "id", "left").withColumn("cluster", F.coalesce("label", "id"))
     sizes = clustered.groupBy("cluster").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "paragraph")).alias("first"))
     return clustered.join(sizes.where("copies > 1"), "cluster").select(
-        "doc_id", "paragraph", "lines", "cluster", "copies", (F.struct("doc_id", "paragraph") == F.col("first")).alias("kept")
+        "doc_id", "paragraph", "lines", "cluster", "copies", F.struct("doc_id", "paragraph").eqNullSafe(F.col("first")).alias("kept")
     )

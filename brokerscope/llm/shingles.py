@@ -41,3 +41,21 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
         at = end
     codes = np.sort(codes.view(np.int64))
     return codes[np.concatenate(([True], codes[1:] != codes[:-1]))]
+
+
+def joined_shingles(texts: list[str], words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hashes, first hash of each text, hash of each whole text) of all runs of ``width`` words, repeats included.
+
+    ``words`` holds the number of words in each text, at least ``width``.  The texts
+    together are no longer than a segment.
+    """
+    data = np.frombuffer(" ".join([*texts, ""]).encode().translate(PLAIN), np.uint8)
+    letter = data != BLANK
+    data = data[letter | np.concatenate(([False], letter[:-1]))]
+    bounds = np.concatenate(([0], np.flatnonzero(data == BLANK) + 1))
+    ends = np.cumsum(words)
+    runs = words - width + 1
+    first = np.cumsum(runs) - runs
+    at = np.arange(runs.sum()) + np.repeat(ends - words - first, runs)
+    hashed = RollingHash(data)
+    return hashed(bounds[at], bounds[at + width]), first, hashed(bounds[ends - words], bounds[ends]).view(np.int64)

@@ -21,7 +21,7 @@ from brokerscope.llm.line_quality import clean_lines, cleaned_documents
 from brokerscope.llm.near_duplicates import near_duplicate_groups
 from brokerscope.llm.repeated_paragraphs import repeated_paragraphs
 from brokerscope.llm.repeated_text import remove_repeated_text
-from brokerscope.llm.vector_search import nearest_neighbours
+from brokerscope.llm.vector_search import _closest, nearest_neighbours
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -74,6 +74,16 @@ def test_failing_lines_go(spark):
     assert row.kept and row.clean_text == "\n".join(text.split("\n")[1:5])
 
 
+def test_punctuation_of_other_scripts(spark):
+    """Made-up sentences: a danda ends a sentence as a full stop does, and Thai needs no mark at all."""
+    hindi = "यह एक साधारण वाक्य है जो बिना किसी लैटिन चिह्न के लिखा गया है और काफी लंबा भी है ताकि नियम लागू हो।"
+    thai = "นี่คือประโยคธรรมดาที่เขียนโดยไม่มีเครื่องหมายวรรคตอนใดๆ และยาวพอที่จะทำให้กฎนี้มีผลบังคับใช้กับบรรทัดนี้ได้จริง"
+    tags = "home news sport weather travel business culture music film books games jobs cars homes"
+    rows = [(0, "\n".join([hindi] * 6)), (1, thai), (2, tags)]
+    got = clean_lines(spark.createDataFrame(rows, "doc_id long, text string"), max_repeat_percent=100)
+    assert {r.document.doc_id: r.lost_chars for r in got.collect()} == {0: 0, 1: 0, 2: len(tags)}
+
+
 def components(sets, percent):
     parent = {i: i for i in sets}
 
@@ -128,6 +138,15 @@ def test_repeated_paragraphs(docs, texts):
     assert {(r.doc_id, r.paragraph, r.copies, r.kept) for r in got} == expected
 
 
+def test_near_copies_under_null_ids(spark):
+    """Made-up paragraphs; two near copies and an exact one, all but one without an id."""
+    words = [f"word{i}" for i in range(40)]
+    near = " ".join([*words[:39], "other"])
+    rows = [(None, " ".join(words)), (None, near), (7, near.upper()), (8, " ".join(reversed(words))), (9, None), (9, "")]
+    got = repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.copies) for r in got) == [(0, 3), (0, 3), (7, 3)] and len({r.cluster for r in got}) == 1
+
+
 def test_pipeline_keeps_texts_with_null_or_shared_ids(spark):
     rng = random.Random(9)
     a, b, c, d, e = (sentence(rng, 80) for _ in range(5))
@@ -183,8 +202,13 @@ def test_token_boundaries_and_ids():
 
 def test_documents_through_tokens_and_back(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=byte_tokens.read_ranks(path), special_tokens={})
     got = {r.doc_id: r for r in byte_tokens.token_digests(docs, path).collect()}
+    back = {r.doc_id: r for r in byte_tokens.decode_documents(byte_tokens.encode_documents(docs, path), path).collect()}
     for i, text in enumerate(texts):
+        ids = library.encode_ordinary(text or "")
+        assert (back[i].ids, bytes(back[i].decoded)) == (ids, (text or "").encode())
+        assert (got[i].n_tokens, got[i].ids_sha256) == (len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest())
         assert got[i].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
 
 
@@ -227,6 +251,18 @@ def test_archives_round_trip_and_salvage(spark, tmp_path):
         assert sum(n for _, n, _ in read) == sum(map(len, parts)) and sum(r is None for _, _, r in read) == 2
 
 
+def test_records_that_share_a_member():
+    """Archives made up for the test: three records in one gzip member, then with the middle one damaged."""
+    one = [web_archive.warc_record(i, "u", b"x" * 90, hashlib.sha1(b"x" * 90).digest(), None, "2020-01-01T00:00:00Z") for i in range(3)]
+    alone, after = web_archive.gzip_member(one[0]), web_archive.gzip_member(one[1])
+    shared = web_archive.gzip_member(b"".join(one))
+    read = list(web_archive.read_records(alone + shared + after))
+    assert [r["page_id"] for _, _, r in read] == [0, 0, 1, 2, 1] and {n for _, n, _ in read[1:4]} == {len(shared)}
+    one[1] = one[1].replace(b"xxx", b"yyy", 1)
+    read = list(web_archive.read_records(web_archive.gzip_member(b"".join(one)) + after))
+    assert [r and r["page_id"] for _, _, r in read] == [0, None, 2, 1]
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(3000, 16))
@@ -246,6 +282,19 @@ def test_nearest_neighbours(spark):
     assert set(got) == set(range(0, 3000, 100)) and hits >= 0.9 * 300
 
 
+def test_nearest_rows_of_a_block_are_exact():
+    """Long vectors that lie close together, ties, and vectors whose squares overflow."""
+    rng = np.random.default_rng(8)
+    near = 1e6 + rng.normal(size=(500, 8)) * 1e-3
+    for rows in (near, np.repeat(rng.normal(size=(50, 8)), 4, axis=0), near * 1e190, near[:5]):
+        ids = rng.permutation(len(rows))
+        q, n, d = _closest(rows[:300], rows, ids, 11)
+        for i in range(min(300, len(rows))):
+            with np.errstate(over="ignore"):
+                true = np.sqrt(((rows - rows[i]) ** 2).sum(axis=1))
+            assert n[q == i].tolist() == np.lexsort((ids, true))[:11].tolist() and (d[q == i] == true[n[q == i]]).all()
+
+
 def test_url_rules_and_reputation(spark):
     rows = [(n, f"https://spam.bad.example/{n}", 1) for n in range(60)] + [(100 + n, f"http://good.example/{n}#x", 0) for n in range(60)]
     rows += [(200, "http://SPAM.bad.example/new", None), (201, "http://good.example", None), (202, None, None), (203, "no scheme", None)]
