@@ -45,11 +45,13 @@ class CatalogStore(TableStore):
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
         return self._save(df, name, "append", partition_by)
 
-    def write_batch(self, df: DataFrame, name: str, batch: str) -> None:
-        """Put rows under the value ``batch`` of the column of that name, in place of those already there."""
-        rows = df.withColumn("batch", F.lit(batch))
+    def overwrite_parts(self, df: DataFrame, name: str, column: str) -> None:
         if self.exists(df.sparkSession, name):
             columns = self.read(df.sparkSession, name).columns
-            rows.select(*columns).write.mode("overwrite").insertInto(self.table(name))
-        else:  # the option stays with the table, so that later batches replace only themselves
-            self._save(rows, name, "append", ["batch"], partitionOverwriteMode="dynamic")
+            df.select(*columns).write.mode("overwrite").insertInto(self.table(name))
+        else:  # the option stays with the table, so that later writes replace only their own parts
+            self._save(df, name, "append", [column], partitionOverwriteMode="dynamic")
+
+    def write_batch(self, df: DataFrame, name: str, batch: str) -> None:
+        """Put rows under the value ``batch`` of the column of that name, in place of those already there."""
+        self.overwrite_parts(df.withColumn("batch", F.lit(batch)), name, "batch")

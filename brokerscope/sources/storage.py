@@ -102,6 +102,16 @@ class TableStore:
         sink_append(df, self.path(name), self.fmt, self._options(name), partition_by)
         return self.path(name) or name
 
+    def overwrite_parts(self, df: DataFrame, name: str, column: str) -> None:
+        """Replace the parts of a table under the values of ``column`` that ``df`` holds; the others stay.
+
+        A store that names tables by an option replaces the whole table.
+        """
+        if self.name_option:
+            self.overwrite(df, name)
+        else:
+            sink_overwrite(df, self.path(name), self.fmt, {**self.options, "partitionOverwriteMode": "dynamic"}, [column])
+
     def overwrite_all(self, tables: Iterable[tuple[DataFrame, str]]) -> list[str]:
         """Overwrite several small tables, given as (rows, name), side by side."""
         return _side_by_side(lambda table: self.overwrite(*table), tables)

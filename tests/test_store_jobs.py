@@ -70,6 +70,26 @@ def test_upsert_is_idempotent(spark, sf_small):
     assert first == second
 
 
+def test_a_merge_leaves_other_buckets_alone(spark, sf_small):
+    store = TableStore(scratch_path(spark, "upsert-parts"))
+    stored = read_table(spark, sf_small, "flat_listings").where("_corrupt_record is null").checkpoint()
+
+    def files():
+        return {r[0] for r in read_merged(spark, store).select(F.input_file_name()).distinct().collect()}
+
+    upsert_listings(spark, store, [stored], buckets=8)
+    before, first = files(), {r.id_mongo: r for r in read_merged(spark, store).collect()}
+    newer = stored.where(F.col("id_mongo") == min(first)).limit(1).withColumns({"timestamp": F.lit("2021-01-01 00:00:00"), "price": F.lit(5.0)})
+    for merged in (1, 2):  # back and forth between the two sides of one bucket
+        upsert_listings(spark, store, [newer])
+        assert len(before - files()) == 1 and len(files()) == len(before)
+    second = {r.id_mongo: r for r in read_merged(spark, store).collect()}
+    assert second.pop(min(first)).price == 5.0
+    assert second == {k: r for k, r in first.items() if k != min(first)}
+    upsert_listings(spark, store, [stored.limit(0)])
+    assert read_merged(spark, store).count() == len(first)
+
+
 def test_incremental_resume_equals_one_go(spark, sf_mid):
     feed = read_feed(spark, table_path(sf_mid, "listing_feed"))
     whole = TableStore(scratch_path(spark, "incr-whole"))
@@ -131,6 +151,9 @@ def test_reports_and_ingest_in_a_source_without_paths(spark, sf_small):
     cube = publish_report_cube(spark, curated_query(curate(read_table(spark, sf_small, "flat_listings"))), store)
     for spec in REPORTS:
         assert store.read(spark, spec.table).count() == cube.where(F.col("report") == spec.name).count()
+    stored = read_table(spark, sf_small, "flat_listings").where("_corrupt_record is null")
+    merged = bag(upsert_listings(spark, store, [stored]).collect())
+    assert bag(upsert_listings(spark, store, [stored.where("day < 9")]).collect()) == merged
     feed = read_feed(spark, table_path(sf_small, "listing_feed"))
     assert ingest_incrementally(spark, feed, store, window="year").count() == ingest(feed).listings.count()
 
