@@ -156,13 +156,14 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
 def pack_pieces(pieces: DataFrame, capacity: int = 4096, bucket_pieces: int = BUCKET_PIECES) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to rows that have ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``.
 
+    ``pieces`` should be stored, so that a repeated task deals its rows out alike.
     Each bucket is packed in random and in falling order of length and keeps
     the result with fewer sequences.  Offsets in a sequence are gapless from 0.
     Input columns named like the added ones or ``bucket`` are replaced.
     """
     buckets = max(1, math.ceil(pieces.count() / bucket_pieces))
     keep = [c for c in pieces.columns if c not in ("sequence_id", "offset", "bucket")]
-    mixed = F.xxhash64("doc_id", "piece", F.lit("bucket"))
+    bucket = F.floor(F.rand(17) * buckets)  # not by id, which may be null in very many rows
     schema = pieces.select(*keep).schema.add("sequence_id", "long").add("offset", "long")
 
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -173,7 +174,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, bucket_pieces: int = BU
         sequence, offset, _, order = min(tried, key=lambda t: t[2])
         return rows.iloc[order].assign(sequence_id=sequence * buckets + key[0], offset=offset)
 
-    return pieces.select(*keep, F.pmod(mixed, F.lit(buckets)).alias("bucket")).groupBy("bucket").applyInPandas(pack, schema)
+    return pieces.select(*keep, bucket.alias("bucket")).groupBy("bucket").applyInPandas(pack, schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096) -> DataFrame:

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from brokerscope.llm.set_links import component_labels, shared_lists
 from brokerscope.llm.shingles import joined_shingles, shingle_set
-from brokerscope.sources.storage import scratch_path
 
 CHUNK = 1 << 20
 SEEN = 1_000_000
@@ -101,15 +100,13 @@ def _chunks(paragraphs: Iterator[tuple]) -> Iterator[list[tuple]]:
         yield chunk
 
 
-def _signatures(chunk: list[tuple], width: int, bands: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """(identity, band keys) of the paragraphs of one chunk; equal runs of words have one identity."""
-    words = np.array([p[-2] for p in chunk])
-    if len(chunk) == 1:  # perhaps longer than a segment
-        hashes = shingle_set(chunk[0][-1], width).view(np.uint64)
-        identity = np.array([xxhash.xxh3_64_intdigest(b" ".join(chunk[0][-1].encode().lower().split()))], np.uint64).view(np.int64)
-        return identity, band_keys(hashes, np.array([0]), bands, depth)
-    hashes, first, identity = joined_shingles([p[-1] for p in chunk], words, width)
-    return identity, band_keys(hashes, first, bands, depth)
+def _hashed(chunk: list[tuple], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(shingles, first shingle of each paragraph, identities) of one chunk; equal runs of words have one identity."""
+    if len(chunk) > 1:
+        return joined_shingles([p[-1] for p in chunk], np.array([p[-2] for p in chunk]), width)
+    text = chunk[0][-1]  # perhaps longer than a segment
+    identity = xxhash.xxh3_64_intdigest(b" ".join(text.encode().lower().split()))
+    return shingle_set(text, width).view(np.uint64), np.array([0]), np.array([identity], np.uint64).view(np.int64)
 
 
 def repeated_paragraphs(
@@ -134,23 +131,27 @@ def repeated_paragraphs(
     rows = rows.withColumn("key", F.xxhash64("doc_id", "text"))  # ids may be null or repeated
     depth, bands = 3, tuned_bands(percent, 3, recall)
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: set[int] = set()
+    def located(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = ((k, d, *p) for k, d, body in zip(batch["key"], batch["doc_id"], batch["text"]) for p in _paragraphs(body, width))
             for chunk in _chunks(found):
-                ids, keys = _signatures(chunk, width, bands, depth)
-                lists = [None if i in seen else k for i, k in zip(ids.tolist(), keys)]  # once a task is enough
-                seen = set() if len(seen) > SEEN else seen
-                seen.update(ids.tolist())
                 part = pd.DataFrame([p[:4] for p in chunk], columns=["key", "doc_id", "paragraph", "lines"])
-                yield part.assign(doc_id=part["doc_id"].astype("Int64"), id=ids, bands=lists)
+                yield part.assign(doc_id=part["doc_id"].astype("Int64"), id=_hashed(chunk, width)[2])
+
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[int] = set()
+        for batch in batches:
+            for chunk in _chunks(p for body in batch["text"] for p in _paragraphs(body, width)):
+                hashes, first, ids = _hashed(chunk, width)
+                keys = band_keys(hashes, first, bands, depth)
+                new = np.array([i not in seen and not seen.add(i) for i in ids.tolist()])  # once a task is enough
+                yield pd.DataFrame({"key": keys[new].reshape(-1), "id": np.repeat(ids[new], bands)})
+                seen = set() if len(seen) > SEEN else seen
 
-    folder = scratch_path(docs.sparkSession, "paragraphs")
-    rows.mapInPandas(sign, "key long, doc_id long, paragraph int, lines int, id long, bands array<long>").write.parquet(folder)
-    signed = docs.sparkSession.read.parquet(folder)
-    entries = signed.select(F.explode("bands").alias("key"), "id")
-    shared = entries.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    signed = rows.mapInPandas(located, "key long, doc_id long, paragraph int, lines int, id long").checkpoint()
+    # Most keys belong to a single paragraph.  Signing twice is cheaper than storing them all.
+    entries = rows.select("text").mapInPandas(sign, "key long, id long")
+    shared = entries.groupBy("key").count().where("count > 1")
     lists = shared_lists(entries.join(shared.select("key"), "key", "left_semi").distinct().checkpoint())
     wanted = signed.join(lists.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.min(F.struct("key", "paragraph")).alias("at"))
     wanted = wanted.groupBy("at.key").agg(F.collect_list(F.struct("at.paragraph", "id")).alias("wanted"))
@@ -167,8 +168,11 @@ def repeated_paragraphs(
     texts = rows.select("key", "text").dropDuplicates(["key"])
     sets = texts.join(wanted, "key").select("text", "wanted").mapInPandas(fetch, "id long, entries array<long>").checkpoint()
     labels = component_labels(lists, sets, percent)
-    clustered = signed.drop("bands", "key").join(labels, "id", "left").withColumn("cluster", F.coalesce("label", "id"))
-    sizes = clustered.groupBy("cluster").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "paragraph")).alias("first"))
-    return clustered.join(sizes.where("copies > 1"), "cluster").select(
+    # Paragraphs without a repeat drop out before clusters are counted.
+    same = signed.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "paragraph")).alias("first"))
+    same = same.join(labels, "id", "left").where("n > 1 OR label IS NOT NULL").withColumn("cluster", F.coalesce("label", "id")).checkpoint()
+    clusters = same.groupBy("cluster").agg(F.sum("n").alias("copies"), F.min("first").alias("first"))
+    clusters = same.select("id", "cluster").join(clusters, "cluster")
+    return signed.join(clusters, "id").select(
         "doc_id", "paragraph", "lines", "cluster", "copies", F.struct("doc_id", "paragraph").eqNullSafe(F.col("first")).alias("kept")
     )

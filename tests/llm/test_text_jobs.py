@@ -231,6 +231,12 @@ def test_packing(docs, texts):
     assert len(sequences) <= sum(p.length for p in pieces) / 512 * 1.1 + 1
 
 
+def test_pieces_without_ids_spread_over_all_buckets(spark):
+    pieces = spark.range(1000).selectExpr("IF(id < 500, NULL, id) AS doc_id", "0 AS piece", "1L + id % 60 AS length").checkpoint()
+    got = packing.pack_pieces(pieces, 64, bucket_pieces=100).collect()
+    assert len(got) == 1000 and len({r.sequence_id % 10 for r in got if r.doc_id is None}) == 10
+
+
 def test_archives_round_trip_and_salvage(spark, tmp_path):
     long = "<p>ü</p>" * 300
     rows = [(1, "http://a.example/1", long), (2, "http://a.example/2", long), (3, None, None), (4, "x", "short"), (5, "y", "short")]
