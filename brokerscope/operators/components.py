@@ -40,9 +40,13 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Connect every node's larger neighbours to the smallest node it sees."""
+    """Connect every node's larger neighbours to the smallest node it sees.
+
+    The smallest nodes are stored before they are joined, here and below: only then
+    can Spark split the neighbours of a hub over several tasks.
+    """
     d = _both_ways(edges)
-    m = d.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("m"))
+    m = d.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("m")).checkpoint()
     out = d.where(F.col("dst") > F.col("src")).join(m, "src").select(F.col("dst").alias("x"), F.col("m").alias("y"))
     return _normalise(out)
 
@@ -50,7 +54,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect every node and its smaller neighbours to the smallest of them."""
     d = edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    m = d.groupBy("src").agg(F.min("dst").alias("m"))
+    m = d.groupBy("src").agg(F.min("dst").alias("m")).checkpoint()
     spokes = d.join(m, "src").select(F.col("dst").alias("x"), F.col("m").alias("y"))
     centre = m.select(F.col("src").alias("x"), F.col("m").alias("y"))
     return _normalise(spokes.unionByName(centre))

@@ -29,7 +29,7 @@ def great_circle(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     return 2 * EARTH_RADIUS * F.asin(F.least(F.sqrt(half), F.lit(1.0)))
 
 
-def _axes() -> list[Column]:
+def sphere_axes() -> list[Column]:
     """The place (lat, lon) as a point of the unit sphere, moved so that no coordinate is negative."""
     lat, lon = F.radians("lat"), F.radians("lon")
     return [F.cos(lat) * F.cos(lon) + 1, F.cos(lat) * F.sin(lon) + 1, F.sin(lat) + 1]
@@ -39,7 +39,7 @@ def _cells(rows: DataFrame, match: Sequence[str], levels: Iterable[int]) -> Data
     """Each row once per level, with the number of its ``cell``; rows that differ in ``match`` share none."""
     cells = []
     for level in levels:
-        at = [F.floor(a / (WIDEST / 2**level)) for a in _axes()]
+        at = [F.floor(a / (WIDEST / 2**level)) for a in sphere_axes()]
         cells.append(F.struct(F.lit(level).alias("level"), F.xxhash64(F.lit(level), *at, *match).alias("cell")))
     return rows.select("*", F.inline(F.array(*cells)))
 
@@ -49,7 +49,7 @@ def _reached(points: DataFrame, match: Sequence[str]) -> DataFrame:
     level = F.greatest(F.lit(0), F.least(F.lit(LEVELS - 1), F.floor(F.log2(WIDEST / F.col("reach")))))
     rows = points.withColumn("level", F.coalesce(level, F.lit(LEVELS - 1)).cast("int"))
     edge = WIDEST / F.pow(F.lit(2.0), "level")
-    for name, axis in zip("xyz", _axes()):
+    for name, axis in zip("xyz", sphere_axes()):
         first, last = F.floor((axis - F.col("reach")) / edge), F.floor((axis + F.col("reach")) / edge)
         ends = [F.greatest(first, F.lit(0)), F.least(last, F.pow(F.lit(2.0), "level").cast("long"))]
         rows = rows.withColumn(name, F.explode(F.sequence(*ends)))
@@ -86,7 +86,7 @@ def nearest_places(points: DataFrame, places: DataFrame, match: Sequence[str], k
     full = _cells(places, match, range(LEVELS)).groupBy("cell").count().where(F.col("count") >= k)
     own = _cells(points, match, range(LEVELS)).join(full, "cell").groupBy("point").agg(F.max("level").alias("level"))
     own = points.join(own, "point").checkpoint()
-    cell = F.xxhash64("level", *[F.floor(a / (WIDEST / F.pow(F.lit(2.0), "level"))) for a in _axes()], *match)
+    cell = F.xxhash64("level", *[F.floor(a / (WIDEST / F.pow(F.lit(2.0), "level"))) for a in sphere_axes()], *match)
     bounds = _closest(own.withColumn("cell", cell), _cells(places, match, _used(own)), match, k)
     bounds = bounds.groupBy("point").agg(F.max("distance").alias("distance"), F.count(F.lit(1)).alias("n"))
     # A chord is never longer than its arc; without k places nearby the whole globe is searched.

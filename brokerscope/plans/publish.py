@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brokerscope.operators.market import district_names
 from brokerscope.operators.reports import (
     CUBE_COLUMNS,
+    DIMENSIONS,
     REPORTS,
     broker_report,
     broker_report_cube,
+    count_brokers,
     report_from_cube,
+    report_rows,
     report_spec,
     sort_report,
 )
@@ -42,6 +46,29 @@ def publish_report_cube(
     return cube.select(*CUBE_COLUMNS).orderBy(F.col("report"), *[F.col(c).asc_nulls_first() for c in CUBE_COLUMNS[1:-1]])
 
 
+def publish_district_reports(
+    spark: SparkSession, curated: DataFrame, units: DataFrame, store: TableStore, cube_table: str = "district_reports"
+) -> DataFrame:
+    """The reports by district, counted by district id, so that all spellings of a name are one district.
+
+    ``curated`` is the full curated table.  ``district_ten`` is the gazetteer's name,
+    null for an id that it lacks.  All reports are counted in one job and returned;
+    each also gets a table of its own.
+    """
+    specs = [spec for spec in REPORTS if "district_ten" in spec.keys]
+    by_id = curated.withColumn("district_ten", F.col("district_id").cast("string"))
+    counts = count_brokers(report_rows(by_id, [spec.name for spec in specs]), ["report", *DIMENSIONS])
+    counts = counts.withColumn("district_id", F.col("district_ten").cast("long")).drop("district_ten")
+    others = [c for c in DIMENSIONS if c != "district_ten"]
+    named = counts.join(district_names(units), "district_id", "left")
+    store.overwrite(named.select("report", "district_id", "district_ten", *others, "sl"), cube_table)
+    cube = store.read(spark, cube_table)
+    store.overwrite_all(
+        (cube.where(F.col("report") == spec.name).select("district_id", *spec.keys, "sl"), spec.table) for spec in specs
+    )
+    return cube
+
+
 def publish_by_name(spark: SparkSession, listings: DataFrame, store: TableStore) -> DataFrame:
     """Publish both curated tables and all reports, then read each back: its rows, and the sum of ``sl``.
 

@@ -14,17 +14,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerscope.operators import comparables, prices, reports
+from brokerscope.operators import comparables, map_tiles, market, prices, properties, reports
 from brokerscope.operators.arrivals import listing_delays
 from brokerscope.operators.audit import check_district_names as district_name_check
 from brokerscope.operators.components import phone_components
 from brokerscope.operators.curate import curate, curated_query, filter_city_brokers, filter_equals
+from brokerscope.operators.flatten import flatten_columns
 from brokerscope.operators.ingest import classify_lines, listing_rows, reject_counts
 from brokerscope.plans.curation import publish_curated
 from brokerscope.plans.incremental import ingest_incrementally
 from brokerscope.plans.ingestion import LISTINGS_TABLE, field_inventory, ingest, ingest_to_store, read_feed, spread_for_parsing
 from brokerscope.plans.open_ingestion import FIELDS_TABLE, ingest_and_salvage, store_all_fields
-from brokerscope.plans.publish import publish_by_name, publish_report, publish_report_cube
+from brokerscope.plans.publish import publish_by_name, publish_district_reports, publish_report, publish_report_cube
 from brokerscope.plans.repairing import repair_store
 from brokerscope.plans.report_updates import add_to_reports, publish_changed_reports, report_history
 from brokerscope.plans.stages import run_stages
@@ -304,12 +305,47 @@ def price_from_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparables.price_from_comparables(_curated(spark, data_dir))
 
 
-def recrawl_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing's asking price over time, in the store and the feed."""
-    columns = ["id_mongo", "timestamp", "price", "unit", "use_for"]
+def _stored_and_fed(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """Listings of the store and of the feed, as a lazy plan."""
     stored = read_table(spark, data_dir, "flat_listings").where("_corrupt_record IS NULL").select(*columns)
     lines = classify_lines(spread_for_parsing(read_feed(spark, table_path(data_dir, "listing_feed"))))
-    return prices.price_changes(stored.unionByName(listing_rows(lines).select(*columns)))
+    return stored.unionByName(flatten_columns(listing_rows(lines), arrays=False).select(*columns))
+
+
+def recrawl_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's asking price over time, in the store and the feed."""
+    return prices.price_changes(_stored_and_fed(spark, data_dir, ["id_mongo", "timestamp", "price", "unit", "use_for"]))
+
+
+def listings_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings that appear, disappear and are on offer, per purpose, district and day."""
+    return market.listings_on_market(_stored_and_fed(spark, data_dir, ["id_mongo", "timestamp", *market.MARKET]))
+
+
+def rank_brokers_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brokers of each district and purpose by number of listings, with their share."""
+    return market.rank_brokers(_curated(spark, data_dir), read_table(spark, data_dir, "address_units"))
+
+
+def recover_incomplete_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings of the target city whose missing city or phone other data can supply."""
+    return market.recover_incomplete(read_table(spark, data_dir, "flat_listings"), read_table(spark, data_dir, "address_units"))
+
+
+def broker_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings, brokers and median price per m2 in every map tile, from city to street."""
+    return map_tiles.broker_map_tiles(_curated(spark, data_dir))
+
+
+def group_adverts_by_property(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every advert of the target city with the property that it offers."""
+    return properties.group_by_property(_curated(spark, data_dir))
+
+
+def district_canonical_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six reports by district, counted by the gazetteer's district id."""
+    store = output_store(spark, data_dir, "district-reports")
+    return publish_district_reports(spark, _curated(spark, data_dir), read_table(spark, data_dir, "address_units"), store)
 
 
 def late_listing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
