@@ -39,22 +39,20 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Connect every node's larger neighbours to the smallest node it sees.
-
-    The smallest nodes are stored before they are joined, here and below: only then
-    can Spark split the neighbours of a hub over several tasks.
-    """
+def _large_star(edges: DataFrame, split_hubs: bool) -> DataFrame:
+    """Connect every node's larger neighbours to the smallest node it sees."""
     d = _both_ways(edges)
-    m = d.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("m")).checkpoint()
+    m = d.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("m"))
+    m = m.checkpoint() if split_hubs else m
     out = d.where(F.col("dst") > F.col("src")).join(m, "src").select(F.col("dst").alias("x"), F.col("m").alias("y"))
     return _normalise(out)
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, split_hubs: bool) -> DataFrame:
     """Connect every node and its smaller neighbours to the smallest of them."""
     d = edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    m = d.groupBy("src").agg(F.min("dst").alias("m")).checkpoint()
+    m = d.groupBy("src").agg(F.min("dst").alias("m"))
+    m = m.checkpoint() if split_hubs else m
     spokes = d.join(m, "src").select(F.col("dst").alias("x"), F.col("m").alias("y"))
     centre = m.select(F.col("src").alias("x"), F.col("m").alias("y"))
     return _normalise(spokes.unionByName(centre))
@@ -78,18 +76,22 @@ def _is_star_forest(edges: DataFrame, labels: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def connected_labels(edges: DataFrame) -> DataFrame:
+def connected_labels(edges: DataFrame, split_hubs: bool = False) -> DataFrame:
     """(node, label) for every node of ``edges`` (columns a, b): label = smallest node of its component.
 
     Each round's edge table is checkpointed to the shared checkpoint folder,
     which cuts the lineage so a lost executor recomputes one round, not all.
+
+    ``split_hubs`` is for graphs in which one node may have a large share of the
+    edges: each node's smallest neighbour is stored before it is joined, and only
+    then can Spark split the edges of a hub over several tasks.
     """
     current = _normalise(edges.select(F.col("a").alias("x"), F.col("b").alias("y"))).checkpoint()
     while True:  # every round that changes the edges brings them closer to stars
         labels = _labels(current)
         if _is_star_forest(current, labels):
             return labels
-        current = _small_star(_large_star(current)).checkpoint()
+        current = _small_star(_large_star(current, split_hubs), split_hubs).checkpoint()
 
 
 def phone_components(listings: DataFrame, phone: str = "contact_mobile_phone", contact: str = "contact") -> DataFrame:
@@ -106,7 +108,7 @@ def phone_components(listings: DataFrame, phone: str = "contact_mobile_phone", c
         .select(F.concat(F.lit(PHONE_TAG), p).alias("a"), F.concat(F.lit(CONTACT_TAG), c).alias("b"))
         .distinct()
     )
-    labels = connected_labels(edges)
+    labels = connected_labels(edges, split_hubs=True)
     per_phone = phones.join(labels, "node", "left").select(
         "node", F.coalesce(F.col("label"), F.col("node")).alias("label")
     )

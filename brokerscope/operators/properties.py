@@ -77,7 +77,7 @@ def group_by_property(curated: DataFrame, metres: float = 100.0, ratio: float =
 
     edges = placed.select(node, F.col("cell").alias("b"))
     edges = edges.unionByName(adverts.where("id_mongo IS NOT NULL").select(node, F.concat(F.lit(SOURCE), "id_mongo").alias("b")))
-    labels = connected_labels(edges.unionByName(_cell_links(places, metres, ratio)))
+    labels = connected_labels(edges.unionByName(_cell_links(places, metres, ratio)), split_hubs=True)
     labels = labels.where(F.col("node").startswith(ADVERT)).select(F.expr("substring(node, 2)").alias("_id"), F.expr("substring(label, 2)").alias("property_id"))
 
     rows = adverts.join(labels, "_id", "left").select("_id", F.coalesce("property_id", "_id").alias("property_id"), "id_mongo", PHONE, "price").checkpoint()
