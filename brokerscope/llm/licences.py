@@ -1,13 +1,13 @@
-"""Licence notices found word by word and weighed by conditional compression.
+"""Licence notices found by conditional compression and confirmed word by word.
 
 A text is read as one run of words, whatever its line breaks, comment signs and
 punctuation, so a notice may be wrapped over many lines.  A notice with at most
 ``n`` wording differences holds at least one of ``n + 1`` pieces of its template
-unchanged.  Those pieces are looked up in the text, and the template is aligned
-with the words around each find, so no notice within the limit is passed over.
+unchanged; the words around such pieces are the candidate blocks.
 
-Where several templates fit the same words, the one that explains most of them
-wins, then the one that saves most bytes as a raw zstandard dictionary.
+Each block is compressed with the template of every piece in it as a raw zstandard
+dictionary.  The templates are ranked by the bytes that they save, and their exact
+wording is compared down the whole ranking until none that remains can win.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ import re
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from functools import lru_cache
 from typing import NamedTuple
 
 import pandas as pd
@@ -177,12 +176,28 @@ def _another_licence(differences: list[str]) -> bool:
     return any(d[1:] in MARKS or (d[0] == "-" and d[1:].isdigit() and d != "-0") for d in differences)
 
 
-@lru_cache(10_000)
-def bytes_saved(template: str, notice: str) -> int:
-    """Bytes by which ``notice`` gets shorter when compressed with ``template`` as a dictionary."""
-    data = notice.encode()
-    raw = zstandard.ZstdCompressionDict(template.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return len(zstandard.ZstdCompressor(level=3).compress(data)) - len(zstandard.ZstdCompressor(level=3, dict_data=raw).compress(data))
+def _compressor(words: list[str]) -> zstandard.ZstdCompressor:
+    """A compressor that knows a template's words; none give a plain one."""
+    if not words:
+        return zstandard.ZstdCompressor(level=3)
+    known = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    known.precompute_compress(level=3)
+    return zstandard.ZstdCompressor(level=3, dict_data=known)
+
+
+class Fit(NamedTuple):
+    """A template that stands in words ``start`` to ``stop`` of a text."""
+
+    licence: str
+    start: int
+    stop: int
+    explained: int  # words that agree, less the differences
+    saved: int
+    differences: list[str]
+
+    def order(self) -> tuple:
+        """Puts the best fit first."""
+        return -self.explained, len(self.differences), -self.saved, self.licence, self.start
 
 
 class Notice(NamedTuple):
@@ -201,6 +216,7 @@ class NoticeFinder:
     def __init__(self, templates: Mapping[str, tuple[str, ...]], max_difference: float):
         self.templates = []
         self.pieces = defaultdict(list)  # by their longest word: template, place in it, the piece, the word's place in that
+        self.plain = _compressor([])
         for name, texts in sorted(templates.items()):
             for text in texts:
                 words = _words(text)
@@ -210,44 +226,64 @@ class NoticeFinder:
                     piece = words[start:stop]
                     at = max(range(len(piece)), key=lambda i: len(piece[i]))
                     self.pieces[piece[at]].append((len(self.templates), start, piece, at))
-                self.templates.append((name, text, words, most))
+                self.templates.append((name, words, most, _compressor(words)))
 
-    def _fits(self, words: list[str]) -> Iterator[tuple[int, int, int, list[str]]]:
-        """(template, start, stop, differences) of every template that stands in ``words``."""
-        tried = set()
+    def _finds(self, words: list[str]) -> list[tuple[int, int, int, int]]:
+        """(low, high, template, start of its piece) of every unchanged piece, where low to high may hold the notice."""
+        found = {}
         for i, word in enumerate(words):
             for number, place, piece, at in self.pieces.get(word, ()):
                 first = i - at
-                if first < 0 or words[first : first + len(piece)] != piece or (number, first - place) in tried:
+                if first >= 0 and words[first : first + len(piece)] == piece:
+                    _, template, most, _ = self.templates[number]
+                    low, high = max(0, first - place - most), first - place + len(template) + most
+                    found.setdefault((low, high, number), first)
+        return sorted((*k, first) for k, first in found.items())
+
+    def _confirmed(self, words: list[str], finds: list[tuple[int, int, int, int]]) -> Iterator[Fit]:
+        """The notices of one block, which do not overlap."""
+        block = " ".join(words[finds[0][0] : max(high for _, high, _, _ in finds)]).encode()
+        size = len(self.plain.compress(block))
+        saved = {n: size - len(self.templates[n][3].compress(block)) for n in {n for _, _, n, _ in finds}}
+        waiting, taken = sorted(finds, key=lambda f: (-saved[f[2]], f)), set()
+        while waiting:
+            fits, beaten = [], []
+            for find in waiting:
+                low, high, number, first = find
+                name, template, most, _ = self.templates[number]
+                if any(f.start <= first < f.stop and f.explained > len(template) for f in fits):
+                    beaten.append(find)  # even without a difference it explains less than a notice found here
                     continue
-                tried.add((number, first - place))
-                _, _, template, most = self.templates[number]
-                low = max(0, first - place - most)
-                differences, start, stop = wording_differences(template, words[low : first - place + len(template) + most])
+                differences, start, stop = wording_differences(template, words[low:high])
                 if len(differences) <= most and not _another_licence(differences):
-                    yield number, low + start, low + stop, differences
+                    missing = sum(d[0] == "-" for d in differences)
+                    explained = len(template) - missing - len(differences)
+                    fits.append(Fit(name, low + start, low + stop, explained, saved[number], differences))
+            for fit in sorted(fits, key=Fit.order):
+                if taken.isdisjoint(range(fit.start, fit.stop)):
+                    taken.update(range(fit.start, fit.stop))
+                    yield fit
+            waiting = [f for f in beaten if f[3] not in taken]
 
     def find(self, text: str | None) -> list[Notice]:
         """The notices of a text by line, one for each licence that a line begins to name."""
         words = _words(text or "")
-        if self.pieces.keys().isdisjoint(words) or not (fits := list(self._fits(words))):
+        if self.pieces.keys().isdisjoint(words) or not (finds := self._finds(words)):
             return []
+        blocks, end = [], -1
+        for find in finds:
+            if find[0] >= end:
+                blocks.append([])
+            blocks[-1].append(find)
+            end = max(end, find[1])
         lines = text.split("\n")
         breaks = [i for i, c in enumerate(text.lower()) if c == "\n"]
-        line_of = [bisect_right(breaks, p) for m in WORD.finditer(text.lower()) for p in [m.start()]]
-        ranked = []
-        for number, start, stop, differences in fits:
-            name, template, wanted, _ = self.templates[number]
-            notice = "\n".join(lines[line_of[start] : line_of[stop - 1] + 1])
-            missing = sum(d[0] == "-" for d in differences)
-            explained = len(wanted) - missing - len(differences)
-            ranked.append((-explained, len(differences), -bytes_saved(template, notice), name, start, stop, differences, notice))
-        taken, found = set(), {}
-        for _, _, saved, name, start, stop, differences, notice in sorted(ranked):
-            if taken.isdisjoint(range(start, stop)):
-                taken.update(range(start, stop))
-                line = line_of[start] + 1
-                found.setdefault((line, name), Notice(line, name, -saved, differences, notice))
+        line_of = [bisect_right(breaks, m.start()) for m in WORD.finditer(text.lower())]
+        found = {}
+        for fit in (f for block in blocks for f in self._confirmed(words, block)):
+            first, last = line_of[fit.start], line_of[fit.stop - 1]
+            notice = Notice(first + 1, fit.licence, fit.saved, fit.differences, "\n".join(lines[first : last + 1]))
+            found.setdefault((first + 1, fit.licence), notice)
         return [found[k] for k in sorted(found)]
 
 
@@ -261,7 +297,7 @@ def scan_licences(
     """One row per licence notice; a licence named again on the same line counts once.
 
     Columns: ``doc_id``, ``line`` (from 1) where the notice begins, ``licence``,
-    ``bytes_saved``, ``differences`` (exact wording differences, empty for a
+    ``bytes_saved`` (by the template as a dictionary), ``differences`` (exact wording differences, empty for a
     verbatim notice) and ``notice`` (the lines that it stands on).  At most
     ``max_difference`` of a template's words and full stops may differ, and
     neither the licence's name nor its version.  Texts that are null or empty
