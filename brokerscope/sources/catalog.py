@@ -46,8 +46,16 @@ class CatalogStore(TableStore):
         return self._save(df, name, "append", partition_by)
 
     def overwrite_parts(self, df: DataFrame, name: str, column: str) -> None:
-        if self.exists(df.sparkSession, name):
-            columns = self.read(df.sparkSession, name).columns
+        """Replace parts of a table; it gains the columns that it lacks, and those that ``df`` lacks become null."""
+        spark = df.sparkSession
+        if self.exists(spark, name):
+            held = {c.lower() for c in self.read(spark, name).columns}
+            added = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name.lower() not in held]
+            if added:
+                spark.sql(f"ALTER TABLE {self.table(name)} ADD COLUMNS ({', '.join(added)})")
+            given = {c.lower() for c in df.columns}
+            fields = self.read(spark, name).schema
+            columns = [F.col(f"`{f.name}`") if f.name.lower() in given else F.lit(None).cast(f.dataType).alias(f.name) for f in fields]
             df.select(*columns).write.mode("overwrite").insertInto(self.table(name))
         else:  # the option stays with the table, so that later writes replace only their own parts
             self._save(df, name, "append", [column], partitionOverwriteMode="dynamic")

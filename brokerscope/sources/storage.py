@@ -123,6 +123,10 @@ class TableStore:
         else:
             self.overwrite(df, f"{name}/batch={batch}")
 
+    def write_batches(self, tables: Iterable[tuple[DataFrame, str]], batch: str) -> None:
+        """``write_batch`` for several tables, given as (rows, name), side by side."""
+        _side_by_side(lambda table: self.write_batch(*table, batch), tables)
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through Hadoop's FileSystem of the path."""
@@ -264,7 +268,7 @@ def sink_overwrite(
         w.save(path)
 
 
-def _side_by_side(write: Callable[[tuple[DataFrame, str]], str], items: Iterable[tuple[DataFrame, str]], most: int = 8) -> list[str]:
+def _side_by_side(write: Callable[[tuple[DataFrame, str]], str | None], items: Iterable[tuple[DataFrame, str]], most: int = 8) -> list:
     """Run one write per item from up to ``most`` threads.
 
     Spark runs jobs submitted from different threads side by side, so many
@@ -275,18 +279,6 @@ def _side_by_side(write: Callable[[tuple[DataFrame, str]], str], items: Iterable
         return list(pool.map(write, items))
 
 
-def overwrite_all(
-    items: Iterable[tuple[DataFrame, str]], fmt: str = "parquet", options: Mapping[str, str] | None = None
-) -> list[str]:
-    """Overwrite several small tables, given as (rows, path), side by side."""
-
-    def write(item: tuple[DataFrame, str]) -> str:
-        sink_overwrite(*item, fmt, options)
-        return item[1]
-
-    return _side_by_side(write, items)
-
-
 def sql_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a stage to SQL under ``name``; returns the view as a table."""
     df.createOrReplaceTempView(name)

@@ -6,11 +6,13 @@ arrival (file modification time), a bounded number per micro-batch, and
 every query keeps its progress in a checkpoint folder, so a stopped job
 restarts where it left off without loss or repeats.
 
-* Ingestion writes each micro-batch with ``foreachBatch`` into a folder
-  named by the batch id.  A batch that is replayed after a failure
-  overwrites its own folder, which makes the sink exactly-once.
+Every job writes to a ``TableStore``: folders, or tables found by name alone.
+
+* Ingestion writes each micro-batch with ``foreachBatch`` under the batch id.
+  A batch that is replayed after a failure overwrites its own rows, which
+  makes the sink exactly-once (a store that only appends may repeat them).
 * Curation is stateless: lines are parsed, scoped and banded per row and
-  appended through the file sink, whose log makes it exactly-once.
+  written in the same way.
 * Reports keep exact distinct counts.  Spark has no streaming
   ``count(DISTINCT)``, so the state holds each (report, keys, phone) once
   (``dropDuplicates``) and a streaming count per group sits on top.  There
@@ -35,7 +37,7 @@ from brokerscope.plans.ingestion import ingest
 from brokerscope.plans.report_updates import add_to_reports, publish_changed_reports
 from brokerscope.schemas import FEED, LISTING_COLUMNS, QUERY_COLUMNS
 from brokerscope.sources.feed import number_lines
-from brokerscope.sources.storage import TableStore, overwrite_all
+from brokerscope.sources.storage import TableStore
 
 LISTINGS = "listings"
 REJECTS = "rejects"
@@ -86,12 +88,7 @@ def stream_ingest(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         lines = number_lines(batch) if raw_text else batch
         result = ingest(lines.select(*LINE_COLUMNS, "value"))
-        overwrite_all(
-            [
-                (result.rejects, store.path(f"{REJECTS}/batch={batch_id:012d}")),
-                (result.listings, store.path(f"{LISTINGS}/batch={batch_id:012d}")),
-            ]
-        )
+        store.write_batches([(result.rejects, REJECTS), (result.listings, LISTINGS)], f"{batch_id:012d}")
 
     return _run(_writer(feed, checkpoint, once).foreachBatch(write_batch).start(), wait)
 
@@ -100,7 +97,7 @@ def read_stream_listings(spark: SparkSession, store: TableStore) -> DataFrame:
     """All listing rows ingested by the stream so far, with file and line."""
     from brokerscope.plans.incremental import array_column_order
 
-    rows = spark.read.option("mergeSchema", "true").parquet(store.path(LISTINGS))
+    rows = store.read(spark, LISTINGS, mergeSchema="true")
     arrays = array_column_order([c for c in rows.columns if c not in LISTING_COLUMNS])
     return rows.select("source_file", "line_no", *LISTING_COLUMNS, *arrays)
 
@@ -121,9 +118,12 @@ def curated_stream(feed: DataFrame, city_id: int | None = TARGET_CITY_ID, keep:
 def stream_curate(
     feed: DataFrame, store: TableStore, checkpoint: str, once: bool = True, wait: bool = True
 ) -> StreamingQuery:
-    """Append curated query-table rows through the exactly-once file sink."""
-    query = _writer(curated_stream(feed), checkpoint, once).format("parquet").outputMode("append")
-    return _run(query.start(store.path(QUERY_TABLE)), wait)
+    """Add each micro-batch's curated rows to the query table, with the id of the batch."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        store.write_batch(batch, QUERY_TABLE, f"{batch_id:012d}")
+
+    return _run(_writer(curated_stream(feed), checkpoint, once).foreachBatch(write_batch).start(), wait)
 
 
 def broker_counts_stream(query_table: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -153,12 +153,12 @@ def stream_reports(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         current = batch.persist()
-        tables = [(current, store.path(cube_table))] if cube_table is not None else []
+        tables = [(current, cube_table)] if cube_table is not None else []
         for name in names:
             spec = report_spec(name)
             rows = current.where(F.col("report") == F.lit(name)).select(*spec.keys, "sl")
-            tables.append((rows, store.path(spec.table)))
-        overwrite_all(tables)
+            tables.append((rows, spec.table))
+        store.overwrite_all(tables)
         current.unpersist()
 
     query = _writer(counts, checkpoint, once).outputMode("complete").foreachBatch(write_batch)
@@ -192,6 +192,6 @@ def stream_reject_counts(
     counts = rejects.groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("lines"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(store.path(REJECT_COUNTS))
+        store.overwrite(batch, REJECT_COUNTS)
 
     return _run(_writer(counts, checkpoint, once).outputMode("complete").foreachBatch(write_batch).start(), wait)
