@@ -37,7 +37,7 @@ from brokerscope.plans.ingestion import ingest
 from brokerscope.plans.report_updates import add_to_reports, publish_changed_reports
 from brokerscope.schemas import FEED, LISTING_COLUMNS, QUERY_COLUMNS
 from brokerscope.sources.feed import number_lines
-from brokerscope.sources.storage import TableStore
+from brokerscope.sources.storage import TableStore, remove_scratch, scratch_path
 
 LISTINGS = "listings"
 REJECTS = "rejects"
@@ -146,20 +146,27 @@ def stream_reports(
     The aggregation runs in complete mode, so every micro-batch hands over
     all groups with their current counts (a few rows per group, not per
     listing); each report table is then replaced, which is idempotent when
-    a batch is replayed.
+    a batch is replayed.  The counts leave the state once, into a scratch folder
+    from which all tables are written: the state has many partitions, and a pass
+    over them for every table would cost far more than the few rows it yields.
     """
     names = [r.name for r in REPORTS] if names is None else list(names)
     counts = broker_counts_stream(curated_stream(feed), names)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        current = batch.persist()
-        tables = [(current, cube_table)] if cube_table is not None else []
-        for name in names:
-            spec = report_spec(name)
-            rows = current.where(F.col("report") == F.lit(name)).select(*spec.keys, "sl")
-            tables.append((rows, spec.table))
-        store.overwrite_all(tables)
-        current.unpersist()
+        spark = batch.sparkSession
+        counted = scratch_path(spark, "report-counts")
+        try:
+            batch.write.parquet(counted)
+            current = spark.read.schema(batch.schema).parquet(counted)
+            tables = [(current, cube_table)] if cube_table is not None else []
+            for name in names:
+                spec = report_spec(name)
+                rows = current.where(F.col("report") == F.lit(name)).select(*spec.keys, "sl")
+                tables.append((rows, spec.table))
+            store.overwrite_all(tables)
+        finally:
+            remove_scratch(spark, counted)
 
     query = _writer(counts, checkpoint, once).outputMode("complete").foreachBatch(write_batch)
     return _run(query.start(), wait)

@@ -7,6 +7,7 @@ import pytest
 
 from brokerscope.schemas import FEED, QUERY_COLUMNS
 from brokerscope.sources.catalog import CatalogStore
+from brokerscope.sources.storage import TableStore
 from brokerscope.streaming import feed_stream as fs
 
 
@@ -37,3 +38,25 @@ def test_streams_into_named_tables(spark, landing, tmp_path):
     assert {(r.source_file, r.lines) for r in spark.table(f"{database}.{fs.REJECT_COUNTS}").collect()} == {("feed/2020-01-01/a", 1), ("feed/2020-01-02/a", 1)}
     assert [tuple(r) for r in spark.table(f"{database}.district_sl_result").collect()] == [("D", 2)]
     spark.sql(f"DROP DATABASE {database} CASCADE")
+
+
+def test_report_tables_do_not_pass_over_the_state(spark, landing, tmp_path):
+    """A state of many partitions is read once a batch; each small table then takes a few tasks."""
+    parts = []
+
+    class Watched(TableStore):
+        def overwrite_all(self, tables):
+            tables = list(tables)
+            parts.extend(rows.rdd.getNumPartitions() for rows, _ in tables)
+            return super().overwrite_all(tables)
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        store = Watched(str(tmp_path / "out"))
+        fs.stream_reports(fs.read_feed_stream(spark, landing, 2), store, str(tmp_path / "state"), names=["brokers_district", "brokers_usefor"])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(parts) == 3 and max(parts) < 40
+    assert [tuple(r) for r in store.read(spark, "district_sl_result").collect()] == [("D", 2)]
+    assert store.read(spark, "broker_report_cube").count() == 2
