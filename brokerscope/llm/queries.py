@@ -16,6 +16,7 @@ from brokerscope.llm.near_duplicates import near_duplicate_groups
 from brokerscope.llm.packing import pack_documents
 from brokerscope.llm.repeated_paragraphs import repeated_paragraphs
 from brokerscope.llm.repeated_text import remove_repeated_text
+from brokerscope.llm.shared_passages import shared_passages
 from brokerscope.llm.vector_search import nearest_neighbours
 from brokerscope.llm.web_archive import read_archives, write_archives
 from brokerscope.plans.tables import read_table
@@ -108,8 +109,13 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_document_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Paragraphs that occur again, also slightly changed, in the same or another document."""
-    return repeated_paragraphs(read_table(spark, data_dir, "documents"))
+    """Paragraphs that occur again, also slightly changed, in the same or another document, and passages shared inside other text.
+
+    ``inside`` is true for passages that documents share wherever their paragraphs break.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    whole = repeated_paragraphs(docs).withColumn("inside", F.lit(False))
+    return whole.unionByName(shared_passages(docs).withColumn("inside", F.lit(True)))
 
 
 def similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

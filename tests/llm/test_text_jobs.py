@@ -21,6 +21,7 @@ from brokerscope.llm.line_quality import clean_lines, cleaned_documents
 from brokerscope.llm.near_duplicates import near_duplicate_groups
 from brokerscope.llm.repeated_paragraphs import repeated_paragraphs
 from brokerscope.llm.repeated_text import remove_repeated_text
+from brokerscope.llm.shared_passages import shared_passages
 from brokerscope.llm.vector_search import _closest, nearest_neighbours
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -174,6 +175,19 @@ def test_passages_wrapped_at_other_widths(spark):
     assert found == {(1, 2, wide, 3), (2, 0, narrow, 3), (3, 0, 1, 3), (3, 1, 1, 2), (4, 1, 1, 2)}
 
 
+def test_passages_inside_other_paragraphs(spark):
+    """Made-up texts: 50 shared words amid other words of longer paragraphs, broken into lines at other places."""
+    rng = random.Random(8)
+    own = [[f"w{rng.randrange(10**6)}" for _ in range(200)] for _ in range(5)]
+    passage = [f"p{rng.randrange(10**6)}" for _ in range(50)]
+    split = "\n".join([" ".join(own[1][:90] + passage[:20]), " ".join(passage[20:] + own[1][90:])])
+    rows = [(4, " ".join(own[0][:70] + passage + own[0][70:])), (None, split), (2, " ".join(own[2] + passage[:24])), (3, " ".join(own[3])), (3, " ".join(own[3])), (5, None), (6, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = shared_passages(docs).collect()
+    assert {(r.doc_id, r.copies, r.kept) for r in got} == {(4, 2, False), (None, 2, True)} and len({r.cluster for r in got}) == 1
+    assert len(got) == 2 and not {4, None} & {r.doc_id for r in repeated_paragraphs(docs).collect()}
+
+
 def test_repeated_text(docs, texts):
     data = {i: (t or "").encode() for i, t in enumerate(texts)}
     times = Counter(b[j : j + 200] for b in data.values() for j in range(len(b) - 199))
