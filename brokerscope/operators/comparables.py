price_from_comparables: shuffle only pairs that can be comparables

Symptom: The query wrote 744 MB of shuffle for 0.08 GB of tables, mostly pairs of listings and the lists made of them.
Evidence: 6.0 million pairs were shuffled to keep 1.6 million; these were then shuffled by id to fetch price and id_mongo, and again to be grouped. Cells that a search cannot reach, or that lie off the globe's surface, were searched too.
Fix: Pairs beyond the known bound stay behind, unreachable cells are left out, the bound is found without ids, and a candidate's price and id_mongo travel with its place, so that no join by id follows. Tables with too few places for any full cell, which failed, work as well.
Effect: at 1 GB of input CPU 1462 -> 1181 s, shuffle 8.93 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 889 -> 638 MB; at 6 GB of input CPU 6984 -> 4667 s, shuffle 56.78 -> 32.50 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 3.45 GB, longest task 62 -> 59 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1643 -> 1168 s, shuffle 8.93 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 889 -> 638 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerscope.operators.nearby import nearest_places
@@ -35,11 +35,14 @@ def price_from_comparables(curated: DataFrame, k: int = 10) -> DataFrame:
     priced = rows.where("m2 IS NOT NULL").drop("surface_size")
     columns = F.struct(*priced.columns)
     once = priced.where("id_mongo IS NOT NULL").groupBy("id_mongo").agg(F.max_by(columns, "_id").alias("row")).select("row.*")
-    candidates = once.unionByName(priced.where("id_mongo IS NULL")).withColumnRenamed("_id", "id").checkpoint()
+    candidates = once.unionByName(priced.where("id_mongo IS NULL")).withColumnRenamed("_id", "id")
+    # What is needed of a candidate comes along with its place; an id that is repeated stands for all its documents.
+    documents = F.collect_list(F.struct("id_mongo", "m2")).over(Window.partitionBy("id"))
+    candidates = candidates.select("id", "lat", "lon", *KIND, documents.alias("documents"))
 
     # One more than needed, since a listing may find itself.
-    found = nearest_places(rows, candidates, KIND, k + 1).join(candidates.select("id", "id_mongo", "m2"), "id")
-    near = found.groupBy("lat", "lon", *KIND).agg(F.sort_array(F.collect_list(F.struct("distance", "id", "id_mongo", "m2"))).alias("near"))
+    found = nearest_places(rows, candidates, KIND, k + 1).select("point", "lat", "lon", *KIND, "distance", "id", F.inline("documents"))
+    near = found.groupBy("point", "lat", "lon", *KIND).agg(F.sort_array(F.collect_list(F.struct("distance", "id", "id_mongo", "m2"))).alias("near"))
     others = F.filter("near", lambda c: (c["id"] != F.col("_id")) & ~F.coalesce(c["id_mongo"] == F.col("id_mongo"), F.lit(False)))
     near = rows.join(near, ["lat", "lon", *KIND], "left").withColumn("near", F.slice(F.coalesce(others, F.array().cast(near.schema["near"].dataType)), 1, k))
     price = _median(F.sort_array("near.m2"))

@@ -139,6 +139,36 @@ def test_price_from_comparables(curated):
         assert g.estimate_trieu == (pytest.approx(g.median_price_m2 * r.surface_size) if real else None)
 
 
+def _listing(_id, id_mongo, lat, price, use_for="SALE"):
+    return (_id, id_mongo, use_for, "Nhà riêng", lat, 105.8, price, 10.0, None)
+
+
+def _listings(spark, rows):
+    return spark.createDataFrame(rows, "_id string, id_mongo string, use_for string, type_re_name string, gps_lat double, gps_lon double, price_trieu double, surface_size double, unit string")
+
+
+def test_comparables_with_repeated_and_missing_ids(spark):
+    """Made-up listings: an id that is repeated stands for all its documents, each time that it is found."""
+    rows = [
+        _listing("a", None, 21.0, 1000.0), _listing("a", None, 21.0, 1000.0), _listing("b", "m", 21.001, 2000.0), _listing("b", "n", 21.002, 3000.0),
+        _listing("c", None, 21.0, None), _listing("d", "m", 21.0, None), _listing("e", None, 21.0, 500.0, None), _listing("f", None, None, 500.0),
+    ]
+    a, b = ("a", 4, 250.0, 2500.0), ("b", 4, 100.0, 1000.0)
+    want = [a, a, b, b, ("c", 8, 150.0, 1500.0), ("d", 6, 100.0, 1000.0), ("e", 0, None, None)]
+    rented = [_listing(f"r{i:02}", None, 21.0, 10.0, "RENT") for i in range(12)]
+    for others, more in ((rented, [(r[0], 10, 1.0, 10.0) for r in rented]), ([], [])):
+        got = price_from_comparables(_listings(spark, rows + others))
+        assert bag(got.select("_id", "comparables", "median_price_m2", "estimate_trieu").collect()) == bag(want + more)
+    assert price_from_comparables(_listings(spark, rows[:0])).collect() == []
+
+
+def test_found_comparables_are_shuffled_once_per_point_and_once_to_the_listings(spark):
+    plan = price_from_comparables(_listings(spark, [_listing(f"{i:02}", None, 21 + i / 1000, 1000.0) for i in range(12)]))
+    plan = plan._jdf.queryExecution().executedPlan().toString()
+    # Points and places by cell, pairs and points by point, the lists and the listings by place.
+    assert plan.count("Exchange hashpartitioning") <= 6
+
+
 def test_nearest_places_in_crowds_and_across_edges(spark):
     """Made-up places: a crowd in one street, many at one spot, a few around the poles and the date line."""
     rng = random.Random(4)
