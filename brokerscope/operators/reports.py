broker_report_cube: bring a broker's listings together before counting

Symptom: The query wrote 78 MB of shuffle for 0.08 GB of tables.
Evidence: Every listing became one row for each of the 22 reports before the shuffle, 2.4 million rows from 160,000 listings, since brokers were told apart per report afterwards.
Fix: A broker's different listings are dealt to tasks by phone and day, and once more without their days, by phone. Rows per report are made in these tasks, so only counts are shuffled per report. The number of these tasks follows the scan's.
Effect: at 1 GB of input CPU 276 -> 323 s, shuffle 0.78 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 303 -> 303 MB; at 6 GB of input CPU 798 -> 615 s, shuffle 4.83 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 503 -> 370 MB; with hot keys, at 1 GB of input CPU 306 -> 336 s, shuffle 0.78 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 303 -> 303 MB.

@@ -11,7 +11,8 @@ Because the phone is part of the first shuffle key, one hot group or one hot
 phone is spread over many tasks instead of landing in one.
 
 Distinct counts do not add up, so no report is derived from another one;
-the cube computes all 22 from the same rows in one scan.
+the cube computes all 22 from the same rows in one scan, and brings the rows
+of a broker together first.
 """
 
 from __future__ import annotations
@@ -145,20 +146,34 @@ def _grouping_bits(keys: tuple[str, ...]) -> int:
 CUBE_COLUMNS = ["report", *DIMENSIONS, "sl"]
 
 
+def _report_keys(specs: list[Report]) -> Column:
+    """The keys of a listing in each report, all but ``day``, with the report's grouping id."""
+    keys = [[F.when(F.lit(d in s.keys), F.col(d)).alias(d) for d in DIMENSIONS if d != "day"] for s in specs]
+    return F.array(*[F.struct(F.lit(_grouping_bits(s.keys)).alias("_gid"), *k) for s, k in zip(specs, keys)])
+
+
 def broker_report_cube(query_table: DataFrame) -> DataFrame:
     """All 22 reports from one scan, as one table tagged by report name.
 
-    ``groupingSets`` expands each row once per report inside the scan stage
-    and aggregates (report, keys, phone) map-side before the first shuffle.
-    The report is told apart by ``grouping_id()``, never by nulls, because a
+    The different listings of a broker are dealt to tasks by phone and day for
+    the reports by day, and by phone alone, with their days left out, for the
+    others.  A task thus sees all that a broker adds to a key, and only counts
+    are shuffled per report.  Without its days a broker has few different
+    listings, however many it posts.  As every row becomes one per report in
+    these tasks, their number follows the scan's and not the bytes shuffled.
+
+    The report is told apart by its grouping id, never by nulls, because a
     null dimension value is a real group.
     """
-    sets = [r.keys for r in REPORTS]
     src = with_day(query_table).select(*DIMENSIONS, PHONE)
-    agg = src.groupingSets([list(s) for s in sets], *DIMENSIONS).agg(
-        F.count_distinct(PHONE).alias("sl"), F.grouping_id().alias("_gid")
-    )
-    return agg.select(_report_label(F.col("_gid"), sets).alias("report"), *DIMENSIONS, "sl")
+    undated = [c for c in src.columns if c != "day"]
+    rows = src.groupingSets([src.columns, undated], *src.columns).agg(F.grouping("day").alias("_undated"))
+    rows = rows.repartition(max(1, 2 * src.rdd.getNumPartitions()), PHONE, "day")
+    by_day = _report_keys([r for r in REPORTS if "day" in r.keys])
+    over_all = _report_keys([r for r in REPORTS if "day" not in r.keys])
+    keys = rows.select(F.inline(F.when(F.col("_undated") == 0, by_day).otherwise(over_all)), "day", PHONE)
+    counts = count_brokers(keys, ["_gid", *DIMENSIONS])
+    return counts.select(_report_label(F.col("_gid"), [r.keys for r in REPORTS]).alias("report"), *DIMENSIONS, "sl")
 
 
 def report_rows(query_table: DataFrame, names: Iterable[str], keep: Iterable[str] = ()) -> DataFrame:
